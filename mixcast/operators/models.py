@@ -20,6 +20,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -142,3 +144,167 @@ def softmax_predictions(model: PipelineModel, df: DataFrame, spec: MixSpec = PIT
 def boosted_predictions(model: PipelineModel, df: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
     """``df`` with the boosted model's normalised ``predicted_g``."""
     return model.transform(df).select(*df.columns, *[f"predicted_{g}" for g in spec.suffixes])
+
+
+def _aliased_terms(gram: np.ndarray, tol: float = 1e-9) -> list[bool]:
+    """Flags for design columns that are linear combinations of earlier columns.
+
+    Sequential Gram-Schmidt on the Gram matrix (intercept first): a column
+    whose residual variance, relative to its own, falls below ``tol`` adds no
+    direction and its coefficient is not identified.
+    """
+    n = gram.shape[0]
+    kept: list[int] = []
+    aliased = [False] * n
+    for j in range(n):
+        if gram[j, j] <= 0:
+            aliased[j] = True
+            continue
+        if kept:
+            g_kk = gram[np.ix_(kept, kept)]
+            g_kj = gram[kept, j]
+            resid = gram[j, j] - g_kj @ np.linalg.solve(g_kk, g_kj)
+        else:
+            resid = gram[j, j]
+        if resid <= tol * gram[j, j]:
+            aliased[j] = True
+        else:
+            kept.append(j)
+    return aliased
+
+
+def _information_parts(features_col: str, prob_col: str, weight_col: str, n_classes: int, n_features: int):
+    """mapInPandas function: per partition, the partial sums of the information matrix.
+
+    For a row with design x (intercept first), probabilities p and total
+    weight w, the negative log-likelihood's Hessian in the coefficients of
+    classes 1..K-1 (class 0 is the reference) is w * (diag(q) - q q') kron x x',
+    with q = p[1:]. Also sums the gradient w * (y - p) kron x and the Gram
+    matrix x x'. Emits one row per matrix entry: (part, index, value).
+    """
+    d = n_features + 1
+    m = (n_classes - 1) * d
+
+    def parts(batches):
+        import pandas as pd
+
+        hess = np.zeros((m, m))
+        grad = np.zeros(n_classes * d)
+        gram = np.zeros((d, d))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.column_stack([np.ones(len(pdf)), np.stack(pdf[features_col].to_numpy())])
+            p = np.stack(pdf[prob_col].to_numpy())
+            y = np.stack(pdf["labels"].to_numpy())
+            w = pdf[weight_col].to_numpy(dtype=float)
+            q = p[:, 1:]
+            gram += (x * w[:, None]).T @ x
+            grad += np.einsum("nk,nd->kd", (y - p) * w[:, None], x).ravel()
+            for a in range(n_classes - 1):
+                for b in range(a, n_classes - 1):
+                    c = (q[:, a] * ((a == b) - q[:, b])) * w
+                    block = (x * c[:, None]).T @ x
+                    hess[a * d:(a + 1) * d, b * d:(b + 1) * d] = hess[a * d:(a + 1) * d, b * d:(b + 1) * d] + block
+                    if a != b:
+                        hess[b * d:(b + 1) * d, a * d:(a + 1) * d] = hess[b * d:(b + 1) * d, a * d:(a + 1) * d] + block.T
+        frames = [
+            pd.DataFrame({"part": "hessian", "idx": np.arange(m * m), "value": hess.ravel()}),
+            pd.DataFrame({"part": "gradient", "idx": np.arange(grad.size), "value": grad}),
+            pd.DataFrame({"part": "gram", "idx": np.arange(d * d), "value": gram.ravel()}),
+        ]
+        yield pd.concat(frames, ignore_index=True)
+
+    return parts
+
+
+def softmax_summary(model: PipelineModel, train: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
+    """Coefficients of the softmax fit against the first category, with standard errors.
+
+    One row per (category other than the first, term): coefficient, standard
+    error and z value from the inverse observed information matrix,
+    ``aliased`` for terms that are linear combinations of others (their
+    standard error is null), the score (gradient) at the fit, and the
+    log-likelihood sum_i sum_g response_g * log p_g of the training rows.
+
+    The matrices are summed per partition in numpy and added up by one Spark
+    aggregate; only (K-1)^2 (P+1)^2 numbers reach the driver, whatever the
+    number of rows.
+    """
+    spark = train.sparkSession
+    columns = predictor_columns(spec)
+    lr = model.stages[-1]
+    k = len(spec.suffixes)
+    p_dim = len(columns)
+    coef = lr.coefficientMatrix.toArray()
+    intercept = lr.interceptVector.toArray()
+    # Differences against the first category; probabilities do not change.
+    beta = np.column_stack([intercept, coef])
+    beta = beta[1:] - beta[0]
+
+    scored = model.transform(train)
+    labels = F.array(*[F.col(f"response_{g}").cast("double") for g in spec.suffixes])
+    rows = scored.select(
+        vector_to_array(FEATURES).alias(FEATURES),
+        vector_to_array("probability").alias("p"),
+        labels.alias("labels"),
+        F.aggregate(labels, F.lit(0.0), lambda acc, v: acc + v).alias("w"),
+    )
+    loglik = rows.select(
+        F.sum(
+            F.aggregate(
+                F.arrays_zip("labels", "p"),
+                F.lit(0.0),
+                lambda acc, e: acc + F.when(e["labels"] > 0, e["labels"] * F.log(e["p"])).otherwise(F.lit(0.0)),
+            )
+        ).alias("ll"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+
+    sums = (
+        rows.mapInPandas(
+            _information_parts(FEATURES, "p", "w", k, p_dim),
+            "part string, idx long, value double",
+        )
+        .groupBy("part", "idx")
+        .agg(F.sum("value").alias("value"))
+        .collect()
+    )
+    d = p_dim + 1
+    m = (k - 1) * d
+    hess = np.zeros(m * m)
+    grad = np.zeros(k * d)
+    gram = np.zeros(d * d)
+    for r in sums:
+        {"hessian": hess, "gradient": grad, "gram": gram}[r["part"]][r["idx"]] = r["value"]
+    hess = hess.reshape(m, m)
+    gram = gram.reshape(d, d)
+    # Gradient against the first category's parameters, to match beta.
+    grad = grad.reshape(k, d)[1:]
+
+    aliased = _aliased_terms(gram)
+    keep = [c * d + j for c in range(k - 1) for j in range(d) if not aliased[j]]
+    se = np.full(m, np.nan)
+    if keep:
+        cov = np.linalg.pinv(hess[np.ix_(keep, keep)])
+        se[keep] = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+
+    terms = ["(Intercept)"] + columns
+    out = []
+    for c, g in enumerate(spec.suffixes[1:]):
+        for j, term in enumerate(terms):
+            s = None if aliased[j] or np.isnan(se[c * d + j]) else float(se[c * d + j])
+            b = float(beta[c, j])
+            out.append(
+                (g, term, j, b, s, (b / s) if s else None, bool(aliased[j]), float(grad[c, j]))
+            )
+    schema = (
+        "category string, term string, term_index int, coefficient double, std_error double, "
+        "z_value double, aliased boolean, score double"
+    )
+    return spark.createDataFrame(out, schema).select(
+        "*",
+        F.lit(float(loglik["ll"])).alias("log_likelihood"),
+        F.lit(int(loglik["n"])).cast("long").alias("train_pairs"),
+        F.lit(int(lr.summary.totalIterations) if lr.hasSummary else None).cast("int").alias("iterations"),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from mixcast.operators import features as fx
 from mixcast.operators import models as mx
 from mixcast.operators import panel as px
+from mixcast.plans.sql_text import features_cte, summary_cte
 from mixcast.session import run_dir, shared_dir
 from mixcast.sources.csv import read_summary_csv, write_sorted_csv, write_summary_csv
 from mixcast.sources.tables import read_table
@@ -91,6 +92,13 @@ def softmax_mix_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(*KEYS, "split", *PREDICTED)
 
 
+def softmax_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients, standard errors, score and log-likelihood of the multinomial fit."""
+    totals = season_tables(spark, tables_dir)
+    train = _pairs(totals).filter(F.col("split") == "train")
+    return mx.softmax_summary(softmax_model(spark, tables_dir, totals), train)
+
+
 def boosted_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted model's normalised next-season shares for every train and test pair."""
     totals = season_tables(spark, tables_dir)
@@ -248,3 +256,19 @@ def summary_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "summary_csv")
     write_summary_csv(summary, out)
     return read_summary_csv(spark, out, summary.schema)
+
+
+SUMMARY_CSV_EXPORT_SQL = "WITH " + summary_cte() + "\nSELECT * FROM summ"
+
+PERSISTENCE_FORECAST_EXPORT_SQL = "WITH " + features_cte() + """, tgt AS (
+  SELECT DISTINCT batter_id FROM forecast_targets WHERE batter_id IS NOT NULL
+), scored AS (
+  SELECT * FROM feat WHERE game_year = 2023
+  UNION ALL
+  SELECT * FROM feat WHERE game_year = 2022
+    AND batter_id IN (SELECT batter_id FROM tgt)
+    AND batter_id NOT IN (SELECT batter_id FROM feat WHERE game_year = 2023)
+)
+SELECT batter_id AS BATTER_ID, player_name AS PLAYER_NAME, 2024 AS GAME_YEAR,
+       pitch_type_fb AS PITCH_TYPE_FB, pitch_type_bb AS PITCH_TYPE_BB, pitch_type_os AS PITCH_TYPE_OS
+FROM scored"""
