@@ -11,26 +11,32 @@ the training rows.
   category's share; the weighted log-loss of the expanded rows equals the
   cross-entropy of the shares, so MLlib's weighted fit maximises
   sum_g share_g * log p_g without any custom optimiser.
-* Boosted: one squared-error GBT regressor per category, fitted concurrently
-  (one Spark job stream per thread), then raw predictions divided by their row
-  total, with no clipping.
+* Boosted: one squared-error boosted regressor per category, fitted
+  concurrently (one Spark job stream per thread): it starts from the training
+  mean and adds the learning rate times each round's MLlib regression tree,
+  the first tree included, as the reference booster does. MLlib's
+  ``GBTRegressor`` gives its first tree full weight, which fits the training
+  rows at once and forecasts worse out of time, so it is not used. Raw
+  predictions are then divided by their row total, with no clipping.
 """
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcast.operators.features import predictor_columns
+from mixcast.session import shared_dir
 from mixcast.spec import PITCH_MIX, BoostParams, MixSpec
 
 FEATURES = "features"
@@ -45,9 +51,14 @@ def training_means(train: DataFrame, columns: list[str]) -> dict[str, float]:
     return {c: (0.0 if row[c] is None else float(row[c])) for c in columns}
 
 
+def _double(value: float) -> str:
+    """A SQL double literal that reads back as exactly ``value`` (a bare 0.5 would be DECIMAL)."""
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
 def imputer_stage(means: dict[str, float]) -> SQLTransformer:
     """Adds ``x_<col>`` = the column as double, nulls replaced by its training mean."""
-    fills = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), {v!r}) AS `x_{c}`" for c, v in means.items())
+    fills = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), {_double(v)}) AS `x_{c}`" for c, v in means.items())
     return SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__")
 
 
@@ -68,39 +79,71 @@ def normalize_shares(df: DataFrame, raw_prefix: str, out_prefix: str, spec: MixS
     return df.select("*", *[F.try_divide(F.col(f"{raw_prefix}_{g}"), total).alias(f"{out_prefix}_{g}") for g in spec.suffixes])
 
 
+def _boost_one(
+    prepared: DataFrame, label: str, prefix: str, params: BoostParams
+) -> tuple[float, list[DecisionTreeRegressionModel]]:
+    """Gradient boosting of one squared-error regressor from MLlib regression trees.
+
+    Starts from the training mean of ``label``; each round fits a depth-limited
+    tree to the current residuals and adds ``learning_rate`` times it, the
+    first tree included. Only the training frame is carried from round to
+    round, and it is checkpointed to the shared folder every
+    ``params.checkpoint_every`` rounds so its lineage stays short.
+    """
+    base = float(prepared.agg(F.avg(label)).first()[0])
+    frame = prepared.select(FEATURES, label).withColumn("_fit", F.lit(base))
+    trees: list[DecisionTreeRegressionModel] = []
+    for m in range(params.rounds):
+        tree = DecisionTreeRegressor(
+            featuresCol=FEATURES,
+            labelCol="_residual",
+            predictionCol=f"{prefix}{m}",
+            maxDepth=params.max_depth,
+            minInstancesPerNode=1,
+            seed=params.seed,
+        ).fit(frame.withColumn("_residual", F.col(label) - F.col("_fit")))
+        trees.append(tree)
+        frame = tree.transform(frame).select(
+            FEATURES, label, (F.col("_fit") + F.lit(params.learning_rate) * F.col(f"{prefix}{m}")).alias("_fit")
+        )
+        if (m + 1) % params.checkpoint_every == 0:
+            frame = frame.checkpoint(eager=True)
+    return base, trees
+
+
 def fit_boosted(
     train: DataFrame, params: BoostParams = BoostParams(), spec: MixSpec = PITCH_MIX
 ) -> PipelineModel:
-    """Fit one GBT regressor per ``response_g`` on the training pairs.
+    """Fit one boosted regressor per ``response_g`` on the training pairs.
 
-    Returns a PipelineModel that adds ``predicted_g`` (normalised) to any frame
-    holding the predictor columns.
+    The categories are boosted concurrently, one thread of Spark jobs each.
+    Returns a PipelineModel (imputer, assembler, every tree, then the sums and
+    the normalisation) that adds ``predicted_g`` to any frame holding the
+    predictor columns; it saves and loads like any MLlib pipeline.
     """
+    shared_dir(train.sparkSession)
     columns = predictor_columns(spec)
     means = training_means(train, columns)
     prep = [imputer_stage(means), assembler_stage(columns)]
     prepared = PipelineModel(stages=prep).transform(train).select(
         FEATURES, *[f"response_{g}" for g in spec.suffixes]
     )
-    prepared = prepared.persist()
-    try:
-        def fit_one(g: str):
-            return GBTRegressor(
-                featuresCol=FEATURES,
-                labelCol=f"response_{g}",
-                predictionCol=f"raw_{g}",
-                maxDepth=params.max_depth,
-                maxIter=params.rounds,
-                stepSize=params.mllib_step_size,
-                lossType="squared",
-                seed=params.seed,
-            ).fit(prepared)
-
-        with ThreadPoolExecutor(max_workers=len(spec.suffixes)) as pool:
-            fitted = list(pool.map(fit_one, spec.suffixes))
-    finally:
-        prepared.unpersist()
-    return PipelineModel(stages=prep + fitted + [normalize_stage("raw", "predicted", spec)])
+    prepared = prepared.checkpoint(eager=True)
+
+    def fit_one(g: str):
+        return _boost_one(prepared, f"response_{g}", f"_tree_{g}_", params)
+
+    with ThreadPoolExecutor(max_workers=len(spec.suffixes)) as pool:
+        fitted = list(pool.map(fit_one, spec.suffixes))
+    stages = list(prep)
+    sums = []
+    for g, (base, trees) in zip(spec.suffixes, fitted):
+        stages += trees
+        total = " + ".join(f"`_tree_{g}_{m}`" for m in range(len(trees))) or _double(0.0)
+        sums.append(f"{_double(base)} + {_double(params.learning_rate)} * ({total}) AS `raw_{g}`")
+    stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(sums)} FROM __THIS__"))
+    stages.append(normalize_stage("raw", "predicted", spec))
+    return PipelineModel(stages=stages)
 
 
 def fit_softmax(
@@ -308,3 +351,49 @@ def softmax_summary(model: PipelineModel, train: DataFrame, spec: MixSpec = PITC
         F.lit(int(loglik["n"])).cast("long").alias("train_pairs"),
         F.lit(int(lr.summary.totalIterations) if lr.hasSummary else None).cast("int").alias("iterations"),
     )
+
+
+_STAGE_TYPES = {
+    "DecisionTreeRegressionModel": DecisionTreeRegressionModel,
+    "SQLTransformer": SQLTransformer,
+    "VectorAssembler": VectorAssembler,
+    "LogisticRegressionModel": LogisticRegressionModel,
+}
+
+
+def save_model(model: PipelineModel, path: str, threads: int = 8) -> None:
+    """Save a pipeline of many small stages, writing the stages concurrently.
+
+    ``PipelineModel.save`` writes stages one after another, which for a
+    boosted model of hundreds of trees takes minutes of small jobs. Each stage
+    goes to ``path/stages/<index>`` and a one-line manifest lists the stage
+    types in order; ``load_model`` reads it back.
+    """
+    spark = SparkSession.getActiveSession()
+    stages = model.stages
+    names = [type(s).__name__ for s in stages]
+    unknown = sorted(set(names) - set(_STAGE_TYPES))
+    if unknown:
+        raise ValueError(f"cannot save stages of type {unknown}")
+
+    def save_one(i: int) -> None:
+        stages[i].write().overwrite().save(f"{path}/stages/{i:05d}")
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(save_one, range(len(stages))))
+    spark.createDataFrame([(json.dumps(names),)], "stages string").coalesce(1).write.mode("overwrite").json(
+        f"{path}/manifest"
+    )
+
+
+def load_model(path: str, threads: int = 8) -> PipelineModel:
+    """Load a model written by ``save_model``."""
+    spark = SparkSession.getActiveSession()
+    names = json.loads(spark.read.json(f"{path}/manifest").first()["stages"])
+
+    def load_one(i: int):
+        return _STAGE_TYPES[names[i]].load(f"{path}/stages/{i:05d}")
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        stages = list(pool.map(load_one, range(len(names))))
+    return PipelineModel(stages=stages)

@@ -74,10 +74,17 @@ def squared_error(spec: MixSpec = PITCH_MIX, predicted: str = "predicted", actua
 
 
 def composition_rmse(scored: DataFrame, by: tuple[str, ...] = ("split",), sq_error: str = "sq_error") -> DataFrame:
-    """Root of the mean over rows of the squared errors summed across categories."""
+    """Root of the mean over rows of the squared errors summed across categories.
+
+    The errors are summed as DECIMAL(38, 30): each is rounded once and the sum
+    is then exact, so the result does not depend on how rows are partitioned
+    or ordered, and two plans over the same rows give the same bits.
+    """
+    total = F.sum(F.col(sq_error).cast("decimal(38,30)")).cast("double")
+    pairs = F.count(F.col(sq_error))
     return scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.sqrt(F.avg(sq_error)).alias("rmse"),
+        F.sqrt(F.try_divide(total, pairs.cast("double"))).alias("rmse"),
     )
 
 

@@ -227,7 +227,7 @@ def forecast_job(spark: SparkSession, tables_dir: str, out: str, params: BoostPa
     """
     totals = season_tables(spark, tables_dir)
     model = boosted_model(spark, tables_dir, totals, params)
-    model.write().overwrite().save(f"{out}/model")
+    mx.save_model(model, f"{out}/model")
     targets = read_table(spark, tables_dir, "forecast_targets")
     scoring = px.scoring_set(fx.features_from_totals(totals), targets)
     forecast = _forecast_frame(mx.boosted_predictions(model, scoring), "predicted")

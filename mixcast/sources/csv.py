@@ -25,14 +25,19 @@ def clean_names(names: list[str]) -> list[str]:
     return out
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, clean: bool = True) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, clean: bool = True, multi_line: bool = False
+) -> DataFrame:
     """Read a CSV with a header row; empty fields and ``NA`` are missing.
 
+    ``multi_line`` parses quoted fields that hold line breaks; it reads each
+    file in one task, so leave it off for large feeds without such fields.
+
     Columns bind by header name, not position: every column is read as text,
     optionally renamed by ``clean_names``, then cast to the type ``schema``
     gives it (columns not in the schema stay text).
     """
-    raw = spark.read.csv(path, header=True, nullValue="NA", escape='"', inferSchema=False)
+    raw = spark.read.csv(path, header=True, nullValue="NA", escape='"', inferSchema=False, multiLine=multi_line)
     if clean:
         raw = raw.toDF(*clean_names(raw.columns))
     if schema is None:
@@ -62,9 +67,14 @@ def write_summary_csv(df: DataFrame, path: str) -> None:
 
 
 def read_summary_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a file written by ``write_summary_csv`` back with the given types."""
+    """Read a file written by ``write_summary_csv`` back with the given types.
+
+    Quoted fields may hold line breaks, so records are parsed across lines;
+    the exchanged files hold one row per entity and period.
+    """
     return (
         spark.read.option("header", True)
+        .option("multiLine", True)
         .option("nullValue", "NA")
         .option("quote", '"')
         .option("escape", '"')

@@ -8,7 +8,7 @@ and off-speed pitches.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -67,17 +67,13 @@ REPORT_YEARS = (2022, 2023, 2024)
 class BoostParams:
     """Gradient boosting settings: depth 6, 100 rounds, learning rate 0.1.
 
-    MLlib fits every tree after the first to the gradient of the squared
-    error, which is twice the residual, so a step size of half the learning
-    rate gives the same shrinkage per round.
+    Every round's tree, the first included, is shrunk by the learning rate,
+    starting from the training mean. ``checkpoint_every`` rounds the training
+    frame is written to the checkpoint folder to keep its lineage short.
     """
 
     max_depth: int = 6
     rounds: int = 100
     learning_rate: float = 0.1
     seed: int = 7
-    extra: dict = field(default_factory=dict)
-
-    @property
-    def mllib_step_size(self) -> float:
-        return self.learning_rate / 2.0
+    checkpoint_every: int = 10
