@@ -11,7 +11,7 @@ Layout:
     functions   column expressions (labels, safe ratios, report formatting)
     operators   DataFrame -> DataFrame building blocks
     plans       named jobs and queries over a folder of tables
-    streaming   Structured Streaming versions of the feature and merge jobs
+    streaming   the Structured Streaming refresh of the feature table
 """
 
 from mixcast.spec import PITCH_MIX, Category, MixSpec

@@ -194,6 +194,18 @@ def model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def model_category_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group: RMSE, mean absolute error and bias of the boosted forecasts against what followed.
+
+    Rows are split into in-sample forecasts (made from training seasons) and
+    out-of-sample ones, so the per-group accuracy is read from held-out rows.
+    """
+    backtest = model_backtest(spark, tables_dir).withColumn(
+        "split", F.when(F.col("in_sample"), F.lit("in_sample")).otherwise(F.lit("out_of_sample"))
+    )
+    return px.category_error(backtest)
+
+
 def _forecast_frame(scored: DataFrame, share_prefix: str) -> DataFrame:
     return scored.select(
         F.col(SPEC.entity).alias("BATTER_ID"),

@@ -52,10 +52,12 @@ def write_summary_csv(df: DataFrame, path: str) -> None:
     """One CSV file with a header; missing values as NA, quotes doubled inside quoted fields.
 
     The frame is one row per entity and period, so the single writing task
-    handles a bounded table.
+    handles a bounded table. ``repartition(1)`` (not ``coalesce``) keeps the
+    stages that compute the frame parallel; only the finished rows meet in
+    the writing task.
     """
     (
-        df.coalesce(1)
+        df.repartition(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "NA")
