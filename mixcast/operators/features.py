@@ -87,7 +87,9 @@ def season_totals(pitches: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
         .agg(*[expr.alias(name) for name, expr in _total_columns(spec)])
     )
     # Sums of values stay null when every value was null; counts are never null.
-    return per_name.groupBy(*keys).agg(
+    # Shuffling the small per-name rows by entity alone satisfies this
+    # aggregate and any later window over an entity's periods.
+    return per_name.repartition(spec.entity).groupBy(*keys).agg(
         F.min(spec.name).alias(spec.name),
         *[F.sum(name).alias(name) for name in total_names(spec)],
     )

@@ -17,13 +17,18 @@ from mixcast.operators.quality import PITCH_KEY
 def latest_delivery(rows: DataFrame, key: tuple[str, ...] = PITCH_KEY, version: str = "loaded_at") -> DataFrame:
     """One row per key: the latest delivery. Exact repeats collapse.
 
-    ``row_number() == 1`` over the key lets Spark apply the per-key limit
-    before the shuffle as well as after it.
+    Rows are shuffled once, by the leading key column (the game, for
+    pitches); the window over the whole key is satisfied by that partitioning,
+    so there is no second exchange. Each task then holds whole games, which
+    keeps the files of a date-partitioned write few, and games are evenly
+    sized, so a batter holding many rows does not skew the shuffle.
+    ``row_number() == 1`` lets Spark apply the per-key limit inside the sort.
     """
     others = [c for c in rows.columns if c not in key and c != version]
     order = [F.col(version).desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in others]
     w = Window.partitionBy(*key).orderBy(*order)
-    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    ranked = rows.repartition(key[0]).withColumn("_rank", F.row_number().over(w))
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
 
 def merge_rows(target: DataFrame, batch: DataFrame, key: tuple[str, ...] = PITCH_KEY) -> DataFrame:

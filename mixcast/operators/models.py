@@ -14,7 +14,7 @@ the training rows.
 * Boosted: one squared-error boosted regressor per category, fitted
   concurrently (one Spark job stream per thread): it starts from the training
   mean and adds the learning rate times each round's MLlib regression tree,
-  the first tree included, as the reference booster does. MLlib's
+  the first tree included, as XGBoost does. MLlib's
   ``GBTRegressor`` gives its first tree full weight, which fits the training
   rows at once and forecasts worse out of time, so it is not used. Raw
   predictions are then divided by their row total, with no clipping.
@@ -221,7 +221,7 @@ def _information_parts(features_col: str, prob_col: str, weight_col: str, n_clas
 
     For a row with design x (intercept first), probabilities p and total
     weight w, the negative log-likelihood's Hessian in the coefficients of
-    classes 1..K-1 (class 0 is the reference) is w * (diag(q) - q q') kron x x',
+    classes 1..K-1 (class 0 is the baseline class) is w * (diag(q) - q q') kron x x',
     with q = p[1:]. Also sums the gradient w * (y - p) kron x and the Gram
     matrix x x'. Emits one row per matrix entry: (part, index, value).
     """

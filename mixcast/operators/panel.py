@@ -41,6 +41,28 @@ def next_shares(features: DataFrame, spec: MixSpec = PITCH_MIX, prefix: str = "r
     )
 
 
+def with_next_shares(features: DataFrame, spec: MixSpec = PITCH_MIX, prefix: str = "response") -> DataFrame:
+    """Each entity-period row with the next period's shares as ``prefix_g``, null when absent.
+
+    ``lead()`` over each entity's periods finds the next row; its shares count
+    only when that row is period t+1, so a batter who skipped a season gets
+    none. The window runs on the panel (a few rows per entity), so it needs
+    one small shuffle by entity and no second scan of the events, which a
+    self-join of two differently pruned projections would cost.
+    """
+    w = Window.partitionBy(spec.entity).orderBy(spec.period)
+    nxt = F.lead(
+        F.struct(F.col(spec.period).alias("period"), *[F.col(f"pitch_type_{g}").alias(g) for g in spec.suffixes])
+    ).over(w)
+    with_next = features.withColumn("_next", nxt)
+    follows = F.col("_next.period") == F.col(spec.period) + 1
+    return with_next.select(
+        *features.columns,
+        F.coalesce(follows, F.lit(False)).alias("_has_next"),
+        *[F.when(follows, F.col(f"_next.{g}")).alias(f"{prefix}_{g}") for g in spec.suffixes],
+    )
+
+
 def next_period_pairs(features: DataFrame, spec: MixSpec = PITCH_MIX, drop_unsupported: bool = True) -> DataFrame:
     """Train and test pairs: season t features with season t+1 shares as responses.
 
@@ -48,9 +70,7 @@ def next_period_pairs(features: DataFrame, spec: MixSpec = PITCH_MIX, drop_unsup
     whose rate features are undefined.
     """
     periods = [p for p, _ in SPLITS]
-    pairs = features.filter(F.col(spec.period).isin(*periods)).join(
-        next_shares(features, spec), [spec.entity, spec.period], "inner"
-    )
+    pairs = with_next_shares(features, spec).filter(F.col("_has_next") & F.col(spec.period).isin(*periods))
     if drop_unsupported:
         pairs = pairs.filter(F.col(f"{spec.suffixes[-1]}_seen") > 0)
     return pairs.select(*features.columns, *[f"response_{g}" for g in spec.suffixes], _split_column(spec.period).alias("split"))
@@ -105,16 +125,15 @@ def category_error(backtest: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
 
 def pair_coverage(features: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
     """Per feature season: batters, those with no next season, those dropped for no support, pairs."""
-    nxt = features.select(spec.entity, (F.col(spec.period) - 1).alias(spec.period), F.lit(True).alias("_has_next"))
     periods = [p for p, _ in SPLITS]
     seen_last = F.col(f"{spec.suffixes[-1]}_seen")
-    flagged = features.filter(F.col(spec.period).isin(*periods)).join(nxt, [spec.entity, spec.period], "left")
+    flagged = with_next_shares(features, spec).filter(F.col(spec.period).isin(*periods))
     return (
         flagged.groupBy(spec.period)
         .agg(
             F.count(F.lit(1)).alias("batters"),
-            F.count_if(F.col("_has_next").isNull()).alias("no_next"),
-            F.count_if(F.col("_has_next").isNotNull() & (seen_last == 0)).alias("zero_os"),
+            F.count_if(~F.col("_has_next")).alias("no_next"),
+            F.count_if(F.col("_has_next") & (seen_last == 0)).alias("zero_os"),
         )
         .withColumn("paired", F.col("batters") - F.col("no_next") - F.col("zero_os"))
     )
@@ -122,7 +141,7 @@ def pair_coverage(features: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
 
 def mix_change(features: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
     """Per entity, season t and category: the share in t, in t+1, and the change."""
-    joined = features.join(next_shares(features, spec, "next"), [spec.entity, spec.period], "inner")
+    joined = with_next_shares(features, spec, "next").filter(F.col("_has_next"))
     rows = [
         F.struct(
             F.lit(g).alias("pitch_group"),

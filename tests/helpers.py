@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 
@@ -102,6 +104,8 @@ def spark_rows(df) -> pd.DataFrame:
 
 
 def plan_text(df, mode: str = "formatted") -> str:
-    """The physical plan as ``df.explain(mode)`` would print it."""
-    jvm = df.sparkSession._jvm
-    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
+    """The physical plan exactly as ``df.explain(mode)`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()

@@ -72,3 +72,13 @@ def test_sampled_mix_is_close_to_the_exact_pooled_mix(spark):
     sums = got.groupby("game_year")["share"].sum()
     assert (abs(sums - 1) < 1e-9).all()
     assert (got["sampled_rows"] < 200_000).all()
+
+
+def test_latest_delivery_shuffles_once_by_game(spark):
+    from mixcast.operators.merge import latest_delivery
+    from mixcast.sources.tables import read_table
+    from tests.helpers import plan_text
+
+    plan = plan_text(latest_delivery(read_table(spark, data_dir("sf0.001"), "pitches")), "simple")
+    assert plan.count("Exchange ") == 1
+    assert "Exchange hashpartitioning(game_pk" in plan

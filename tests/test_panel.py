@@ -57,3 +57,12 @@ def test_pairs_never_skip_a_season(spark):
     cov = {r.game_year: (r.batters, r.no_next, r.zero_os, r.paired) for r in px.pair_coverage(feats).collect()}
     assert cov == {2021: (2, 1, 0, 1), 2022: (1, 1, 0, 0)}
     assert pairs.filter(F.col("response_fb") != 0.2).count() == 0
+
+
+def test_pairs_scan_the_events_once(spark):
+    from tests.helpers import plan_text
+
+    plan = plan_text(panel.next_season_pairs(spark, data_dir("sf0.001")), "simple")
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange ") == 2
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
