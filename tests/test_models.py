@@ -137,3 +137,16 @@ def test_forecast_jobs_cover_the_same_batters(spark, small):
     assert {r[0] for r in boosted.select("GAME_YEAR").distinct().collect()} == {2024}
     ids = [r[0] for r in boosted.collect()]
     assert ids == sorted(ids)
+
+
+def test_model_category_error_per_group(spark, small):
+    rows = models.model_category_error(spark, small).collect()
+    assert {r["pitch_group"] for r in rows} == set(G)
+    assert {r["split"] for r in rows} <= {"in_sample", "out_of_sample"}
+    backtest = models.model_backtest(spark, small)
+    for r in rows:
+        subset = backtest.filter(F.col("in_sample") == (r["split"] == "in_sample"))
+        errs = [b[f"actual_{r['pitch_group']}"] - b[f"predicted_{r['pitch_group']}"] for b in subset.collect()]
+        assert r["pairs"] == len(errs)
+        assert r["mae"] == pytest.approx(sum(abs(e) for e in errs) / len(errs), rel=1e-9)
+        assert r["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errs) / len(errs)), rel=1e-9)
