@@ -8,27 +8,44 @@ columns so the choice is deterministic and a replayed batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
 from mixcast.operators.quality import PITCH_KEY
 
 
+def _newest_first(version: Column, dtype: DataType) -> Column:
+    """A value that is smallest for the latest ``version``."""
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return -F.unix_micros(version.cast("timestamp"))
+    if isinstance(dtype, DateType):
+        return -F.unix_date(version)
+    return -version
+
+
 def latest_delivery(rows: DataFrame, key: tuple[str, ...] = PITCH_KEY, version: str = "loaded_at") -> DataFrame:
     """One row per key: the latest delivery. Exact repeats collapse.
 
-    Rows are shuffled once, by the leading key column (the game, for
-    pitches); the window over the whole key is satisfied by that partitioning,
-    so there is no second exchange. Each task then holds whole games, which
-    keeps the files of a date-partitioned write few, and games are evenly
-    sized, so a batter holding many rows does not skew the shuffle.
-    ``row_number() == 1`` lets Spark apply the per-key limit inside the sort.
+    Expressed as ``min`` over one struct per row, grouped by the key. The
+    struct orders rows newest first (a missing version last), then by the
+    other columns ascending with nulls first, which is how Spark orders
+    structs, so the chosen row is deterministic and a replayed batch changes
+    nothing. Being an aggregate, it is combined inside each scan task before
+    the single shuffle by key: copies and re-deliveries of one pitch shrink to
+    one row per task, so a key whose copies hold a large part of the feed
+    does not land whole in one reducer.
     """
+    types = {f.name: f.dataType for f in rows.schema.fields}
     others = [c for c in rows.columns if c not in key and c != version]
-    order = [F.col(version).desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in others]
-    w = Window.partitionBy(*key).orderBy(*order)
-    ranked = rows.repartition(key[0]).withColumn("_rank", F.row_number().over(w))
-    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+    pick = F.struct(
+        F.col(version).isNull().alias("_no_version"),
+        _newest_first(F.col(version), types[version]).alias("_newest"),
+        *[F.col(c) for c in others],
+        F.col(version),
+    )
+    latest = rows.groupBy(*key).agg(F.min(pick).alias("_row"))
+    return latest.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in rows.columns])
 
 
 def merge_rows(target: DataFrame, batch: DataFrame, key: tuple[str, ...] = PITCH_KEY) -> DataFrame:

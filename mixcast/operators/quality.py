@@ -84,22 +84,33 @@ def missing_label_rate(pitches: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFra
 def duplicate_report(pitches: DataFrame, period: str = "game_year", key: tuple[str, ...] = PITCH_KEY) -> DataFrame:
     """Per period: rows, distinct pitches, exact repeats, re-deliveries and reclassified codes.
 
-    The feed is shuffled once, by the pitch key; the distinct-row count and the
-    per-key counts then run inside those partitions without another shuffle.
+    Exact copies are counted first, grouped by the whole row, so copies of one
+    row collapse inside each scan task before any shuffle. The per-key step
+    reads only the narrow distinct rows, and "more than one code" is decided
+    from the smallest and largest code plus a null flag, which also combine
+    before the shuffle (no distinct count).
     """
-    keyed = pitches.repartition(*key)
-    whole_rows = keyed.groupBy(*pitches.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_key = whole_rows.groupBy(period, *key).agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("versions"),
-        (F.count_distinct("pitch_type") + F.max(F.col("pitch_type").isNull().cast("int"))).alias("codes"),
+    whole_rows = pitches.groupBy(*pitches.columns).agg(F.count(F.lit(1)).alias("copies"))
+    code = F.col("pitch_type")
+    per_key = (
+        whole_rows.select(period, *key, "copies", "pitch_type")
+        .groupBy(period, *key)
+        .agg(
+            F.sum("copies").alias("rows"),
+            F.count(F.lit(1)).alias("versions"),
+            F.min(code).alias("_lo"),
+            F.max(code).alias("_hi"),
+            F.max(code.isNull()).alias("_has_null"),
+        )
     )
+    # Two codes differ, or a null sits beside a code (null counts as a value).
+    several_codes = (F.col("_lo") < F.col("_hi")) | (F.col("_has_null") & F.col("_lo").isNotNull())
     return per_key.groupBy(period).agg(
         F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("pitches"),
         (F.sum("rows") - F.sum("versions")).alias("exact_repeats"),
         F.count_if(F.col("versions") > 1).alias("redelivered"),
-        F.count_if(F.col("codes") > 1).alias("reclassified"),
+        F.count_if(several_codes).alias("reclassified"),
     )
 
 

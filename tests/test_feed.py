@@ -74,11 +74,86 @@ def test_sampled_mix_is_close_to_the_exact_pooled_mix(spark):
     assert (got["sampled_rows"] < 200_000).all()
 
 
-def test_latest_delivery_shuffles_once_by_game(spark):
+def test_latest_delivery_combines_before_its_one_shuffle_by_key(spark):
     from mixcast.operators.merge import latest_delivery
     from mixcast.sources.tables import read_table
     from tests.helpers import plan_text
 
     plan = plan_text(latest_delivery(read_table(spark, data_dir("sf0.001"), "pitches")), "simple")
     assert plan.count("Exchange ") == 1
-    assert "Exchange hashpartitioning(game_pk" in plan
+    assert "Exchange hashpartitioning(game_pk#" in plan
+    below_exchange = plan[plan.index("Exchange ") :]
+    assert "partial_min(" in below_exchange
+
+
+# Made-up feed rows: key (1, 1, 1) is hot (many exact copies), key (1, 1, 2)
+# has a tie on the latest loaded_at with a null and a non-null code, and key
+# (2, 1, 1) has a null loaded_at beside a real one.
+_ROWS = (
+    [(1, 1, 1, "2022-05-02 10:00:00", "FF", 95.0)] * 40
+    + [(1, 1, 1, "2022-05-01 10:00:00", "SL", 85.0)] * 7
+    + [
+        (1, 1, 2, "2022-05-03 00:00:00", "CH", None),
+        (1, 1, 2, "2022-05-03 00:00:00", None, 80.0),
+        (1, 1, 2, "2022-05-03 00:00:00", "CH", 79.0),
+        (1, 1, 2, "2022-05-01 00:00:00", "FF", 99.0),
+        (2, 1, 1, None, "FF", 90.0),
+        (2, 1, 1, "2022-04-01 00:00:00", "CU", 75.0),
+        (2, 1, 1, "2022-04-01 00:00:00", "CU", 75.0),
+    ]
+)
+_COLUMNS = ["game_pk", "at_bat_number", "pitch_number", "loaded_at", "pitch_type", "release_speed"]
+
+
+def _made_up_feed(spark):
+    df = spark.createDataFrame(_ROWS, _COLUMNS)
+    return df.withColumn("loaded_at", F.col("loaded_at").cast("timestamp")).repartition(4)
+
+
+def _latest_by_sorting(rows):
+    """Per key, sort all rows (newest first, missing last; then other columns ascending, nulls first)."""
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[:3], []).append(r)
+
+    def order(r):
+        newest = (r[3] is None, "" if r[3] is None else "".join(chr(255 - ord(ch)) for ch in r[3]))
+        return newest + tuple((v is not None, v if v is not None else 0) for v in r[4:])
+
+    return sorted(min(group, key=order) for group in by_key.values())
+
+
+def test_latest_delivery_matches_a_full_sort_per_key(spark):
+    from mixcast.operators.merge import latest_delivery
+
+    got = latest_delivery(_made_up_feed(spark), ("game_pk", "at_bat_number", "pitch_number"))
+    rows = sorted(
+        (r.game_pk, r.at_bat_number, r.pitch_number, None if r.loaded_at is None else str(r.loaded_at),
+         r.pitch_type, r.release_speed)
+        for r in got.collect()
+    )
+    assert got.columns == _COLUMNS
+    assert rows == _latest_by_sorting(_ROWS)
+    assert rows[1][4] is None  # the tie on (1, 1, 2) keeps the null code, as nulls sort first
+
+
+def test_duplicate_report_counts_copies_versions_and_codes(spark):
+    from mixcast.operators.quality import duplicate_report
+
+    feed_rows = _made_up_feed(spark).withColumn("game_year", F.lit(2022))
+    key = ("game_pk", "at_bat_number", "pitch_number")
+    got = duplicate_report(feed_rows, "game_year", key).collect()
+    versions = {}
+    for r in _ROWS:
+        versions.setdefault(r[:3], set()).add(r)
+    codes = {k: {v[4] for v in vs} for k, vs in versions.items()}
+    assert [tuple(r) for r in got] == [
+        (
+            2022,
+            len(_ROWS),
+            len(versions),
+            len(_ROWS) - sum(len(v) for v in versions.values()),
+            sum(len(v) > 1 for v in versions.values()),
+            sum(len(c) > 1 for c in codes.values()),
+        )
+    ]
