@@ -17,8 +17,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def rebalanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Rows grouped by the table's partition values before a partitioned write.
+
+    Without it every task writes one file into each partition it holds rows
+    for, which is tasks times partitions small files. The rebalance shuffle
+    gathers each partition's rows, and AQE splits a partition that is larger
+    than the advisory size over several tasks and merges small ones, so a hot
+    partition is not written by one task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the whole table at ``path``; a rerun never leaves rows of an earlier run."""
+    """Replace the whole table at ``path``; a rerun never leaves rows of an earlier run.
+
+    The write stays map-only: meant for a few partition values (a status and a
+    season), where each scan task writes a few files of useful size.
+    """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -55,7 +71,8 @@ def upsert_by_key(
     else:
         merged = incoming
     (
-        merged.write.mode("overwrite")
+        rebalanced(merged, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(table)

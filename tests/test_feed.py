@@ -157,3 +157,13 @@ def test_duplicate_report_counts_copies_versions_and_codes(spark):
             sum(len(c) > 1 for c in codes.values()),
         )
     ]
+
+
+def test_merged_table_writes_one_file_per_small_date_partition(spark, tmp_path):
+    import glob
+
+    table = str(tmp_path / "merged")
+    feed.merge_feed(spark, spark.read.parquet(table_path(data_dir("sf0.001"), "pitches")), table)
+    folders = glob.glob(f"{table}/game_year=*/game_date=*")
+    assert folders
+    assert all(len(glob.glob(f"{d}/*.parquet")) == 1 for d in folders)
