@@ -17,22 +17,27 @@ the training rows.
   the first tree included, as XGBoost does. MLlib's
   ``GBTRegressor`` gives its first tree full weight, which fits the training
   rows at once and forecasts worse out of time, so it is not used. Raw
-  predictions are then divided by their row total, with no clipping.
+  predictions are then divided by their row total, with no clipping. Each
+  fitted tree is kept as a SQL ``CASE`` expression, so the scoring pipeline
+  is three SQL stages however many rounds were boosted. The trees of one
+  category are summed with ``aggregate`` over an array of them: Spark
+  evaluates that without compiling it, since a single generated method
+  holding a hundred trees would exceed the JVM's method size limit.
 """
 
 from __future__ import annotations
 
-import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixcast.operators.features import predictor_columns
@@ -79,6 +84,51 @@ def normalize_shares(df: DataFrame, raw_prefix: str, out_prefix: str, spec: MixS
     return df.select("*", *[F.try_divide(F.col(f"{raw_prefix}_{g}"), total).alias(f"{out_prefix}_{g}") for g in spec.suffixes])
 
 
+# How MLlib prints a fitted tree, one node per line in depth-first order: a
+# split, its left subtree, the matching "Else" line and its right subtree; or
+# a leaf. Numbers print with round-trip precision.
+_SPLIT_LINE = re.compile(r"(If|Else) \(feature (\d+) (<=|>) (\S+)\)")
+_LEAF_LINE = re.compile(r"Predict: (\S+)")
+
+
+def tree_sql(tree: DecisionTreeRegressionModel, columns: list[str]) -> str:
+    """A fitted regression tree as one SQL ``CASE`` expression over ``x_<col>``.
+
+    A row goes left when its value is at most the split threshold, as MLlib
+    scores it, so the expression returns the tree's prediction exactly. Only
+    continuous splits occur: the assembled predictors carry no categories.
+    """
+    lines = [line.strip() for line in tree.toDebugString.splitlines()[1:] if line.strip()]
+    pos = 0
+
+    def take(pattern: re.Pattern) -> re.Match:
+        nonlocal pos
+        match = pattern.fullmatch(lines[pos]) if pos < len(lines) else None
+        if match is None:
+            raise ValueError(f"unexpected tree line {pos}: {lines[pos] if pos < len(lines) else 'end'}")
+        pos += 1
+        return match
+
+    def node() -> str:
+        if _LEAF_LINE.fullmatch(lines[pos]):
+            return _double(float(take(_LEAF_LINE).group(1)))
+        split = take(_SPLIT_LINE)
+        if split.group(1) != "If" or split.group(3) != "<=":
+            raise ValueError(f"unexpected split: {split.group(0)}")
+        left = node()
+        other = take(_SPLIT_LINE)
+        if (other.group(1), other.group(2), other.group(4)) != ("Else", split.group(2), split.group(4)):
+            raise ValueError(f"unmatched split: {other.group(0)}")
+        right = node()
+        column = columns[int(split.group(2))]
+        return f"CASE WHEN `x_{column}` <= {_double(float(split.group(4)))} THEN {left} ELSE {right} END"
+
+    expression = node()
+    if pos != len(lines):
+        raise ValueError("trailing lines after the tree")
+    return expression
+
+
 def _boost_one(
     prepared: DataFrame, label: str, prefix: str, params: BoostParams
 ) -> tuple[float, list[DecisionTreeRegressionModel]]:
@@ -117,9 +167,10 @@ def fit_boosted(
     """Fit one boosted regressor per ``response_g`` on the training pairs.
 
     The categories are boosted concurrently, one thread of Spark jobs each.
-    Returns a PipelineModel (imputer, assembler, every tree, then the sums and
-    the normalisation) that adds ``predicted_g`` to any frame holding the
-    predictor columns; it saves and loads like any MLlib pipeline.
+    Returns a PipelineModel of three SQL stages (imputer; the mean plus the
+    learning rate times the sum of the trees, each tree a ``CASE``
+    expression; the normalisation) that adds ``predicted_g`` to any frame
+    holding the predictor columns; it saves and loads like any MLlib pipeline.
     """
     shared_dir(train.sparkSession)
     columns = predictor_columns(spec)
@@ -135,15 +186,13 @@ def fit_boosted(
 
     with ThreadPoolExecutor(max_workers=len(spec.suffixes)) as pool:
         fitted = list(pool.map(fit_one, spec.suffixes))
-    stages = list(prep)
     sums = []
     for g, (base, trees) in zip(spec.suffixes, fitted):
-        stages += trees
-        total = " + ".join(f"`_tree_{g}_{m}`" for m in range(len(trees))) or _double(0.0)
-        sums.append(f"{_double(base)} + {_double(params.learning_rate)} * ({total}) AS `raw_{g}`")
-    stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(sums)} FROM __THIS__"))
-    stages.append(normalize_stage("raw", "predicted", spec))
-    return PipelineModel(stages=stages)
+        values = ", ".join(tree_sql(tree, columns) for tree in trees)
+        total = f"aggregate(array({values}), {_double(0.0)}, (acc, t) -> acc + t)" if trees else _double(0.0)
+        sums.append(f"{_double(base)} + {_double(params.learning_rate)} * {total} AS `raw_{g}`")
+    score = SQLTransformer(statement=f"SELECT *, {', '.join(sums)} FROM __THIS__")
+    return PipelineModel(stages=[prep[0], score, normalize_stage("raw", "predicted", spec)])
 
 
 def fit_softmax(
@@ -353,47 +402,11 @@ def softmax_summary(model: PipelineModel, train: DataFrame, spec: MixSpec = PITC
     )
 
 
-_STAGE_TYPES = {
-    "DecisionTreeRegressionModel": DecisionTreeRegressionModel,
-    "SQLTransformer": SQLTransformer,
-    "VectorAssembler": VectorAssembler,
-    "LogisticRegressionModel": LogisticRegressionModel,
-}
-
-
-def save_model(model: PipelineModel, path: str, threads: int = 8) -> None:
-    """Save a pipeline of many small stages, writing the stages concurrently.
-
-    ``PipelineModel.save`` writes stages one after another, which for a
-    boosted model of hundreds of trees takes minutes of small jobs. Each stage
-    goes to ``path/stages/<index>`` and a one-line manifest lists the stage
-    types in order; ``load_model`` reads it back.
-    """
-    spark = SparkSession.getActiveSession()
-    stages = model.stages
-    names = [type(s).__name__ for s in stages]
-    unknown = sorted(set(names) - set(_STAGE_TYPES))
-    if unknown:
-        raise ValueError(f"cannot save stages of type {unknown}")
-
-    def save_one(i: int) -> None:
-        stages[i].write().overwrite().save(f"{path}/stages/{i:05d}")
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        list(pool.map(save_one, range(len(stages))))
-    spark.createDataFrame([(json.dumps(names),)], "stages string").coalesce(1).write.mode("overwrite").json(
-        f"{path}/manifest"
-    )
-
-
-def load_model(path: str, threads: int = 8) -> PipelineModel:
-    """Load a model written by ``save_model``."""
-    spark = SparkSession.getActiveSession()
-    names = json.loads(spark.read.json(f"{path}/manifest").first()["stages"])
+def save_model(model: PipelineModel, path: str) -> None:
+    """Save a fitted pipeline with MLlib's own writer, replacing what is at ``path``."""
+    model.write().overwrite().save(path)
 
-    def load_one(i: int):
-        return _STAGE_TYPES[names[i]].load(f"{path}/stages/{i:05d}")
 
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        stages = list(pool.map(load_one, range(len(names))))
-    return PipelineModel(stages=stages)
+def load_model(path: str) -> PipelineModel:
+    """Load a pipeline written by ``save_model``."""
+    return PipelineModel.load(path)

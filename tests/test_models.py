@@ -150,3 +150,22 @@ def test_model_category_error_per_group(spark, small):
         assert r["pairs"] == len(errs)
         assert r["mae"] == pytest.approx(sum(abs(e) for e in errs) / len(errs), rel=1e-9)
         assert r["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errs) / len(errs)), rel=1e-9)
+
+
+def test_tree_expression_scores_exactly_as_the_mllib_tree(spark):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    from mixcast.operators.features import predictor_columns
+
+    train = _pairs(spark, "sf0.01").filter(F.col("split") == "train")
+    columns = predictor_columns()
+    prep = PipelineModel(stages=[mx.imputer_stage(mx.training_means(train, columns)), mx.assembler_stage(columns)])
+    prepared = prep.transform(_pairs(spark, "sf0.01"))
+    tree = DecisionTreeRegressor(featuresCol=mx.FEATURES, labelCol="response_fb", maxDepth=6).fit(
+        prepared.filter(F.col("split") == "train")
+    )
+    assert tree.depth > 1
+    scored = tree.transform(prepared).select("prediction", F.expr(mx.tree_sql(tree, columns)).alias("by_sql"))
+    assert scored.filter(~F.col("prediction").eqNullSafe(F.col("by_sql"))).count() == 0
+    assert scored.count() > 0
