@@ -120,7 +120,11 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.col(f"pitch_type_{g}").alias(f"predicted_{g}") for g in SPEC.suffixes],
     )
     softmax = mx.softmax_predictions(softmax_model(spark, tables_dir, totals), pairs)
-    boosted = mx.boosted_predictions(boosted_model(spark, tables_dir, totals), pairs)
+    # The boosted scores are checkpointed (one row per pair): the union and pivot below then plan
+    # against a small table instead of the model's tree expressions.
+    boosted = mx.boosted_predictions(boosted_model(spark, tables_dir, totals), pairs).select(
+        "split", *[f"response_{g}" for g in SPEC.suffixes], *PREDICTED
+    ).checkpoint(eager=True)
     errors = (
         _with_error(persistence, "persistence")
         .unionByName(_with_error(softmax, "multinomial"))
