@@ -18,15 +18,14 @@ the training rows.
   ``GBTRegressor`` gives its first tree full weight, which fits the training
   rows at once and forecasts worse out of time, so it is not used. Raw
   predictions are then divided by their row total, with no clipping. Each
-  fitted tree is kept as a SQL ``CASE`` expression, so the scoring pipeline
-  is three SQL stages however many rounds were boosted. The trees of one
-  category are summed with ``aggregate`` over an array of them: Spark
-  evaluates that without compiling it, since a single generated method
-  holding a hundred trees would exceed the JVM's method size limit.
+  fitted tree is kept as node arrays inside a SQL stage, so the scoring
+  pipeline is four SQL stages however many rounds were boosted, and its plan
+  stays small: the trees are one constant, walked by higher-order functions.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -45,6 +44,7 @@ from mixcast.session import shared_dir
 from mixcast.spec import PITCH_MIX, BoostParams, MixSpec
 
 FEATURES = "features"
+PREDICTORS = "_predictors"
 
 
 def training_means(train: DataFrame, columns: list[str]) -> dict[str, float]:
@@ -91,14 +91,17 @@ _SPLIT_LINE = re.compile(r"(If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 _LEAF_LINE = re.compile(r"Predict: (\S+)")
 
 
-def tree_sql(tree: DecisionTreeRegressionModel, columns: list[str]) -> str:
-    """A fitted regression tree as one SQL ``CASE`` expression over ``x_<col>``.
+def tree_nodes(tree: DecisionTreeRegressionModel) -> dict[str, list]:
+    """A fitted regression tree as parallel node arrays, in depth-first order, 1-based.
 
-    A row goes left when its value is at most the split threshold, as MLlib
-    scores it, so the expression returns the tree's prediction exactly. Only
-    continuous splits occur: the assembled predictors carry no categories.
+    Node ``n`` splits on predictor ``feature[n]`` (1-based) at ``threshold[n]``
+    and goes to ``left[n]`` when the value is at most the threshold, else to
+    ``right[n]``, as MLlib scores a row; a leaf has ``left[n] = 0`` and
+    predicts ``value[n]``. Only continuous splits occur: the assembled
+    predictors carry no categories.
     """
     lines = [line.strip() for line in tree.toDebugString.splitlines()[1:] if line.strip()]
+    nodes: dict[str, list] = {"feature": [], "threshold": [], "left": [], "right": [], "value": []}
     pos = 0
 
     def take(pattern: re.Pattern) -> re.Match:
@@ -109,24 +112,56 @@ def tree_sql(tree: DecisionTreeRegressionModel, columns: list[str]) -> str:
         pos += 1
         return match
 
-    def node() -> str:
+    def node() -> int:
+        index = len(nodes["value"])
+        for name, blank in (("feature", 0), ("threshold", 0.0), ("left", 0), ("right", 0), ("value", 0.0)):
+            nodes[name].append(blank)
         if _LEAF_LINE.fullmatch(lines[pos]):
-            return _double(float(take(_LEAF_LINE).group(1)))
+            nodes["value"][index] = float(take(_LEAF_LINE).group(1))
+            return index + 1
         split = take(_SPLIT_LINE)
         if split.group(1) != "If" or split.group(3) != "<=":
             raise ValueError(f"unexpected split: {split.group(0)}")
-        left = node()
+        nodes["feature"][index] = int(split.group(2)) + 1
+        nodes["threshold"][index] = float(split.group(4))
+        nodes["left"][index] = node()
         other = take(_SPLIT_LINE)
         if (other.group(1), other.group(2), other.group(4)) != ("Else", split.group(2), split.group(4)):
             raise ValueError(f"unmatched split: {other.group(0)}")
-        right = node()
-        column = columns[int(split.group(2))]
-        return f"CASE WHEN `x_{column}` <= {_double(float(split.group(4)))} THEN {left} ELSE {right} END"
+        nodes["right"][index] = node()
+        return index + 1
 
-    expression = node()
+    node()
     if pos != len(lines):
         raise ValueError("trailing lines after the tree")
-    return expression
+    return nodes
+
+
+_FOREST_TYPE = "array<struct<feature:array<int>,threshold:array<double>,left:array<int>,right:array<int>,value:array<double>>>"
+
+
+def forest_sql(trees: list[DecisionTreeRegressionModel], predictors: str) -> str:
+    """SQL for the sum of the trees' predictions, in tree order, for one row.
+
+    ``predictors`` names an array column of the filled predictors in the
+    assembler's order. The trees enter the plan as one JSON literal, which
+    Spark folds into a constant array, so the plan stays small however many
+    trees there are; each tree is walked one level per step from its root.
+    """
+    if not trees:
+        return _double(0.0)
+    payload = json.dumps([tree_nodes(t) for t in trees], separators=(",", ":"))
+    depth = max(1, max(t.depth for t in trees))
+    step = (
+        "IF(element_at(t.left, n) = 0, n, "
+        f"IF(element_at({predictors}, element_at(t.feature, n)) <= element_at(t.threshold, n), "
+        "element_at(t.left, n), element_at(t.right, n)))"
+    )
+    leaf = f"aggregate(sequence(1, {depth}), 1, (n, i) -> {step})"
+    return (
+        f"aggregate(from_json('{payload}', '{_FOREST_TYPE}'), {_double(0.0)}, "
+        f"(acc, t) -> acc + element_at(t.value, {leaf}))"
+    )
 
 
 def _boost_one(
@@ -167,9 +202,9 @@ def fit_boosted(
     """Fit one boosted regressor per ``response_g`` on the training pairs.
 
     The categories are boosted concurrently, one thread of Spark jobs each.
-    Returns a PipelineModel of three SQL stages (imputer; the mean plus the
-    learning rate times the sum of the trees, each tree a ``CASE``
-    expression; the normalisation) that adds ``predicted_g`` to any frame
+    Returns a PipelineModel of four SQL stages (imputer; the predictors as
+    an array; the mean plus the learning rate times the sum of the trees,
+    held as node arrays; the normalisation) that adds ``predicted_g`` to any frame
     holding the predictor columns; it saves and loads like any MLlib pipeline.
     """
     shared_dir(train.sparkSession)
@@ -186,13 +221,14 @@ def fit_boosted(
 
     with ThreadPoolExecutor(max_workers=len(spec.suffixes)) as pool:
         fitted = list(pool.map(fit_one, spec.suffixes))
-    sums = []
-    for g, (base, trees) in zip(spec.suffixes, fitted):
-        values = ", ".join(tree_sql(tree, columns) for tree in trees)
-        total = f"aggregate(array({values}), {_double(0.0)}, (acc, t) -> acc + t)" if trees else _double(0.0)
-        sums.append(f"{_double(base)} + {_double(params.learning_rate)} * {total} AS `raw_{g}`")
+    gather = ", ".join(f"`x_{c}`" for c in columns)
+    predictors = SQLTransformer(statement=f"SELECT *, array({gather}) AS `{PREDICTORS}` FROM __THIS__")
+    sums = [
+        f"{_double(base)} + {_double(params.learning_rate)} * {forest_sql(trees, f'`{PREDICTORS}`')} AS `raw_{g}`"
+        for g, (base, trees) in zip(spec.suffixes, fitted)
+    ]
     score = SQLTransformer(statement=f"SELECT *, {', '.join(sums)} FROM __THIS__")
-    return PipelineModel(stages=[prep[0], score, normalize_stage("raw", "predicted", spec)])
+    return PipelineModel(stages=[prep[0], predictors, score, normalize_stage("raw", "predicted", spec)])
 
 
 def fit_softmax(

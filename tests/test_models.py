@@ -152,7 +152,7 @@ def test_model_category_error_per_group(spark, small):
         assert r["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errs) / len(errs)), rel=1e-9)
 
 
-def test_tree_expression_scores_exactly_as_the_mllib_tree(spark):
+def test_tree_arrays_score_exactly_as_the_mllib_trees(spark):
     from pyspark.ml import PipelineModel
     from pyspark.ml.regression import DecisionTreeRegressor
 
@@ -166,6 +166,12 @@ def test_tree_expression_scores_exactly_as_the_mllib_tree(spark):
         prepared.filter(F.col("split") == "train")
     )
     assert tree.depth > 1
-    scored = tree.transform(prepared).select("prediction", F.expr(mx.tree_sql(tree, columns)).alias("by_sql"))
-    assert scored.filter(~F.col("prediction").eqNullSafe(F.col("by_sql"))).count() == 0
+    row_values = F.array(*[F.col(f"x_{c}") for c in columns]).alias(mx.PREDICTORS)
+    scored = tree.transform(prepared).select("prediction", row_values).select(
+        "prediction",
+        F.expr(mx.forest_sql([tree], mx.PREDICTORS)).alias("one"),
+        F.expr(mx.forest_sql([tree, tree], mx.PREDICTORS)).alias("two"),
+    )
+    assert scored.filter(~F.col("prediction").eqNullSafe(F.col("one"))).count() == 0
+    assert scored.filter(~(F.col("prediction") + F.col("prediction")).eqNullSafe(F.col("two"))).count() == 0
     assert scored.count() > 0
