@@ -64,8 +64,10 @@ def upsert_by_key(
     incoming = latest_delivery(batch, key)
     if path_exists(spark, table):
         shared_dir(spark)
-        # One value per event date in the batch: bounded by the calendar, not by the rows.
-        dates = [r[0] for r in incoming.select(partition_by[-1]).distinct().collect()]
+        # One value per event date in the batch: bounded by the calendar, not by the rows. Read
+        # from the raw batch (a one-column scan) rather than from the merged rows, which would
+        # run the merge twice; its dates include every date of the merged rows.
+        dates = [r[0] for r in batch.select(partition_by[-1]).distinct().collect()]
         existing = spark.read.parquet(table).filter(F.col(partition_by[-1]).isin(dates)).select(*columns)
         merged = merge_rows(existing, incoming, key).checkpoint(eager=True)
     else:
