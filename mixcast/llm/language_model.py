@@ -1,9 +1,8 @@
 """Scoring text with a hashed maximum-entropy language model.
 
 A word is predicted in two steps, first its class and then its slot inside the class, so a softmax
-runs over 32 + 32 outcomes instead of the vocabulary. Both steps add up weight rows found by hashing
-features of the words before: the last word, the last two together, and the second and third last
-alone (skips). The most frequent words have a slot of their own; the rest share slots by the hash of
+runs over 16 + 16 outcomes instead of the vocabulary. Both steps add up weight rows found by hashing
+features of the words before: the last word, the last two together, and the second last alone (a skip). The most frequent words have a slot of their own; the rest share slots by the hash of
 their ending, and inside a slot a word has its smoothed share of the slot's count.
 
 Training is one pass of distributed updates: every task runs mini-batch gradient steps over its
@@ -28,10 +27,10 @@ from pyspark.sql import functions as F
 
 from mixcast.llm.text import map_slices, saved, texts_of, words
 
-CLASSES = SLOTS = 32
+CLASSES = SLOTS = 16
 CELLS = CLASSES * SLOTS
 # Cells shared by the words that have none of their own.
-SHARED_CELLS = 128
+SHARED_CELLS = 64
 ROWS = 8192
 # Words whose counts are broadcast to every task.
 HEAD_WORDS = 1 << 18
@@ -45,11 +44,15 @@ END = b""
 _WEIGHT_BLOCKS = 16
 
 
-class Cells(dict):
-    """The cell of a word: its own, or the one shared by words of the same ending."""
+class Vocabulary(dict):
+    """Numbers of the most frequent words; any other word gets one of the numbers after them, by its ending."""
+
+    def __init__(self, words: list[bytes], size: int):
+        super().__init__((word, i) for i, word in enumerate(words))
+        self.size = size
 
     def __missing__(self, word: bytes) -> int:
-        return CELLS - SHARED_CELLS + crc32(word[-2:]) % SHARED_CELLS
+        return self.size + crc32(word[-2:]) % SHARED_CELLS
 
 
 @dataclass
@@ -63,31 +66,33 @@ class Model:
 
 
 def _features(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cells to predict and, for each, the hashed rows of its four features.
+    """The cells to predict, and the hashed rows of each of their three features.
 
-    ``stream`` holds the texts one after the other, each after three start marks (``CELLS``).
+    ``stream`` holds the cells of the texts one after the other, each after two start marks (``CELLS``).
     """
     at = np.flatnonzero(stream != CELLS)
-    last, second, third = (stream[at - i].astype(np.uint32) for i in (1, 2, 3))
-    mixed = np.stack([last * 2654435761, second * 2246822519 + 1, third * 3266489917 + 2, last * 668265263 + second * 374761393 + 3], axis=1)
+    last, second = stream[at - 1].astype(np.uint32), stream[at - 2].astype(np.uint32)
+    mixed = np.stack([last * 2654435761, second * 2246822519 + 1, last * 668265263 + second * 374761393 + 2])
     return stream[at], ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(2246822519) >> np.uint32(19)).astype(np.int64)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+    np.exp(np.minimum(logits, 60, out=logits), out=logits)
+    logits /= (logits @ np.ones(logits.shape[1], np.float32))[:, None]
     return logits
 
 
 def _predicted(model: Model, cells: np.ndarray, rows: np.ndarray):
     """Class probabilities, slot probabilities inside the true class, and the slot features' rows."""
     classes = cells // SLOTS
-    inner = (rows * 31 + classes[:, None] * 977) % ROWS
-    first, second = model.class_bias[np.zeros(len(cells), np.int64)], model.slot_bias[classes]
-    for i in range(rows.shape[1]):
-        first += model.class_rows[rows[:, i]]
-        second += model.slot_rows[inner[:, i]]
+    inner = (rows * 31 + classes * 977) % ROWS
+    first = model.class_rows.take(rows[0], axis=0)
+    second = model.slot_bias.take(classes, axis=0)
+    first += model.class_bias
+    for i in range(len(rows)):
+        if i:
+            first += model.class_rows.take(rows[i], axis=0)
+        second += model.slot_rows.take(inner[i], axis=0)
     return _softmax(first), _softmax(second), inner
 
 
@@ -97,49 +102,55 @@ def log_probabilities(model: Model, stream: np.ndarray) -> np.ndarray:
     out = np.empty(len(cells))
     for i in range(0, len(cells), BATCH_TOKENS):
         c = cells[i : i + BATCH_TOKENS]
-        first, second, _ = _predicted(model, c, rows[i : i + BATCH_TOKENS])
+        first, second, _ = _predicted(model, c, rows[:, i : i + BATCH_TOKENS])
         at = np.arange(len(c))
         out[i : i + BATCH_TOKENS] = np.log10(first[at, c // SLOTS].astype(float) * second[at, c % SLOTS] + 1e-30)
     return out
 
 
 def _step(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, error: np.ndarray) -> None:
-    """One adaptive gradient step on the rows that a batch touched."""
-    for i in range(rows.shape[1]):
-        order = np.argsort(rows[:, i], kind="stable")
-        touched, starts = np.unique(rows[order, i], return_index=True)
-        change = np.add.reduceat(error[order], starts, axis=0)
-        squares[touched] += (change * change).mean(axis=1)
-        weights[touched] += LEARNING_RATE * change / np.sqrt(squares[touched] + 0.1)[:, None]
+    """One adaptive gradient step on the rows of one feature that a batch touched."""
+    order = np.argsort(rows.astype(np.int16), kind="stable")
+    sorted_rows = rows[order]
+    starts = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
+    touched, change = sorted_rows[starts], np.add.reduceat(error.take(order, axis=0), starts, axis=0)
+    squares[touched] += np.einsum("ij,ij->i", change, change) / change.shape[1]
+    weights[touched] += change * (LEARNING_RATE / np.sqrt(squares[touched] + 0.1))[:, None]
+
 
+def _numbers(texts: list[bytes], vocabulary: Vocabulary) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
+    """The tokens of every text, the numbers of all of them, and where each text begins among these."""
+    tokens = [words(text) for text in texts]
+    for own in tokens:
+        own.append(END)
+    numbers = [np.fromiter(map(vocabulary.__getitem__, own), np.int64, len(own)) for own in tokens]
+    return tokens, np.concatenate(numbers) if numbers else np.empty(0, np.int64), np.cumsum([0, *map(len, tokens)])
 
-def _stream(texts: list[bytes], cells: Cells) -> np.ndarray:
-    parts = []
-    for text in texts:
-        tokens = words(text)
-        parts.append(np.full(3, CELLS))
-        parts.append(np.fromiter(map(cells.__getitem__, tokens), np.int64, len(tokens)))
-        parts.append(np.array([cells[END]]))
-    return np.concatenate(parts) if parts else np.empty(0, np.int64)
+
+def _stream(cells: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    return np.insert(cells, np.repeat(begins[:-1], 2), CELLS)
 
 
 def _trainer(start: Model, head):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = Cells(head.value[0])
+        vocabulary, cell_of, _ = head.value
         model = Model(start.class_bias, start.slot_bias, np.zeros((ROWS, CLASSES), np.float32), np.zeros((ROWS, SLOTS), np.float32))
-        squares, seen = (np.zeros(ROWS, np.float32), np.zeros(ROWS, np.float32)), 0
+        squares, seen, turn = (np.zeros(ROWS, np.float32), np.zeros(ROWS, np.float32)), 0, 0
         for batch in batches:
-            every, rows = _features(_stream(texts_of(batch.column("text")), cells))
+            _, numbers, begins = _numbers(texts_of(batch.column("text")), vocabulary)
+            every, rows = _features(_stream(cell_of[numbers], begins))
             for i in range(0, len(every), BATCH_TOKENS):
-                c, r = every[i : i + BATCH_TOKENS], rows[i : i + BATCH_TOKENS]
-                first, second, inner = _predicted(model, c, r)
+                c = every[i : i + BATCH_TOKENS]
+                first, second, inner = _predicted(model, c, rows[:, i : i + BATCH_TOKENS])
                 at = np.arange(len(c))
                 np.negative(first, out=first)
                 np.negative(second, out=second)
                 first[at, c // SLOTS] += 1
                 second[at, c % SLOTS] += 1
-                _step(model.class_rows, squares[0], r, first)
-                _step(model.slot_rows, squares[1], inner, second)
+                # The features take turns, one for each batch.
+                turn = (turn + 1) % len(rows)
+                _step(model.class_rows, squares[0], rows[turn, i : i + BATCH_TOKENS], first)
+                _step(model.slot_rows, squares[1], inner[turn], second)
                 seen += len(c)
         if seen:
             parts = np.array_split(np.stack([model.class_rows, model.slot_rows]).astype(np.float16), _WEIGHT_BLOCKS, axis=1)
@@ -190,30 +201,24 @@ def _scorer(model: Model, head, mass: np.ndarray):
     """Scores texts as far as broadcast counts reach, and lists the words whose counts are to be joined."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, known = head.value
-        cells = Cells(own)
-        alone = CELLS - SHARED_CELLS
+        vocabulary, cell_of, log_of = head.value
         for batch in batches:
-            texts = texts_of(batch.column("text"))
-            stream = _stream(texts, cells)
-            chances = log_probabilities(model, stream) if len(stream) else stream
-            shared = stream[stream != CELLS]
-            chances = chances - np.where(shared >= alone, mass[np.maximum(shared - alone, 0)], 0)
-            begin, columns = 0, ([], [], [], [], [], [])
-            for text in texts:
-                tokens = words(text) + [END]
-                logs = list(map(known.get, tokens))
-                rare = Counter(t for t, x in zip(tokens, logs) if x is None)
-                found = np.array([x for x in logs if x is not None])
-                base = float(found.sum())
-                inside = shared[begin : begin + len(tokens)] >= alone
-                within = float(sum(x for x, i in zip(logs, inside.tolist()) if i and x is not None))
-                for column, value in zip(
-                    columns,
-                    (len(tokens), len(found), base, float(chances[begin : begin + len(tokens)].sum()) + within, list(rare), list(rare.values())),
-                ):
-                    column.append(value)
-                begin += len(tokens)
+            if not batch.num_rows:
+                continue
+            tokens, numbers, begins = _numbers(texts_of(batch.column("text")), vocabulary)
+            cells, logs, known = cell_of[numbers], log_of[numbers], numbers < vocabulary.size
+            shared = cells >= CELLS - SHARED_CELLS
+            chances = log_probabilities(model, _stream(cells, begins))
+            chances[shared] += logs[shared] - mass[cells[shared] - (CELLS - SHARED_CELLS)]
+            places = np.flatnonzero(~known)
+            owners = np.searchsorted(begins, places, side="right") - 1
+            rare: list[Counter] = [Counter() for _ in tokens]
+            for i, at in zip(owners.tolist(), (places - begins[owners]).tolist()):
+                rare[i][tokens[i][at]] += 1
+            columns = (
+                np.diff(begins), np.add.reduceat(known.astype(np.int64), begins[:-1]), np.add.reduceat(logs, begins[:-1]), np.add.reduceat(chances, begins[:-1]),
+                [list(r) for r in rare], [list(r.values()) for r in rare],
+            )
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("held_out"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
@@ -223,7 +228,8 @@ def _scorer(model: Model, head, mass: np.ndarray):
     return run
 
 
-def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
+                          head_words: int = HEAD_WORDS) -> DataFrame:
     """log10 probability of every text under a model learned from the rows that are not ``held_out``.
 
     Returns one row per input row: the id, ``held_out``, ``n_tokens`` (words and one end), ``n_known``
@@ -240,12 +246,18 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
     counts = saved(word_counts(train), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    # At most HEAD_WORDS rows reach the driver, whatever the size of the vocabulary.
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()
+    # At most head_words rows reach the driver, whatever the size of the vocabulary.
+    head = counts.orderBy(F.desc("n"), "word").limit(head_words).collect()
     alone = CELLS - SHARED_CELLS
-    cells = {bytes(r.word): i for i, r in enumerate(head[:alone])}
-    known = {bytes(r.word): math.log10(r.n + SMOOTHING) for r in head}
-    own = spark.createDataFrame([(w,) for w in cells], "word binary") if cells else counts.select("word").limit(0)
+    vocabulary = Vocabulary([bytes(r.word) for r in head], head_words)
+    # The logarithms of counts that are joined later are 0 here.
+    log_of = np.zeros(head_words + SHARED_CELLS)
+    log_of[: len(head)] = np.log10(np.array([r.n for r in head]) + SMOOTHING)
+    cell_of = np.zeros(head_words + SHARED_CELLS, np.int64)
+    cell_of[:alone] = np.arange(alone)
+    cell_of[alone : len(head)] = [alone + crc32(bytes(r.word)[-2:]) % SHARED_CELLS for r in head[alone:]]
+    cell_of[head_words:] = np.arange(alone, CELLS)
+    own = spark.createDataFrame([(bytes(r.word),) for r in head[:alone]], "word binary")
     ending = (F.crc32(F.expr("substring(word, -2, 2)")) % SHARED_CELLS).cast("int")
     rest = counts.join(F.broadcast(own), "word", "left_anti").groupBy(ending.alias("cell")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     size, spread = np.full(CELLS, SMOOTHING), np.full(SHARED_CELLS, SMOOTHING)
@@ -262,7 +274,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
         np.zeros((ROWS, CLASSES), np.float32),
         np.zeros((ROWS, SLOTS), np.float32),
     )
-    shared = spark.sparkContext.broadcast((cells, known))
+    shared = spark.sparkContext.broadcast((vocabulary, cell_of, log_of))
     weights = map_slices(train.select("text"), _trainer(start, shared), "part int, seen long, weights binary")
     # Twice, so that no task reads the weights of all training tasks.
     some = weights.repartition(F.col("part"), F.xxhash64("weights") % 32).mapInPandas(_average, weights.schema)

@@ -5,15 +5,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from mixcast.llm import language_model
 from mixcast.llm.language_model import language_model_scores
 from tests.helpers import data_dir
 
 
-def test_counts_and_base_score_match_a_direct_count(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "HEAD_WORDS", 1000)
+def test_counts_and_base_score_match_a_direct_count(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").withColumn("word", F.lit(1)).repartition(4)
-    got = {r.doc_id: r for r in language_model_scores(docs, F.col("doc_id") % 10 == 0).collect()}
+    got = {r.doc_id: r for r in language_model_scores(docs, F.col("doc_id") % 10 == 0, head_words=1000).collect()}
     rows = pd.read_parquet(f"{data_dir('sf0.01')}/documents.parquet")
     tokens = {i: (t or "").encode().lower().split() + [b""] for i, t in zip(rows.doc_id, rows.text)}
     counts = Counter(w for i, ws in tokens.items() if i % 10 for w in ws)
@@ -27,8 +25,7 @@ def test_counts_and_base_score_match_a_direct_count(spark, monkeypatch):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_probabilities_of_all_next_words_sum_to_one(spark):
-    """After the same words, every known word, the end and one unseen word per ending share the chance of 1."""
+def test_empty_texts_are_the_end_alone(spark):
     rows = [(i, f"a b c{i % 7}") for i in range(70)]
     docs = spark.createDataFrame(rows + [(100, "a"), (101, None), (102, "")], "doc_id long, text string")
     got = {r.doc_id: r for r in language_model_scores(docs, F.col("doc_id") >= 100).collect()}
