@@ -33,7 +33,7 @@ CELLS = CLASSES * SLOTS
 SHARED_CELLS = 64
 ROWS = 8192
 # Words whose counts are broadcast to every task.
-HEAD_WORDS = 1 << 18
+HEAD_WORDS = 1 << 17
 SMOOTHING = 0.1
 # Words counted in a task before the counts are handed on.
 COUNTER_WORDS = 400_000
@@ -197,6 +197,25 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return map_slices(docs.select("text"), _count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """At most ``most`` of the most frequent words with their counts, in falling order.
+
+    Counts are put into eight classes for each doubling, and as many classes are taken as fit: the
+    driver gets one row per class and the words chosen, whatever the size of the vocabulary.
+    """
+    level = F.floor(F.log2("n") * 8)
+    held, least = 0, None
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), key=lambda r: -r.level):
+        held += row["count"]
+        if held > most:
+            break
+        least = row.level
+    if least is None:
+        return []
+    found = counts.where(level >= least).select("word", "n").toArrow()
+    return sorted(zip(found.column("word").to_pylist(), found.column("n").to_pylist()), key=lambda x: (-x[1], x[0]))
+
+
 def _scorer(model: Model, head, mass: np.ndarray):
     """Scores texts as far as broadcast counts reach, and lists the words whose counts are to be joined."""
 
@@ -246,27 +265,24 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
     counts = saved(word_counts(train), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    # At most head_words rows reach the driver, whatever the size of the vocabulary.
-    head = counts.orderBy(F.desc("n"), "word").limit(head_words).collect()
+    head = _most_frequent(counts, head_words)
     alone = CELLS - SHARED_CELLS
-    vocabulary = Vocabulary([bytes(r.word) for r in head], head_words)
+    vocabulary = Vocabulary([word for word, _ in head], head_words)
     # The logarithms of counts that are joined later are 0 here.
     log_of = np.zeros(head_words + SHARED_CELLS)
-    log_of[: len(head)] = np.log10(np.array([r.n for r in head]) + SMOOTHING)
+    log_of[: len(head)] = np.log10(np.array([n for _, n in head]) + SMOOTHING)
     cell_of = np.zeros(head_words + SHARED_CELLS, np.int64)
     cell_of[:alone] = np.arange(alone)
-    cell_of[alone : len(head)] = [alone + crc32(bytes(r.word)[-2:]) % SHARED_CELLS for r in head[alone:]]
+    cell_of[alone : len(head)] = [alone + crc32(word[-2:]) % SHARED_CELLS for word, _ in head[alone:]]
     cell_of[head_words:] = np.arange(alone, CELLS)
-    own = spark.createDataFrame([(bytes(r.word),) for r in head[:alone]], "word binary")
+    own = spark.createDataFrame([(word,) for word, _ in head[:alone]], "word binary")
     ending = (F.crc32(F.expr("substring(word, -2, 2)")) % SHARED_CELLS).cast("int")
     rest = counts.join(F.broadcast(own), "word", "left_anti").groupBy(ending.alias("cell")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     size, spread = np.full(CELLS, SMOOTHING), np.full(SHARED_CELLS, SMOOTHING)
     for r in rest:
         spread[r.cell] += r.n + SMOOTHING * r.words
         size[alone + r.cell] += r.n
-    for i, r in enumerate(head[:alone]):
-        # A word with a cell of its own is certain there: its count cancels out.
-        size[i] += r.n
+    size[: len(head[:alone])] += [n for _, n in head[:alone]]
     by_class = size.reshape(CLASSES, SLOTS)
     start = Model(
         np.log(by_class.sum(axis=1) / size.sum()).astype(np.float32)[None, :],
