@@ -152,7 +152,16 @@ def features_from_totals(totals: DataFrame, spec: MixSpec = PITCH_MIX, legacy_ba
 
 def summary_from_totals(totals: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
     """The season summary: exposure, mix, outcome counts and rates over at-bats."""
-    return totals.select(
+    return totals.select(*_summary_columns(spec))
+
+
+def summary_with_predictors(totals: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
+    """The season summary followed by the predictors that it lacks, from one read of the totals."""
+    return totals.select(*_summary_columns(spec), *_ratio_columns(spec, False)[len(spec.suffixes) :])
+
+
+def _summary_columns(spec: MixSpec) -> list:
+    return [
         spec.entity,
         spec.name,
         spec.period,
@@ -165,7 +174,7 @@ def summary_from_totals(totals: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFra
             safe_ratio(F.coalesce(F.col(f"{name}_sum"), F.lit(0.0)), "at_bats").alias(name)
             for name, _ in OUTCOME_VALUES
         ],
-    )
+    ]
 
 
 def season_features(pitches: DataFrame, spec: MixSpec = PITCH_MIX, legacy_barrel: bool = False) -> DataFrame:

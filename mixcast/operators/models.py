@@ -17,25 +17,23 @@ the training rows.
   the first tree included, as XGBoost does. MLlib's
   ``GBTRegressor`` gives its first tree full weight, which fits the training
   rows at once and forecasts worse out of time, so it is not used. Raw
-  predictions are then divided by their row total, with no clipping. Each
-  fitted tree is kept as node arrays inside a SQL stage, so the scoring
-  pipeline is four SQL stages however many rounds were boosted, and its plan
-  stays small: the trees are one constant, walked by higher-order functions.
+  predictions are then divided by their row total, with no clipping. The
+  fitted trees of a category are scored by MLlib's own tree ensemble.
 """
 
 from __future__ import annotations
 
-import json
-import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +42,6 @@ from mixcast.session import shared_dir
 from mixcast.spec import PITCH_MIX, BoostParams, MixSpec
 
 FEATURES = "features"
-PREDICTORS = "_predictors"
 
 
 def training_means(train: DataFrame, columns: list[str]) -> dict[str, float]:
@@ -78,90 +75,20 @@ def normalize_stage(raw_prefix: str, out_prefix: str, spec: MixSpec = PITCH_MIX)
     return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
 
 
-def normalize_shares(df: DataFrame, raw_prefix: str, out_prefix: str, spec: MixSpec = PITCH_MIX) -> DataFrame:
-    """Divide each raw prediction by the row total (no clipping); null when the total is 0."""
-    total = sum(F.col(f"{raw_prefix}_{g}") for g in spec.suffixes)
-    return df.select("*", *[F.try_divide(F.col(f"{raw_prefix}_{g}"), total).alias(f"{out_prefix}_{g}") for g in spec.suffixes])
+def tree_sum(trees: list[DecisionTreeRegressionModel], weight: float, output: str) -> GBTRegressionModel:
+    """MLlib's ensemble of regression trees: ``output`` = ``weight`` times the sum of their predictions.
 
-
-# How MLlib prints a fitted tree, one node per line in depth-first order: a
-# split, its left subtree, the matching "Else" line and its right subtree; or
-# a leaf. Numbers print with round-trip precision.
-_SPLIT_LINE = re.compile(r"(If|Else) \(feature (\d+) (<=|>) (\S+)\)")
-_LEAF_LINE = re.compile(r"Predict: (\S+)")
-
-
-def tree_nodes(tree: DecisionTreeRegressionModel) -> dict[str, list]:
-    """A fitted regression tree as parallel node arrays, in depth-first order, 1-based.
-
-    Node ``n`` splits on predictor ``feature[n]`` (1-based) at ``threshold[n]``
-    and goes to ``left[n]`` when the value is at most the threshold, else to
-    ``right[n]``, as MLlib scores a row; a leaf has ``left[n] = 0`` and
-    predicts ``value[n]``. Only continuous splits occur: the assembled
-    predictors carry no categories.
-    """
-    lines = [line.strip() for line in tree.toDebugString.splitlines()[1:] if line.strip()]
-    nodes: dict[str, list] = {"feature": [], "threshold": [], "left": [], "right": [], "value": []}
-    pos = 0
-
-    def take(pattern: re.Pattern) -> re.Match:
-        nonlocal pos
-        match = pattern.fullmatch(lines[pos]) if pos < len(lines) else None
-        if match is None:
-            raise ValueError(f"unexpected tree line {pos}: {lines[pos] if pos < len(lines) else 'end'}")
-        pos += 1
-        return match
-
-    def node() -> int:
-        index = len(nodes["value"])
-        for name, blank in (("feature", 0), ("threshold", 0.0), ("left", 0), ("right", 0), ("value", 0.0)):
-            nodes[name].append(blank)
-        if _LEAF_LINE.fullmatch(lines[pos]):
-            nodes["value"][index] = float(take(_LEAF_LINE).group(1))
-            return index + 1
-        split = take(_SPLIT_LINE)
-        if split.group(1) != "If" or split.group(3) != "<=":
-            raise ValueError(f"unexpected split: {split.group(0)}")
-        nodes["feature"][index] = int(split.group(2)) + 1
-        nodes["threshold"][index] = float(split.group(4))
-        nodes["left"][index] = node()
-        other = take(_SPLIT_LINE)
-        if (other.group(1), other.group(2), other.group(4)) != ("Else", split.group(2), split.group(4)):
-            raise ValueError(f"unmatched split: {other.group(0)}")
-        nodes["right"][index] = node()
-        return index + 1
-
-    node()
-    if pos != len(lines):
-        raise ValueError("trailing lines after the tree")
-    return nodes
-
-
-_FOREST_TYPE = "array<struct<feature:array<int>,threshold:array<double>,left:array<int>,right:array<int>,value:array<double>>>"
-
-
-def forest_sql(trees: list[DecisionTreeRegressionModel], predictors: str) -> str:
-    """SQL for the sum of the trees' predictions, in tree order, for one row.
-
-    ``predictors`` names an array column of the filled predictors in the
-    assembler's order. The trees enter the plan as one JSON literal, which
-    Spark folds into a constant array, so the plan stays small however many
-    trees there are; each tree is walked one level per step from its root.
+    MLlib's Python API can load or fit such a model but not put one together
+    from trees, so its JVM constructor is called.
     """
-    if not trees:
-        return _double(0.0)
-    payload = json.dumps([tree_nodes(t) for t in trees], separators=(",", ":"))
-    depth = max(1, max(t.depth for t in trees))
-    step = (
-        "IF(element_at(t.left, n) = 0, n, "
-        f"IF(element_at({predictors}, element_at(t.feature, n)) <= element_at(t.threshold, n), "
-        "element_at(t.left, n), element_at(t.right, n)))"
-    )
-    leaf = f"aggregate(sequence(1, {depth}), 1, (n, i) -> {step})"
-    return (
-        f"aggregate(from_json('{payload}', '{_FOREST_TYPE}'), {_double(0.0)}, "
-        f"(acc, t) -> acc + element_at(t.value, {leaf}))"
-    )
+    sc = SparkContext.getOrCreate()
+    classes = sc._jvm.org.apache.spark.ml.regression
+    members = sc._gateway.new_array(classes.DecisionTreeRegressionModel, len(trees))
+    weights = sc._gateway.new_array(sc._jvm.double, len(trees))
+    for i, tree in enumerate(trees):
+        members[i], weights[i] = tree._java_obj, float(weight)
+    model = GBTRegressionModel(classes.GBTRegressionModel(f"trees_{uuid.uuid4().hex[:12]}", members, weights))
+    return model.setFeaturesCol(FEATURES).setPredictionCol(output)
 
 
 def _boost_one(
@@ -202,10 +129,10 @@ def fit_boosted(
     """Fit one boosted regressor per ``response_g`` on the training pairs.
 
     The categories are boosted concurrently, one thread of Spark jobs each.
-    Returns a PipelineModel of four SQL stages (imputer; the predictors as
-    an array; the mean plus the learning rate times the sum of the trees,
-    held as node arrays; the normalisation) that adds ``predicted_g`` to any frame
-    holding the predictor columns; it saves and loads like any MLlib pipeline.
+    Returns a PipelineModel (imputer, assembler, one tree ensemble per
+    category, the means added to their sums, the normalisation) that adds
+    ``predicted_g`` to any frame holding the predictor columns; it saves and
+    loads like any MLlib pipeline.
     """
     shared_dir(train.sparkSession)
     columns = predictor_columns(spec)
@@ -221,14 +148,12 @@ def fit_boosted(
 
     with ThreadPoolExecutor(max_workers=len(spec.suffixes)) as pool:
         fitted = list(pool.map(fit_one, spec.suffixes))
-    gather = ", ".join(f"`x_{c}`" for c in columns)
-    predictors = SQLTransformer(statement=f"SELECT *, array({gather}) AS `{PREDICTORS}` FROM __THIS__")
-    sums = [
-        f"{_double(base)} + {_double(params.learning_rate)} * {forest_sql(trees, f'`{PREDICTORS}`')} AS `raw_{g}`"
-        for g, (base, trees) in zip(spec.suffixes, fitted)
-    ]
-    score = SQLTransformer(statement=f"SELECT *, {', '.join(sums)} FROM __THIS__")
-    return PipelineModel(stages=[prep[0], predictors, score, normalize_stage("raw", "predicted", spec)])
+    sums = [tree_sum(trees, params.learning_rate, f"sum_{g}") for g, (_, trees) in zip(spec.suffixes, fitted) if trees]
+    raw = ", ".join(
+        f"{_double(base)}{f' + `sum_{g}`' if trees else ''} AS `raw_{g}`" for g, (base, trees) in zip(spec.suffixes, fitted)
+    )
+    score = SQLTransformer(statement=f"SELECT *, {raw} FROM __THIS__")
+    return PipelineModel(stages=[*prep, *sums, score, normalize_stage("raw", "predicted", spec)])
 
 
 def fit_softmax(

@@ -162,14 +162,13 @@ def scoring_set(
 
     Targets are ids (nulls ignored); non-target entities with a latest row stay.
     """
-    latest_rows = features.filter(F.col(spec.period) == latest)
-    target_ids = targets.filter(F.col(spec.entity).isNotNull()).select(spec.entity).distinct()
-    fallback = (
-        features.filter(F.col(spec.period) == latest - 1)
-        .join(target_ids, spec.entity, "left_semi")
-        .join(latest_rows.select(spec.entity), spec.entity, "left_anti")
-    )
-    return latest_rows.withColumn("fallback", F.lit(False)).unionByName(fallback.withColumn("fallback", F.lit(True)))
+    target_ids = targets.filter(F.col(spec.entity).isNotNull()).select(spec.entity).distinct().withColumn("_wanted", F.lit(True))
+    # One or two rows per entity: its newest is the one to score.
+    newest = F.max(spec.period).over(Window.partitionBy(spec.entity))
+    rows = features.filter(F.col(spec.period).isin(latest, latest - 1)).withColumn("_newest", newest)
+    rows = rows.filter(F.col(spec.period) == F.col("_newest")).join(target_ids, spec.entity, "left")
+    fallback = F.col(spec.period) < latest
+    return rows.filter(~fallback | F.col("_wanted")).select(*features.columns, fallback.alias("fallback"))
 
 
 def name_ids(pitches: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
@@ -180,6 +179,17 @@ def name_ids(pitches: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
     )
 
 
+def resolved_targets(targets: DataFrame, pitches: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
+    """Distinct targets with ``resolved_id``: their own id, else the only id that carries their name."""
+    names = name_ids(pitches, spec).withColumnRenamed(spec.name, "_name")
+    only = F.when(F.col("ids") == 1, F.col("only_id"))
+    return (
+        targets.select(spec.name, spec.entity).distinct()
+        .join(names, strip_ws(spec.name) == F.col("_name"), "left")
+        .select(spec.name, spec.entity, F.coalesce(spec.entity, only).alias("resolved_id"))
+    )
+
+
 def targets_missing_latest(
     totals: DataFrame,
     pitches: DataFrame,
@@ -188,15 +198,7 @@ def targets_missing_latest(
     latest: int = LATEST_PERIOD,
 ) -> DataFrame:
     """Distinct targets with no latest-period row, with the season that can stand in."""
-    t = targets.select(spec.name, spec.entity).distinct()
-    names = name_ids(pitches, spec).withColumnRenamed(spec.name, "_name")
-    resolved = t.join(names, strip_ws(spec.name) == F.col("_name"), "left").select(
-        spec.name,
-        spec.entity,
-        F.when(F.col(spec.entity).isNotNull(), F.col(spec.entity))
-        .when(F.col("ids") == 1, F.col("only_id"))
-        .alias("resolved_id"),
-    )
+    resolved = resolved_targets(targets, pitches, spec)
     seasons = totals.groupBy(spec.entity).agg(
         F.max(F.when(F.col(spec.period) < latest, F.col(spec.period))).alias("latest_season"),
         F.max((F.col(spec.period) == latest).cast("int")).alias("_has_latest"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mixcast.operators.merge import latest_delivery, merge_rows
 from mixcast.operators.quality import PITCH_KEY
-from mixcast.session import shared_dir
+from mixcast.session import run_dir
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -46,36 +46,72 @@ def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> Data
     return spark.read.parquet(path).select(*columns)
 
 
+def file_state(spark: SparkSession, path: str) -> tuple:
+    """Name, size and modification time of every file at ``path``: changes whenever the data does."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def replace_partitions(spark: SparkSession, merged: DataFrame, staged: str, table: str, partition_by: tuple[str, ...]) -> DataFrame:
+    """Overwrite the table's partitions that ``merged`` has rows for, in a way that can be repeated.
+
+    The overwrite removes a partition before the new one is in place, and
+    ``merged`` is computed from the table itself. So it is first written to
+    ``staged``, a folder named after the batch. If the job dies during the
+    overwrite, running the batch again finds that folder complete and only
+    repeats the overwrite. Returns the merged rows.
+    """
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
+        merged.write.mode("overwrite").parquet(staged)
+    ready = spark.read.schema(merged.schema).parquet(staged)
+    (
+        rebalanced(ready, partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(table)
+    )
+    return ready
+
+
 def upsert_by_key(
     spark: SparkSession,
     batch: DataFrame,
     table: str,
+    merged: str | None = None,
     key: tuple[str, ...] = PITCH_KEY,
     partition_by: tuple[str, ...] = ("game_year", "game_date"),
 ) -> None:
     """Merge ``batch`` into the table at ``table``: latest delivery per key wins.
 
-    Only the partitions the batch touches are read and rewritten (dynamic
-    partition overwrite). The merged rows are checkpointed to the shared folder
-    before the overwrite, because they are computed from the very files being
-    replaced. Replaying a batch leaves the table unchanged.
+    Only the partitions that the batch touches are read and rewritten: those of
+    its own dates, and those where the table holds one of its keys under another
+    date. Replaying a batch leaves the table unchanged. To run a batch again
+    after a crash, name the same ``merged`` folder (see ``replace_partitions``).
     """
-    columns = batch.columns
-    incoming = latest_delivery(batch, key)
-    if path_exists(spark, table):
-        shared_dir(spark)
-        # One value per event date in the batch: bounded by the calendar, not by the rows. Read
-        # from the raw batch (a one-column scan) rather than from the merged rows, which would
-        # run the merge twice; its dates include every date of the merged rows.
-        dates = [r[0] for r in batch.select(partition_by[-1]).distinct().collect()]
-        existing = spark.read.parquet(table).filter(F.col(partition_by[-1]).isin(dates)).select(*columns)
-        merged = merge_rows(existing, incoming, key).checkpoint(eager=True)
-    else:
-        merged = incoming
-    (
-        rebalanced(merged, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(table)
-    )
+    if not path_exists(spark, table):
+        # Nothing to lose yet: a rerun of the first batch writes the table anew.
+        overwrite = rebalanced(latest_delivery(batch, key), partition_by).write.mode("overwrite")
+        overwrite.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(table)
+        return
+    merged = merged or run_dir(spark, "merged-batch")
+    last = partition_by[-1]
+    stored = spark.read.schema(batch.schema).parquet(table).select(*batch.columns)
+    moved = stored.select(*key, *partition_by).join(batch.select(*key), list(key), "left_semi").select(*partition_by)
+    # One row per event date: bounded by the calendar, not by the rows.
+    touched = batch.select(*partition_by).union(moved).distinct().collect()
+    existing = stored.filter(F.col(last).isin([r[last] for r in touched]))
+    ready = replace_partitions(spark, merge_rows(existing, batch, key), merged, table, partition_by)
+    filled = {tuple(r) for r in ready.select(*partition_by).distinct().collect()}
+    rest = [c for c in batch.columns if c not in partition_by]
+    for row in touched:
+        if tuple(row) not in filled:
+            # All its rows moved to other dates: an empty file takes the place of the old ones.
+            folder = "/".join(f"{name}={value}" for name, value in zip(partition_by, row))
+            batch.select(*rest).limit(0).write.mode("overwrite").parquet(f"{table}/{folder}")

@@ -81,9 +81,12 @@ def orphan_pitches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qx.orphan_pitches(_pitches(spark, tables_dir), read_table(spark, tables_dir, "games"))
 
 
-def merge_feed(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
-    """Upsert one batch of the feed into the curated one-row-per-pitch table and read it back."""
-    upsert_by_key(spark, batch, table)
+def merge_feed(spark: SparkSession, batch: DataFrame, table: str, merged: str | None = None) -> DataFrame:
+    """Upsert one batch of the feed into the curated one-row-per-pitch table and read it back.
+
+    ``merged`` is a folder named after the batch; see ``upsert_by_key``.
+    """
+    upsert_by_key(spark, batch, table, merged)
     return read_partitioned(spark, table, PITCH_COLUMNS)
 
 
@@ -105,8 +108,8 @@ def sampled_pooled_mix(
     The sampling fraction of a period is chosen from its mapped row count N so
     that the sample holds n with n / (1 - f) >= n0, where
     n0 = 1.2 * (z * 0.5 / abs_error)^2 bounds the normal-approximation error of
-    a share at ``confidence`` (the worst case p = 0.5, with 20% margin). Small
-    periods are read whole. The counts come from a scan of two columns.
+    a share at ``confidence`` (the worst case p = 0.5, with 20% margin). Periods
+    of at most n0 rows are read whole. The counts come from a scan of two columns.
     """
     spec = PITCH_MIX
     z = NormalDist().inv_cdf(1.0 - (1.0 - confidence) / 2.0)
@@ -114,7 +117,7 @@ def sampled_pooled_mix(
     mapped = fx.mapped_rows(pitches, spec).select(spec.period, spec.code)
     # One row per period: the size of this list is the number of seasons.
     counts = {r[0]: r[1] for r in mapped.groupBy(spec.period).count().collect()}
-    fractions = {p: min(1.0, n0 / (n + n0)) for p, n in counts.items()}
+    fractions = {p: 1.0 if n <= n0 else n0 / (n + n0) for p, n in counts.items()}
     sample = mapped.sampleBy(spec.period, fractions, seed) if fractions else mapped
     per_period = sample.groupBy(spec.period).agg(
         F.count(F.lit(1)).alias("sampled_rows"),

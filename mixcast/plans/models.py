@@ -1,7 +1,8 @@
 """Model jobs: fit, compare, score and forecast next season's pitch mix.
 
-A fitted model is kept per session and input folder, so the queries that
-share one fit (leaderboard, scored history, backtest, reports) train it once.
+A fitted model is kept per session and state of the pitch files, so the queries
+that share one fit (leaderboard, scored history, backtest, reports) train it
+once, and files that were replaced or added lead to a new fit.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from pyspark.sql import types as T
 from mixcast.operators import features as fx
 from mixcast.operators import models as mx
 from mixcast.operators import panel as px
+from mixcast.operators.tables import file_state
 from mixcast.plans.sql_text import features_cte, summary_cte
 from mixcast.session import run_dir, shared_dir
 from mixcast.sources.csv import read_summary_csv, write_sorted_csv, write_summary_csv
-from mixcast.sources.tables import read_table
+from mixcast.sources.tables import read_table, table_path
 from mixcast.spec import FORECAST_PERIOD, PITCH_MIX, TRAIN_PERIOD, BoostParams
 
 SPEC = PITCH_MIX
@@ -54,7 +56,7 @@ def season_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cached_fit(spark: SparkSession, tables_dir: str, kind: str, fit) -> PipelineModel:
-    key = (spark.sparkContext.applicationId, tables_dir, kind)
+    key = (spark.sparkContext.applicationId, file_state(spark, table_path(tables_dir, "pitches")), kind)
     with _fit_lock:
         if key not in _fitted:
             _fitted[key] = fit()
@@ -144,17 +146,11 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return board.withColumn("best", rank == 1).select("model", "train_rmse", "test_rmse", "best")
 
 
-def _summary_with_predictors(totals: DataFrame) -> DataFrame:
-    summary = fx.summary_from_totals(totals)
-    extra = [c for c in fx.features_from_totals(totals).columns if c not in summary.columns]
-    return summary.join(fx.features_from_totals(totals).select(*KEYS, *extra), KEYS)
-
-
 def scored_history(spark: SparkSession, tables_dir: str, totals: DataFrame | None = None) -> DataFrame:
     """Every batter-season's summary with the boosted forecast for the following season."""
     totals = totals if totals is not None else season_tables(spark, tables_dir)
     summary_cols = fx.summary_from_totals(totals).columns
-    base = _summary_with_predictors(totals)
+    base = fx.summary_with_predictors(totals)
     scored = mx.boosted_predictions(boosted_model(spark, tables_dir, totals), base)
     return scored.select(
         *summary_cols, *PREDICTED, (F.col(SPEC.period) == TRAIN_PERIOD).alias("in_sample")
@@ -219,16 +215,21 @@ def _forecast_frame(scored: DataFrame, share_prefix: str) -> DataFrame:
     )
 
 
-def unforecast_targets(targets: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Distinct targets that got no forecast row (including targets without an id)."""
-    t = targets.select(SPEC.name, SPEC.entity).distinct()
-    return t.join(forecast.select(F.col("BATTER_ID").alias(SPEC.entity)), SPEC.entity, "left_anti")
+def unforecast_targets(targets: DataFrame, forecast: DataFrame, pitches: DataFrame) -> DataFrame:
+    """Distinct targets that got no forecast row.
+
+    A target without an id stands for the one batter who carries its name in
+    ``pitches``; with no or several such batters, it has no forecast.
+    """
+    resolved = px.resolved_targets(targets, pitches)
+    return resolved.join(forecast.select(F.col("BATTER_ID").alias("resolved_id")), "resolved_id", "left_anti").select(SPEC.name, SPEC.entity)
 
 
-def write_forecast(spark: SparkSession, forecast: DataFrame, targets: DataFrame, out: str) -> DataFrame:
+def write_forecast(spark: SparkSession, forecast: DataFrame, tables_dir: str, out: str) -> DataFrame:
     """Write the forecast CSV sorted by id and the targets it misses; return the CSV read back."""
     write_sorted_csv(forecast, f"{out}/forecast", "BATTER_ID")
-    write_summary_csv(unforecast_targets(targets, forecast), f"{out}/targets_without_forecast")
+    targets, pitches = (read_table(spark, tables_dir, name) for name in ("forecast_targets", "pitches"))
+    write_summary_csv(unforecast_targets(targets, forecast, pitches), f"{out}/targets_without_forecast")
     return read_summary_csv(spark, f"{out}/forecast", FORECAST_SCHEMA)
 
 
@@ -247,7 +248,7 @@ def forecast_job(spark: SparkSession, tables_dir: str, out: str, params: BoostPa
     targets = read_table(spark, tables_dir, "forecast_targets")
     scoring = px.scoring_set(fx.features_from_totals(totals), targets)
     forecast = _forecast_frame(mx.boosted_predictions(model, scoring), "predicted")
-    return write_forecast(spark, forecast, targets, out)
+    return write_forecast(spark, forecast, tables_dir, out)
 
 
 def mix_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +260,7 @@ def persistence_forecast_job(spark: SparkSession, tables_dir: str, out: str) ->
     totals = season_tables(spark, tables_dir)
     targets = read_table(spark, tables_dir, "forecast_targets")
     scoring = px.scoring_set(fx.features_from_totals(totals), targets)
-    return write_forecast(spark, _forecast_frame(scoring, "pitch_type"), targets, out)
+    return write_forecast(spark, _forecast_frame(scoring, "pitch_type"), tables_dir, out)
 
 
 def persistence_forecast_export(spark: SparkSession, tables_dir: str) -> DataFrame:

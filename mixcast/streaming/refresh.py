@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mixcast.operators import features as fx
-from mixcast.operators.tables import path_exists
-from mixcast.session import shared_dir
+from mixcast.operators.tables import path_exists, replace_partitions, upsert_by_key
 from mixcast.sources.tables import PITCH_SCHEMA
 from mixcast.spec import PITCH_MIX, MixSpec
 
@@ -33,34 +32,40 @@ def running_totals(stream: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
     return fx.mapped_rows(stream, spec).groupBy(spec.entity, spec.period).agg(*fx.totals_aggregations(spec))
 
 
-def upsert_features(spark: SparkSession, updated_totals: DataFrame, table: str, spec: MixSpec = PITCH_MIX) -> None:
+def upsert_features(spark: SparkSession, updated_totals: DataFrame, table: str, merged: str, spec: MixSpec = PITCH_MIX) -> None:
     """Replace the feature rows of the updated keys; other rows and seasons stay as they are.
 
-    Only the seasons present in the update are read and rewritten (dynamic
-    partition overwrite). The merged rows are checkpointed to the shared folder
-    first because they are computed from the files being replaced.
+    Only the seasons present in the update are read and rewritten. ``merged`` is
+    a folder named after the batch, from which a replay repeats an overwrite
+    that was cut off (see ``replace_partitions``).
     """
     features = fx.features_from_totals(updated_totals, spec)
-    columns = features.columns
+    rows = features
     if path_exists(spark, table):
-        shared_dir(spark)
         # One value per season in the update: bounded by the calendar.
         periods = [r[0] for r in updated_totals.select(spec.period).distinct().collect()]
-        existing = (
-            spark.read.parquet(table)
-            .filter(F.col(spec.period).isin(periods))
-            .select(*[F.col(c).cast(features.schema[c].dataType) for c in columns])
-        )
-        kept = existing.join(updated_totals.select(*spec.keys), list(spec.keys), "left_anti")
-        merged = kept.unionByName(features).checkpoint(eager=True)
-    else:
-        merged = features
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(spec.period)
-        .parquet(table)
-    )
+        stored = spark.read.schema(features.schema).parquet(table).select(*features.columns)
+        kept = stored.filter(F.col(spec.period).isin(periods)).join(updated_totals.select(*spec.keys), list(spec.keys), "left_anti")
+        rows = kept.unionByName(features)
+    replace_partitions(spark, rows, merged, table, (spec.period,))
+
+
+def start_feed_merge(
+    spark: SparkSession, source_dir: str, table: str, checkpoint: str, files_per_trigger: int = 8
+) -> StreamingQuery:
+    """Merge the pitch files that landed in ``source_dir`` into the one-row-per-pitch table, then stop.
+
+    Restarting with the same ``checkpoint`` resumes after the last committed
+    batch. A batch that was cut off runs again under its number and leaves the
+    same rows, so none is lost or doubled.
+    """
+    stream = spark.readStream.schema(PITCH_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert_by_key(spark, batch, table, f"{checkpoint.rstrip('/')}/merged/batch={batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return writer.trigger(availableNow=True).start()
 
 
 def start_feature_refresh(
@@ -94,7 +99,7 @@ def start_feature_refresh(
         batch.write.mode("overwrite").parquet(staged)
         updated = spark.read.parquet(staged)
         if not updated.isEmpty():
-            upsert_features(spark, updated, table, spec)
+            upsert_features(spark, updated, table, f"{checkpoint.rstrip('/')}/merged/batch={batch_id}", spec)
 
     writer = (
         running_totals(stream, spec)

@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from mixcast.operators import features as fx
@@ -152,26 +154,34 @@ def test_model_category_error_per_group(spark, small):
         assert r["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errs) / len(errs)), rel=1e-9)
 
 
-def test_tree_arrays_score_exactly_as_the_mllib_trees(spark):
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.regression import DecisionTreeRegressor
-
-    from mixcast.operators.features import predictor_columns
-
+def test_tree_ensemble_sums_its_trees(spark):
     train = _pairs(spark, "sf0.01").filter(F.col("split") == "train")
-    columns = predictor_columns()
+    columns = fx.predictor_columns()
     prep = PipelineModel(stages=[mx.imputer_stage(mx.training_means(train, columns)), mx.assembler_stage(columns)])
     prepared = prep.transform(_pairs(spark, "sf0.01"))
-    tree = DecisionTreeRegressor(featuresCol=mx.FEATURES, labelCol="response_fb", maxDepth=6).fit(
-        prepared.filter(F.col("split") == "train")
-    )
+    tree = DecisionTreeRegressor(featuresCol=mx.FEATURES, labelCol="response_fb", maxDepth=6).fit(prepared)
     assert tree.depth > 1
-    row_values = F.array(*[F.col(f"x_{c}") for c in columns]).alias(mx.PREDICTORS)
-    scored = tree.transform(prepared).select("prediction", row_values).select(
-        "prediction",
-        F.expr(mx.forest_sql([tree], mx.PREDICTORS)).alias("one"),
-        F.expr(mx.forest_sql([tree, tree], mx.PREDICTORS)).alias("two"),
-    )
-    assert scored.filter(~F.col("prediction").eqNullSafe(F.col("one"))).count() == 0
-    assert scored.filter(~(F.col("prediction") + F.col("prediction")).eqNullSafe(F.col("two"))).count() == 0
-    assert scored.count() > 0
+    scored = mx.tree_sum([tree, tree], 0.25, "total").transform(tree.transform(prepared)).select("prediction", "total").collect()
+    assert scored and all(r["total"] == pytest.approx(r["prediction"] / 2, rel=1e-12) for r in scored)
+
+
+def test_replaced_pitches_lead_to_a_new_fit(spark, tmp_path):
+    """The second result in one session equals a fit on the new files alone."""
+    pitches = read_table(spark, data_dir("sf0.01"), "pitches")
+    changed = pitches.withColumn("pitch_type", F.when(F.col("batter_id") % 2 == 0, "SL").otherwise(F.col("pitch_type")))
+    for folder, rows in (("one", pitches), ("two", changed)):
+        rows.write.parquet(f"{tmp_path}/{folder}/pitches.parquet")
+    before = spark_rows(models.softmax_mix_model(spark, f"{tmp_path}/one"))
+    changed.write.mode("overwrite").parquet(f"{tmp_path}/one/pitches.parquet")
+    after = spark_rows(models.softmax_mix_model(spark, f"{tmp_path}/one"))
+    fresh = spark_rows(models.softmax_mix_model(spark, f"{tmp_path}/two"))
+    assert_same_rows(after, fresh, rel=1e-3, abs_tol=1e-3)
+    assert not before.equals(after)
+
+
+def test_only_targets_without_a_forecast_are_reported(spark):
+    targets = spark.createDataFrame([("A, a", None), ("A, a ", None), ("B, b", None), ("C, c", 3), ("D, d", 4), ("E, e", None)], "player_name string, batter_id long")
+    pitches = spark.createDataFrame([("A, a", 1), ("B, b", 2), ("B, b", 5), ("C, c", 3)], "player_name string, batter_id long")
+    forecast = spark.createDataFrame([(1,), (2,), (3,), (5,)], "BATTER_ID long")
+    left = models.unforecast_targets(targets, forecast, pitches).collect()
+    assert sorted(r["player_name"] for r in left) == ["B, b", "D, d", "E, e"]

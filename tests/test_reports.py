@@ -39,7 +39,7 @@ def test_stat_card_scaling_and_format(spark):
     rows = {r["stat"]: r for r in rx.stat_card_report(summary).collect()}
     assert rows["at_bats"]["formatted"] == "1,234" and rows["at_bats"]["scaled"] is None
     assert rows["home_runs"]["scaled"] is None  # 70 is beyond the top of the scale (62)
-    assert rows["walks"]["scaled"] == pytest.approx(130 / 129.0) or rows["walks"]["scaled"] is None
+    assert rows["walks"]["scaled"] is None  # 130 is beyond the top of the scale (129)
     assert rows["wOBA"]["scaled"] is None and rows["wOBA"]["formatted"] == "0.500"
     assert rows["BABIP"]["value"] is None and rows["BABIP"]["formatted"] is None
     assert rows["ISO"]["scaled"] == pytest.approx(0.2 / 0.3161004)

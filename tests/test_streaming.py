@@ -37,8 +37,8 @@ def test_replaying_an_update_changes_nothing(spark):
     raw = read_table(spark, data_dir("sf0.001"), "pitches")
     totals = fx.mapped_rows(raw).groupBy("batter_id", "game_year").agg(*fx.totals_aggregations())
     table = run_dir(spark, "upsert-test")
-    upsert_features(spark, totals, table)
+    upsert_features(spark, totals, table, f"{table}-merged/1")
     first = spark_rows(read_feature_table(spark, table))
-    upsert_features(spark, totals.filter(F.col("game_year") == 2022), table)
+    upsert_features(spark, totals.filter(F.col("game_year") == 2022), table, f"{table}-merged/2")
     assert_same_rows(spark_rows(read_feature_table(spark, table)), first)
     assert_same_rows(first, spark_rows(fx.season_features(raw)))
