@@ -2,7 +2,7 @@
 
 Each half of a vector is quantised with its own small codebook, and the pair of codes is the vector's
 cell. A query visits cells in the order of the summed distance of their two centroids, taken from a
-heap, until it has seen enough entries. The entries of those cells are ranked by their true distance.
+heap, until it has seen enough entries: how many that takes is measured on a sample of the vectors. The entries of those cells are ranked by their true distance.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from mixcast.llm.text import saved
 CODES = 32
 # Vectors that the codebooks are fitted on; all vectors are indexed.
 FIT_ROWS = 20_000
+# Share of the true neighbours whose cells the queries are to visit; checked on vectors of the sample.
+RECALL, CHECKED_QUERIES = 0.95, 300
 # Entries that a query visits at least, if there are as many.
-VISITED = 5_000
+VISITED = 1_000
 # Entries of a cell, and queries, that one task holds at a time.
 PART_ENTRIES, PART_QUERIES = 16_384, 50_000
 
@@ -63,6 +65,27 @@ def visit(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: int)
     return cells
 
 
+def needed_share(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: int) -> float:
+    """The share of all entries that queries have to visit to meet ``RECALL``.
+
+    Takes some vectors of the sample as queries, finds their true neighbours in the sample, and sees
+    how many entries stand in the cells before each neighbour's cell. Clustered vectors need few.
+    """
+    half = books[0].shape[1]
+    first, second = _squares(sample[:, :half], books[0]), _squares(sample[:, half:], books[1])
+    cells = first.argmin(axis=1) * len(books[1]) + second.argmin(axis=1)
+    sizes = np.bincount(cells, minlength=len(books[0]) * len(books[1]))
+    shares = []
+    for q in range(min(CHECKED_QUERIES, len(sample))):
+        distance = ((sample - sample[q]) ** 2).sum(axis=1)
+        distance[q] = np.inf
+        order = np.argsort((first[q][:, None] + second[q][None, :]).ravel(), kind="stable")
+        reached = np.empty(len(order))
+        reached[order] = np.cumsum(sizes[order])
+        shares.append(reached[cells[np.argsort(distance)[:k]]] / len(sample))
+    return float(np.quantile(np.concatenate(shares), RECALL))
+
+
 def usable(vector: Column) -> Column:
     """The vector has components, all finite, and one that is not zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -89,7 +112,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     rows = rows.where(F.size("v") == lengths.n)
     half = (lengths.n + 1) // 2
     sample = np.array([r.v for r in rows.orderBy(F.xxhash64("id")).select("v").limit(FIT_ROWS).collect()])
-    books = spark.sparkContext.broadcast((codebook(sample[:, :half]), codebook(sample[:, half:])))
+    fitted = codebook(sample[:, :half]), codebook(sample[:, half:])
+    share, books = needed_share(sample, fitted, k), spark.sparkContext.broadcast(fitted)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -102,6 +126,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     index = saved(entries.mapInPandas(assign, "id long, v array<double>, cell int"), "vector-index")
     counts = {r.cell: r["count"] for r in index.groupBy("cell").count().collect()}
     sizes = np.array([counts.get(c, 0) for c in range(CODES * CODES)])
+    visited = max(VISITED, int(np.ceil(share * sizes.sum())))
     queries = rows.where("asks").select("id", "v")
     query_parts = -(-queries.count() // PART_QUERIES) or 1
 
@@ -110,7 +135,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
             if len(batch):
                 x = np.stack(batch["v"].to_numpy())
                 first, second = _squares(x[:, :half], books.value[0]), _squares(x[:, half:], books.value[1])
-                yield batch.assign(cells=[visit(a, b, sizes, VISITED) for a, b in zip(first, second)])
+                yield batch.assign(cells=[visit(a, b, sizes, visited) for a, b in zip(first, second)])
 
     parts = F.create_map(*(F.lit(int(x)) for c, n in counts.items() for x in (c, -(-n // PART_ENTRIES))))
     asked = queries.mapInPandas(plan, "id long, v array<double>, cells array<int>").select("id", "v", F.explode("cells").alias("cell"))
@@ -122,12 +147,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
         if len(queries) and len(entries):
             entries = entries.sort_values("id")
             x, ids = np.stack(entries["v"].to_numpy()), entries["id"].to_numpy()
-            for query, v in zip(queries["id"], queries["v"]):
-                distance = np.sqrt(((x - v) ** 2).sum(axis=1))
-                distance[ids == query] = np.inf
-                near = np.argsort(distance, kind="stable")[:k]
-                near = near[np.isfinite(distance[near])]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near], "score": distance[near]}))
+            asking, wanted = np.stack(queries["v"].to_numpy()), queries["id"].to_numpy()
+            step = max(1, 20_000 // len(ids))
+            for i in range(0, len(wanted), step):
+                distance = np.sqrt(((asking[i : i + step, None] - x) ** 2).sum(axis=2))
+                distance[ids == wanted[i : i + step, None]] = np.inf
+                near = np.argsort(distance, axis=1, kind="stable")[:, :k]
+                score = np.take_along_axis(distance, near, axis=1).ravel()
+                rows = pd.DataFrame({"query_id": np.repeat(wanted[i : i + step], near.shape[1]), "vec_id": ids[near.ravel()], "score": score})
+                found.append(rows[np.isfinite(score)])
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     keys = ["cell", "part", "turn"]
