@@ -21,7 +21,8 @@ from mixcast.llm.text import map_slices, texts_of, word_hashes, words
 WORD_FEATURES = 1 << 14
 STEPS = 32
 FACTORS = 8
-EPOCHS = 12
+# Passes over the training rows: at most so many, and none after one whose mean loss is this low.
+EPOCHS, SETTLED_LOSS = 12, 0.002
 BATCH_ROWS = 64
 # The most labelled rows that the model is fitted on; beyond it, those with the smallest hash.
 TRAINING_ROWS = 20_000
@@ -82,13 +83,15 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Factor
         return model
     squares = np.full((FEATURES, FACTORS + 1), 1e-2, np.float32)
     for _ in range(EPOCHS):
-        order = rng.permutation(len(rows))
+        order, loss = rng.permutation(len(rows)), 0.0
         for i in range(0, len(order), BATCH_ROWS):
             chosen = order[i : i + BATCH_ROWS]
             lengths = np.array([len(rows[r][0]) for r in chosen])
             at, values = np.concatenate([rows[r][0] for r in chosen]), np.concatenate([rows[r][1] for r in chosen])
             margin, total = model.margins(at, values, np.cumsum(lengths) - lengths)
-            error = np.repeat(labels[chosen] - 1 / (1 + np.exp(-margin)), lengths) * values
+            missed = labels[chosen] - 1 / (1 + np.exp(-margin))
+            loss -= np.log1p(-np.minimum(np.abs(missed), 1 - 1e-6)).sum()
+            error = np.repeat(missed, lengths) * values
             change = np.empty((len(at), FACTORS + 1), np.float32)
             change[:, 0] = error
             change[:, 1:] = error[:, None] * (np.repeat(total, lengths, axis=0) - model.vectors[at] * values[:, None])
@@ -100,6 +103,8 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Factor
             change *= 0.1 / np.sqrt(squares[touched])
             model.weights[touched] += change[:, 0]
             model.vectors[touched] += change[:, 1:]
+        if loss < SETTLED_LOSS * len(rows):
+            break
     return model
 
 
