@@ -65,6 +65,12 @@ def _total_columns(spec: MixSpec) -> list[tuple[str, Column]]:
     return out
 
 
+def source_columns(spec: MixSpec = PITCH_MIX) -> list[str]:
+    """The columns of the feed that the totals are computed from."""
+    values = [column for _, column in OUTCOME_VALUES]
+    return [spec.entity, spec.name, spec.period, spec.code, "type", "events", spec.zone_column, *values]
+
+
 def total_names(spec: MixSpec = PITCH_MIX) -> list[str]:
     return [name for name, _ in _total_columns(spec)]
 

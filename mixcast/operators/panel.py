@@ -191,21 +191,35 @@ def resolved_targets(targets: DataFrame, pitches: DataFrame, spec: MixSpec = PIT
 
 
 def targets_missing_latest(
-    totals: DataFrame,
     pitches: DataFrame,
     targets: DataFrame,
     spec: MixSpec = PITCH_MIX,
     latest: int = LATEST_PERIOD,
 ) -> DataFrame:
-    """Distinct targets with no latest-period row, with the season that can stand in."""
-    resolved = resolved_targets(targets, pitches, spec)
-    seasons = totals.groupBy(spec.entity).agg(
-        F.max(F.when(F.col(spec.period) < latest, F.col(spec.period))).alias("latest_season"),
-        F.max((F.col(spec.period) == latest).cast("int")).alias("_has_latest"),
-    ).withColumnRenamed(spec.entity, "resolved_id")
+    """Distinct targets with no latest-period row, with the season that can stand in.
+
+    One read of the feed gives each entity's names and seasons. They are looked up
+    by one text key, the id or the name, whichever the target is matched by.
+    """
+    mapped, period = F.col(spec.code).isin(*spec.all_codes), F.col(spec.period)
+    entities = pitches.groupBy(spec.entity).agg(
+        F.collect_set(spec.name).alias("_names"),
+        F.max(F.when(mapped & (period < latest), period)).alias("latest_season"),
+        F.coalesce(F.max(mapped & (period == latest)), F.lit(False)).alias("_has_latest"),
+    ).where(F.col(spec.entity).isNotNull())
+    by_id, by_name = F.concat(F.lit("id "), F.col(spec.entity).cast("string")), F.transform("_names", lambda n: F.concat(F.lit("name "), n))
+    found = (
+        entities.select(F.col(spec.entity).alias("_id"), "latest_season", "_has_latest", F.explode(F.array_append(by_name, by_id)).alias("_key"))
+        .groupBy("_key")
+        .agg(F.count(F.lit(1)).alias("_ids"), *[F.min(c).alias(c) for c in ("_id", "latest_season", "_has_latest")])
+        .where("_ids = 1")
+    )
     return (
-        resolved.join(seasons, "resolved_id", "left")
-        .filter(F.coalesce(F.col("_has_latest"), F.lit(0)) == 0)
+        targets.select(spec.name, spec.entity).distinct()
+        .withColumn("_key", F.coalesce(by_id, F.concat(F.lit("name "), strip_ws(spec.name))))
+        .join(found, "_key", "left")
+        .filter(~F.coalesce("_has_latest", F.lit(False)))
+        .withColumn("resolved_id", F.coalesce(spec.entity, "_id"))
         .select(
             spec.name,
             spec.entity,

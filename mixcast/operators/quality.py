@@ -84,13 +84,15 @@ def missing_label_rate(pitches: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFra
 def duplicate_report(pitches: DataFrame, period: str = "game_year", key: tuple[str, ...] = PITCH_KEY) -> DataFrame:
     """Per period: rows, distinct pitches, exact repeats, re-deliveries and reclassified codes.
 
-    Exact copies are counted first, grouped by the whole row, so copies of one
-    row collapse inside each scan task before any shuffle. The per-key step
-    reads only the narrow distinct rows, and "more than one code" is decided
+    Exact copies are counted first, grouped by a digest of the whole row, so
+    only narrow rows are shuffled, and copies collapse inside each scan task
+    before that. "More than one code" is decided
     from the smallest and largest code plus a null flag, which also combine
     before the shuffle (no distinct count).
     """
-    whole_rows = pitches.groupBy(*pitches.columns).agg(F.count(F.lit(1)).alias("copies"))
+    digest = F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in pitches.columns])), 256)
+    narrow = pitches.select(period, *key, "pitch_type", digest.alias("_row"))
+    whole_rows = narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("copies"))
     code = F.col("pitch_type")
     per_key = (
         whole_rows.select(period, *key, "copies", "pitch_type")

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixcast.operators import features as fx
 from mixcast.operators import quality as qx
 from mixcast.operators.merge import latest_delivery
+from mixcast.operators.quality import PITCH_KEY
 from mixcast.operators.tables import overwrite_table, read_partitioned, upsert_by_key
 from mixcast.plans.sql_text import GROUP_CASE, MAPPED_CODES, features_cte
 from mixcast.session import run_dir
+from mixcast.sources.csv import csv_scan
 from mixcast.sources.tables import PITCH_SCHEMA, read_pitches, read_table, table_path
 from mixcast.spec import PITCH_MIX
 
@@ -56,6 +58,16 @@ def pitch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated
 
 
+def import_pitches_csv(spark: SparkSession, csv_path: str, output_path: str) -> DataFrame:
+    """Import job: an export in CSV files becomes the typed pitch table, written and read back.
+
+    Header names are cleaned ('GAME PK' is ``game_pk``) and columns are found by
+    name. Descriptions may hold line breaks, so each file is parsed by one task.
+    """
+    csv_scan(spark, csv_path, PITCH_SCHEMA, multi_line=True).write.mode("overwrite").parquet(output_path)
+    return read_pitches(spark, output_path)
+
+
 def pitch_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows that cannot be grouped, with the reason."""
     return qx.quarantined(_pitches(spark, tables_dir)).select(*QUARANTINE_COLUMNS)
@@ -96,8 +108,12 @@ def pitch_feed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduped_season_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Season features over the merged feed (one row per pitch) instead of the raw feed."""
-    return fx.season_features(latest_delivery(_pitches(spark, tables_dir)))
+    """Season features over the merged feed (one row per pitch) instead of the raw feed.
+
+    Only the columns that the features read go through the merge.
+    """
+    needed = [*PITCH_KEY, "loaded_at", *fx.source_columns()]
+    return fx.season_features(latest_delivery(_pitches(spark, tables_dir).select(*needed)))
 
 
 def sampled_pooled_mix(
@@ -105,24 +121,25 @@ def sampled_pooled_mix(
 ) -> DataFrame:
     """Estimate each period's pooled category shares from a Bernoulli sample of mapped rows.
 
-    The sampling fraction of a period is chosen from its mapped row count N so
-    that the sample holds n with n / (1 - f) >= n0, where
-    n0 = 1.2 * (z * 0.5 / abs_error)^2 bounds the normal-approximation error of
-    a share at ``confidence`` (the worst case p = 0.5, with 20% margin). Periods
-    of at most n0 rows are read whole. The counts come from a scan of two columns.
+    Every row draws a level: half of all rows reach level 1, a quarter level 2,
+    and so on. One aggregate counts rows by period and level. A period then uses
+    the rows from the highest level on that still leaves about n0 rows or more,
+    where n0 = 1.2 * (z * 0.5 / abs_error)^2 bounds the normal-approximation error
+    of a share at ``confidence`` (the worst case p = 0.5, with 20% margin).
+    Periods of fewer than 2 * n0 rows are used whole, so their shares are exact.
     """
     spec = PITCH_MIX
     z = NormalDist().inv_cdf(1.0 - (1.0 - confidence) / 2.0)
     n0 = 1.2 * (z * 0.5 / abs_error) ** 2
-    mapped = fx.mapped_rows(pitches, spec).select(spec.period, spec.code)
-    # One row per period: the size of this list is the number of seasons.
-    counts = {r[0]: r[1] for r in mapped.groupBy(spec.period).count().collect()}
-    fractions = {p: 1.0 if n <= n0 else n0 / (n + n0) for p, n in counts.items()}
-    sample = mapped.sampleBy(spec.period, fractions, seed) if fractions else mapped
-    per_period = sample.groupBy(spec.period).agg(
-        F.count(F.lit(1)).alias("sampled_rows"),
+    level = F.floor(-F.log2(1 - F.rand(seed))).alias("level")
+    counts = fx.mapped_rows(pitches, spec).select(spec.period, spec.code, level).groupBy(spec.period, "level").agg(
+        F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(spec.code).isin(*c.codes)).alias(c.suffix) for c in spec.categories],
     )
+    # The window runs over a few dozen counts per period.
+    total = F.sum("rows").over(Window.partitionBy(spec.period))
+    used = counts.withColumn("least", F.floor(F.log2(total / n0))).where("level >= least")
+    per_period = used.groupBy(spec.period).agg(F.sum("rows").alias("sampled_rows"), *[F.sum(g).alias(g) for g in spec.suffixes])
     rows = [
         F.struct(F.lit(g).alias("pitch_group"), (F.col(g) / F.col("sampled_rows")).alias("share"))
         for g in spec.suffixes

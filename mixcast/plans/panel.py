@@ -49,10 +49,7 @@ def scoring_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def targets_missing_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pitches = _pitches(spark, tables_dir)
-    return px.targets_missing_latest(
-        fx.season_totals(pitches), pitches, read_table(spark, tables_dir, "forecast_targets")
-    )
+    return px.targets_missing_latest(_pitches(spark, tables_dir), read_table(spark, tables_dir, "forecast_targets"))
 
 
 def target_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,24 +28,36 @@ def clean_names(names: list[str]) -> list[str]:
 def csv_scan(
     spark: SparkSession, path: str, schema: T.StructType | None = None, clean: bool = True, multi_line: bool = False
 ) -> DataFrame:
-    """Read a CSV with a header row; empty fields and ``NA`` are missing.
+    """Read CSV files with a header row each; empty fields and ``NA`` are missing.
 
     ``multi_line`` parses quoted fields that hold line breaks; it reads each
     file in one task, so leave it off for large feeds without such fields.
 
     Columns bind by header name, not position: every column is read as text,
     optionally renamed by ``clean_names``, then cast to the type ``schema``
-    gives it (columns not in the schema stay text).
+    gives it, and only those columns are returned. A value that does not fit its
+    type fails the query, as does a file whose header differs from the others.
     """
-    raw = spark.read.csv(path, header=True, nullValue="NA", escape='"', inferSchema=False, multiLine=multi_line)
+    raw = spark.read.csv(
+        path, header=True, nullValue="NA", escape='"', inferSchema=False, enforceSchema=False, multiLine=multi_line, lineSep="\n"
+    )
     if clean:
         raw = raw.toDF(*clean_names(raw.columns))
+    raw = raw.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns])
     if schema is None:
         return raw
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV lacks columns {missing}")
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[_typed(f).alias(f.name) for f in schema.fields])
+
+
+def _typed(field: T.StructField) -> Column:
+    """A text column in its declared type, whatever the session's setting for failed casts."""
+    text = F.col(field.name)
+    value = text.try_cast(field.dataType)
+    problem = F.concat(F.lit(f"{field.name} is not of type {field.dataType.simpleString()}: "), text)
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(problem).cast(field.dataType)).otherwise(value)
 
 
 def write_summary_csv(df: DataFrame, path: str) -> None:

@@ -167,3 +167,20 @@ def test_merged_table_writes_one_file_per_small_date_partition(spark, tmp_path):
     folders = glob.glob(f"{table}/game_year=*/game_date=*")
     assert folders
     assert all(len(glob.glob(f"{d}/*.parquet")) == 1 for d in folders)
+
+
+def test_small_seasons_are_sampled_whole(spark):
+    rows = [(2022, "FF")] * 27 + [(2022, "SL")] * 15 + [(2022, "CH")] * 8 + [(2022, None)]
+    got = feed.sampled_pooled_mix(spark.createDataFrame(rows, "game_year int, pitch_type string")).collect()
+    assert {(r["pitch_group"], r["share"], r["sampled_rows"]) for r in got} == {("fb", 0.54, 50), ("bb", 0.3, 50), ("os", 0.16, 50)}
+
+
+def test_one_read_and_no_wide_rows(spark):
+    from mixcast.plans import panel
+    from tests.helpers import plan_text
+
+    tables = data_dir("sf0.001")
+    assert " des#" not in plan_text(feed.deduped_season_features(spark, tables), "simple")
+    assert "des:string" not in plan_text(feed.deduped_season_features(spark, tables), "simple")
+    for query in (feed.sampled_league_mix, panel.targets_missing_latest):
+        assert plan_text(query(spark, tables), "simple").count("pitches.parquet") == 1

@@ -1,5 +1,7 @@
 """Report tables and CSV exports against check SQL, plus CSV round trips of awkward text."""
 
+from datetime import datetime
+
 import pytest
 
 from mixcast.operators import reports as rx
@@ -96,3 +98,28 @@ def test_csv_scan_cleans_header_names(spark):
         {"batter_id": "1", "game_year": None, "note": None},
         {"batter_id": "2", "game_year": "2023", "note": "a, b"},
     ]
+
+
+def test_csv_import_finds_columns_by_name_and_stops_on_a_wrong_type(spark):
+    schema = "game_pk long, des string, loaded_at timestamp_ntz"
+    # Made-up text: spaces at both ends, a backslash, quotes and a line break.
+    lines = ['DES,LOADED AT,GAME PK', '" a \\ ""b""', 'c ",2023-04-01 10:00:00.123456,7', '"NA",NA,""']
+    out = run_dir(spark, "csv-import-test")
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(out)
+    typed = spark.createDataFrame([], schema).schema
+    got = [tuple(r) for r in csv_scan(spark, out, typed, multi_line=True).collect()]
+    assert got == [(7, ' a \\ "b"\nc ', datetime(2023, 4, 1, 10, 0, 0, 123456)), (None, None, None)]
+    wrong = spark.createDataFrame([], schema.replace("des string", "des int")).schema
+    with pytest.raises(Exception, match="des is not of type int"):
+        csv_scan(spark, out, wrong, multi_line=True).collect()
+
+
+def test_projected_mix_report_has_a_titled_row_per_group(spark):
+    scored = spark.createDataFrame(
+        [(1, "Doe, Jane", 2023, 0.5, 0.3, 0.2)],
+        "batter_id long, player_name string, game_year int, predicted_fb double, predicted_bb double, predicted_os double",
+    )
+    rows = sorted(rx.projected_mix_report(scored).collect(), key=lambda r: r["ordinal"])
+    assert [(r["category"], r["label"]) for r in rows] == [("Fastballs", "50 %"), ("Breaking Balls", "30 %"), ("Off-Speed Pitches", "20 %")]
+    assert {(r["report_year"], r["title"]) for r in rows} == {(2024, "Jane Doe Projected Pitch Mix in 2024")}
+    assert sum(r["share"] for r in rows) == pytest.approx(1)
