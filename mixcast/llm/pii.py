@@ -23,8 +23,6 @@ from mixcast.llm.text import map_slices, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = (*KINDS, "")
-# Documents with possible mentions that the field is fitted on.
-FIT_DOCUMENTS = 5_000
 ROUNDS = 10
 # Least probability of a kind for a mention to be reported.
 CERTAIN = 0.9
@@ -144,13 +142,12 @@ def _level(x: np.ndarray) -> np.ndarray:
 
 
 def fit_field(docs: DataFrame, text_col: str = "text") -> Field:
-    """Weights learned from the pattern matches in at most ``FIT_DOCUMENTS`` documents.
+    """Weights learned from the pattern matches in all documents; tasks return counts, never texts.
 
     The weight of a label for a shape is its smoothed log share there; the weight of a link is the log
     odds of agreement between linked mentions. Without any mention, no label but the empty one is likely.
     """
-    text = F.col(text_col)
-    sample = docs.where(text.rlike("[0-9@]")).select(text.alias("text")).orderBy(F.xxhash64("text")).limit(FIT_DOCUMENTS)
+    possible = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = defaultdict(int)
@@ -165,7 +162,7 @@ def fit_field(docs: DataFrame, text_col: str = "text") -> Field:
 
     shapes, links = np.full((SHAPES, len(LABELS)), 0.01), np.ones(2)
     shapes[:, -1] = 1.0
-    for r in map_slices(sample, count, "shape long, label long, n long").groupBy("shape", "label").agg(F.sum("n").alias("n")).collect():
+    for r in map_slices(possible, count, "shape long, label long, n long").groupBy("shape", "label").agg(F.sum("n").alias("n")).collect():
         if r.shape < 0:
             links[r.label] += r.n
         else:
