@@ -26,12 +26,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every near-duplicate group, the one with the smallest id. Rows that repeat an id are one document."""
-    left = _without(docs, near_dedup.near_duplicates(docs).where("NOT kept"))
-    left = saved(left, "one-of-copies")
-    repeated = left.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("again")).count().where("count > 1").select("again")
-    same = F.col("doc_id") == F.col("again")
-    once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(repeated, same, "left_anti").union(once)
+    copies = near_dedup.near_duplicates(docs).where("NOT kept")
+    # Repeated rows combine before they are dealt out, and the join comes last, where Spark can split a frequent id.
+    once = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
+    return _without(once, copies).union(docs.where("doc_id IS NULL"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
