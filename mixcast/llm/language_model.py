@@ -135,7 +135,7 @@ def _trainer(start: Model, head):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, cell_of, _ = head.value
         model = Model(start.class_bias, start.slot_bias, np.zeros((ROWS, CLASSES), np.float32), np.zeros((ROWS, SLOTS), np.float32))
-        squares, seen, turn = (np.zeros(ROWS, np.float32), np.zeros(ROWS, np.float32)), 0, 0
+        squares, seen = (np.zeros(ROWS, np.float32), np.zeros(ROWS, np.float32)), 0
         for batch in batches:
             _, numbers, begins = _numbers(texts_of(batch.column("text")), vocabulary)
             every, rows = _features(_stream(cell_of[numbers], begins))
@@ -147,10 +147,9 @@ def _trainer(start: Model, head):
                 np.negative(second, out=second)
                 first[at, c // SLOTS] += 1
                 second[at, c % SLOTS] += 1
-                # The features take turns, one for each batch.
-                turn = (turn + 1) % len(rows)
-                _step(model.class_rows, squares[0], rows[turn, i : i + BATCH_TOKENS], first)
-                _step(model.slot_rows, squares[1], inner[turn], second)
+                for outer_rows, inner_rows in zip(rows[:, i : i + BATCH_TOKENS], inner):
+                    _step(model.class_rows, squares[0], outer_rows, first)
+                    _step(model.slot_rows, squares[1], inner_rows, second)
                 seen += len(c)
         if seen:
             parts = np.array_split(np.stack([model.class_rows, model.slot_rows]).astype(np.float16), _WEIGHT_BLOCKS, axis=1)

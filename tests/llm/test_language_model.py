@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import pandas as pd
@@ -25,6 +26,19 @@ def test_counts_and_base_score_match_a_direct_count(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_the_last_word_counts_after_little_text(spark):
+    """Every capital follows its country in the made-up texts, and the pairs are in random order."""
+    rng = random.Random(1)
+    pairs = [("peru", "lima"), ("cuba", "havana"), ("egypt", "cairo"), ("japan", "tokyo")]
+    rows = [(i, " ".join(" ".join(rng.choice(pairs)) for _ in range(20))) for i in range(50)]
+    right = " ".join(f"{a} {b}" for a, b in pairs)
+    wrong = " ".join(f"{a} {b}" for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1]))
+    docs = spark.createDataFrame(rows + [(100, right), (101, wrong)], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r for r in language_model_scores(docs, F.col("doc_id") >= 100).collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score)
+    assert got[100].score > got[101].score + 0.5
+
+
 def test_empty_texts_are_the_end_alone(spark):
     rows = [(i, f"a b c{i % 7}") for i in range(70)]
     docs = spark.createDataFrame(rows + [(100, "a"), (101, None), (102, "")], "doc_id long, text string")
