@@ -1,12 +1,15 @@
 """Scoring text with a hashed maximum-entropy language model.
 
 A word is predicted in two steps, first its class and then its slot inside the class, so a softmax
-runs over 16 + 16 outcomes instead of the vocabulary. Both steps add up weight rows found by hashing
-features of the words before: the last word, the last two together, and the second last alone (a skip). The most frequent words have a slot of their own; the rest share slots by the hash of
-their ending, and inside a slot a word has its smoothed share of the slot's count.
+runs over 32 + 32 outcomes instead of the vocabulary. Both steps add up weight rows found by hashing
+features of the words before: the last word, the last two together, and the second and third last
+alone (skips). Every word counts as itself there, however rare. As outcomes, the most frequent words
+have a slot of their own; the rest share slots by the hash of their ending, and inside a slot a word
+has its smoothed share of the slot's count.
 
 Training is one pass of distributed updates: every task runs mini-batch gradient steps over its
-share of the text, and the weights are averaged, weighted by tokens. Exact word counts of the
+share of the text, and each weight row is averaged over the tasks that met it, weighted by how often
+they did. The table of weight rows grows with the text, up to a fixed size. Exact word counts of the
 training text come from a shuffle; the most frequent words are broadcast, up to a fixed number,
 and the counts of all others are joined.
 """
@@ -20,60 +23,84 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixcast.llm.text import map_slices, saved, texts_of, words
 
-CLASSES = SLOTS = 16
+CLASSES = SLOTS = 32
 CELLS = CLASSES * SLOTS
 # Cells shared by the words that have none of their own.
-SHARED_CELLS = 64
-ROWS = 8192
+SHARED_CELLS = 128
+# Weight rows: a power of two, about one for every so many tokens of training text, within these bounds.
+TOKENS_PER_ROW = 100
+LEAST_ROWS, MOST_ROWS = 1 << 13, 1 << 20
+# Training tasks: at least so many, and more only with this many tokens in each for every weight row.
+LEAST_TASKS, TOKENS_PER_SENT_ROW = 8, 16
+# Learned weights are kept as 16-bit multiples of this.
+UNIT = np.float32(1 / 1024)
 # Words whose counts are broadcast to every task.
 HEAD_WORDS = 1 << 17
 SMOOTHING = 0.1
 # Words counted in a task before the counts are handed on.
 COUNTER_WORDS = 400_000
-BATCH_TOKENS = 4096
+_PLACE_BITS = 12
+BATCH_TOKENS = 1 << _PLACE_BITS
 LEARNING_RATE = 0.15
 # Stands for the end of a text; no word is empty.
 END = b""
-_WEIGHT_BLOCKS = 16
+# Stands for the places before a text.
+START = -1
+# Weight rows that are sent together.
+_BLOCK_ROWS = 512
+_SENT_BLOCKS = 64
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
 class Vocabulary(dict):
-    """Numbers of the most frequent words; any other word gets one of the numbers after them, by its ending."""
+    """Numbers of the most frequent words; any other word gets a number after them, by its hash and its ending."""
 
     def __init__(self, words: list[bytes], size: int):
         super().__init__((word, i) for i, word in enumerate(words))
         self.size = size
 
     def __missing__(self, word: bytes) -> int:
-        return self.size + crc32(word[-2:]) % SHARED_CELLS
+        return self.size + crc32(word) * SHARED_CELLS + crc32(word[-2:]) % SHARED_CELLS
+
+    def places(self, numbers: np.ndarray) -> np.ndarray:
+        """Where each number stands in a table of the frequent words followed by the shared cells."""
+        return np.where(numbers < self.size, numbers, self.size + (numbers - self.size) % SHARED_CELLS)
 
 
 @dataclass
 class Model:
-    """Weights by hashed feature, the bias of each class and of each slot in it."""
+    """Weights by hashed feature, in multiples of ``unit``, and the bias of each class and of each slot in it."""
 
     class_bias: np.ndarray
     slot_bias: np.ndarray
     class_rows: np.ndarray
     slot_rows: np.ndarray
+    unit: np.float32 = np.float32(1)
 
 
-def _features(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cells to predict, and the hashed rows of each of their three features.
+def _features(numbers: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the four features of every word: the last, second last and third last word, and the last two.
 
-    ``stream`` holds the cells of the texts one after the other, each after two start marks (``CELLS``).
+    ``numbers`` holds the words of the texts one after the other, ``begins`` where each text begins.
     """
-    at = np.flatnonzero(stream != CELLS)
-    last, second = stream[at - 1].astype(np.uint32), stream[at - 2].astype(np.uint32)
-    mixed = np.stack([last * 2654435761, second * 2246822519 + 1, last * 668265263 + second * 374761393 + 2])
-    return stream[at], ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(2246822519) >> np.uint32(19)).astype(np.int64)
+    stream = np.insert(numbers, np.repeat(begins[:-1], 3), START)
+    at = np.flatnonzero(stream != START)
+    last, second, third = (stream[at - i].astype(np.uint64) + np.uint64(1) for i in (1, 2, 3))
+    mixed = np.stack([last * _MIX[0], second * _MIX[1] + _MIX[4], third * _MIX[2] + _MIX[3], (last * _MIX[3] ^ (last >> np.uint64(7))) + second * _MIX[4]])
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= _MIX[1]
+    return mixed ^ (mixed >> np.uint64(29))
+
+
+def _rows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The weight rows of hashed features in a table of ``size`` rows, a power of two."""
+    return (hashes * _MIX[0] >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -82,38 +109,41 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _predicted(model: Model, cells: np.ndarray, rows: np.ndarray):
-    """Class probabilities, slot probabilities inside the true class, and the slot features' rows."""
+def _predicted(model: Model, cells: np.ndarray, hashes: np.ndarray):
+    """Class probabilities, slot probabilities inside the true class, and the rows of the features in both tables."""
     classes = cells // SLOTS
-    inner = (rows * 31 + classes * 977) % ROWS
-    first = model.class_rows.take(rows[0], axis=0)
-    second = model.slot_bias.take(classes, axis=0)
-    first += model.class_bias
-    for i in range(len(rows)):
-        if i:
-            first += model.class_rows.take(rows[i], axis=0)
+    outer = _rows(hashes, len(model.class_rows))
+    inner = _rows(hashes + (classes + 1).astype(np.uint64) * _MIX[2], len(model.slot_rows))
+    first, second = np.zeros((len(cells), CLASSES), np.float32), np.zeros((len(cells), SLOTS), np.float32)
+    for i in range(len(hashes)):
+        first += model.class_rows.take(outer[i], axis=0)
         second += model.slot_rows.take(inner[i], axis=0)
-    return _softmax(first), _softmax(second), inner
+    first *= model.unit
+    second *= model.unit
+    first += model.class_bias
+    second += model.slot_bias.take(classes, axis=0)
+    return _softmax(first), _softmax(second), outer, inner
 
 
-def log_probabilities(model: Model, stream: np.ndarray) -> np.ndarray:
-    """log10 of the probability of every cell of ``stream``, start marks left out."""
-    cells, rows = _features(stream)
+def log_probabilities(model: Model, cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """log10 of the probability of every cell, given the hashed features of the words before it."""
     out = np.empty(len(cells))
     for i in range(0, len(cells), BATCH_TOKENS):
         c = cells[i : i + BATCH_TOKENS]
-        first, second, _ = _predicted(model, c, rows[:, i : i + BATCH_TOKENS])
+        first, second, _, _ = _predicted(model, c, hashes[:, i : i + BATCH_TOKENS])
         at = np.arange(len(c))
         out[i : i + BATCH_TOKENS] = np.log10(first[at, c // SLOTS].astype(float) * second[at, c % SLOTS] + 1e-30)
     return out
 
 
-def _step(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, error: np.ndarray) -> None:
+def _step(weights: np.ndarray, squares: np.ndarray, met: np.ndarray, rows: np.ndarray, error: np.ndarray) -> None:
     """One adaptive gradient step on the rows of one feature that a batch touched."""
-    order = np.argsort(rows.astype(np.int16), kind="stable")
-    sorted_rows = rows[order]
+    # Row and place in one number: sorting it is faster than sorting places by row.
+    ordered = np.sort((rows << _PLACE_BITS | np.arange(len(rows))).astype(np.uint32)).astype(np.int64)
+    sorted_rows = ordered >> _PLACE_BITS
     starts = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
-    touched, change = sorted_rows[starts], np.add.reduceat(error.take(order, axis=0), starts, axis=0)
+    touched, change = sorted_rows[starts], np.add.reduceat(error.take(ordered & (BATCH_TOKENS - 1), axis=0), starts, axis=0)
+    met[touched] += np.diff(starts, append=len(rows))
     squares[touched] += np.einsum("ij,ij->i", change, change) / change.shape[1]
     weights[touched] += change * (LEARNING_RATE / np.sqrt(squares[touched] + 0.1))[:, None]
 
@@ -127,51 +157,58 @@ def _numbers(texts: list[bytes], vocabulary: Vocabulary) -> tuple[list[list[byte
     return tokens, np.concatenate(numbers) if numbers else np.empty(0, np.int64), np.cumsum([0, *map(len, tokens)])
 
 
-def _stream(cells: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    return np.insert(cells, np.repeat(begins[:-1], 2), CELLS)
-
-
-def _trainer(start: Model, head):
+def _trainer(start: Model, head, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, cell_of, _ = head.value
-        model = Model(start.class_bias, start.slot_bias, np.zeros((ROWS, CLASSES), np.float32), np.zeros((ROWS, SLOTS), np.float32))
-        squares, seen = (np.zeros(ROWS, np.float32), np.zeros(ROWS, np.float32)), 0
+        tables = np.zeros((2, size, SLOTS), np.float32)
+        model = Model(start.class_bias, start.slot_bias, *tables)
+        squares, met = np.zeros((2, size), np.float32), np.zeros((2, size), np.float32)
         for batch in batches:
             _, numbers, begins = _numbers(texts_of(batch.column("text")), vocabulary)
-            every, rows = _features(_stream(cell_of[numbers], begins))
+            every, hashes = cell_of[vocabulary.places(numbers)], _features(numbers, begins)
             for i in range(0, len(every), BATCH_TOKENS):
                 c = every[i : i + BATCH_TOKENS]
-                first, second, inner = _predicted(model, c, rows[:, i : i + BATCH_TOKENS])
+                first, second, outer, inner = _predicted(model, c, hashes[:, i : i + BATCH_TOKENS])
                 at = np.arange(len(c))
                 np.negative(first, out=first)
                 np.negative(second, out=second)
                 first[at, c // SLOTS] += 1
                 second[at, c % SLOTS] += 1
-                for outer_rows, inner_rows in zip(rows[:, i : i + BATCH_TOKENS], inner):
-                    _step(model.class_rows, squares[0], outer_rows, first)
-                    _step(model.slot_rows, squares[1], inner_rows, second)
-                seen += len(c)
-        if seen:
-            parts = np.array_split(np.stack([model.class_rows, model.slot_rows]).astype(np.float16), _WEIGHT_BLOCKS, axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(_WEIGHT_BLOCKS), pa.int32()), pa.array([seen] * _WEIGHT_BLOCKS, pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())],
-                ["part", "seen", "weights"],
-            )
+                for outer_rows, inner_rows in zip(outer, inner):
+                    _step(model.class_rows, squares[0], met[0], outer_rows, first)
+                    _step(model.slot_rows, squares[1], met[1], inner_rows, second)
+        flat, times = tables.reshape(-1, _BLOCK_ROWS, SLOTS), met.reshape(-1, _BLOCK_ROWS)
+        parts = np.flatnonzero(times.any(axis=1))
+        for i in range(0, len(parts), _SENT_BLOCKS):
+            some = parts[i : i + _SENT_BLOCKS]
+            yield _blocks(some, times[some], flat[some])
 
     return run
 
 
-def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The mean of the weights of each part, read one batch after the other."""
+def _blocks(parts: np.ndarray, times: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    """One row for each block of weight rows: its number, how often each of its rows was met, and the weights."""
+    whole = np.clip(np.rint(weights / UNIT), -32767, 32767).astype(np.int16)
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), _binary(times.astype(np.float32)), _binary(whole)], ["part", "times", "weights"])
+
+
+def _binary(values: np.ndarray) -> pa.Array:
+    """The bytes of each element of the first axis, without copying them."""
+    ends = np.arange(len(values) + 1, dtype=np.int32) * (values.nbytes // len(values))
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of every weight row over the tasks that met it, weighted by how often they did."""
     totals: dict[int, np.ndarray] = {}
-    seen: Counter = Counter()
+    met: dict[int, np.ndarray] = {}
     for batch in batches:
-        for part, n, weights in batch.itertuples(index=False):
-            totals[part] = totals.get(part, 0) + n * np.frombuffer(weights, np.float16).astype(np.float64)
-            seen[part] += n
-    yield pd.DataFrame(
-        {"part": list(totals), "seen": [seen[p] for p in totals], "weights": [(t / seen[p]).astype(np.float16).tobytes() for p, t in totals.items()]}
-    )
+        for part, times, weights in zip(*(column.to_pylist() for column in batch.columns)):
+            n = np.frombuffer(times, np.float32)
+            totals[part] = totals.get(part, 0) + (n * UNIT)[:, None] * np.frombuffer(weights, np.int16).reshape(_BLOCK_ROWS, SLOTS)
+            met[part] = met.get(part, 0) + n
+    for part, total in totals.items():
+        yield _blocks(np.array([part]), met[part][None], (total / np.maximum(met[part], 1)[:, None])[None])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,23 +252,24 @@ def _most_frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
     return sorted(zip(found.column("word").to_pylist(), found.column("n").to_pylist()), key=lambda x: (-x[1], x[0]))
 
 
-def _scorer(model: Model, head, mass: np.ndarray):
+def _scorer(learned, head, mass: np.ndarray):
     """Scores texts as far as broadcast counts reach, and lists the words whose counts are to be joined."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, cell_of, log_of = head.value
+        model, (vocabulary, cell_of, log_of) = learned.value, head.value
         for batch in batches:
             if not batch.num_rows:
                 continue
             tokens, numbers, begins = _numbers(texts_of(batch.column("text")), vocabulary)
-            cells, logs, known = cell_of[numbers], log_of[numbers], numbers < vocabulary.size
+            places, known = vocabulary.places(numbers), numbers < vocabulary.size
+            cells, logs = cell_of[places], log_of[places]
             shared = cells >= CELLS - SHARED_CELLS
-            chances = log_probabilities(model, _stream(cells, begins))
+            chances = log_probabilities(model, cells, _features(numbers, begins))
             chances[shared] += logs[shared] - mass[cells[shared] - (CELLS - SHARED_CELLS)]
-            places = np.flatnonzero(~known)
-            owners = np.searchsorted(begins, places, side="right") - 1
+            unlisted = np.flatnonzero(~known)
+            owners = np.searchsorted(begins, unlisted, side="right") - 1
             rare: list[Counter] = [Counter() for _ in tokens]
-            for i, at in zip(owners.tolist(), (places - begins[owners]).tolist()):
+            for i, at in zip(owners.tolist(), (unlisted - begins[owners]).tolist()):
                 rare[i][tokens[i][at]] += 1
             columns = (
                 np.diff(begins), np.add.reduceat(known.astype(np.int64), begins[:-1]), np.add.reduceat(logs, begins[:-1]), np.add.reduceat(chances, begins[:-1]),
@@ -283,24 +321,29 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
         size[alone + r.cell] += r.n
     size[: len(head[:alone])] += [n for _, n in head[:alone]]
     by_class = size.reshape(CLASSES, SLOTS)
-    start = Model(
+    rows = min(MOST_ROWS, max(LEAST_ROWS, 1 << (total // TOKENS_PER_ROW).bit_length()))
+    tables = np.zeros((2, rows, SLOTS), np.int16)
+    model = Model(
         np.log(by_class.sum(axis=1) / size.sum()).astype(np.float32)[None, :],
         np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32),
-        np.zeros((ROWS, CLASSES), np.float32),
-        np.zeros((ROWS, SLOTS), np.float32),
+        *tables,
+        UNIT,
     )
     shared = spark.sparkContext.broadcast((vocabulary, cell_of, log_of))
-    weights = map_slices(train.select("text"), _trainer(start, shared), "part int, seen long, weights binary")
+    bias = Model(model.class_bias, model.slot_bias, tables[0, :0], tables[1, :0])
+    # Every task sends its own table, so small partitions are trained on together.
+    tasks = max(LEAST_TASKS, total // (TOKENS_PER_SENT_ROW * rows))
+    weights = map_slices(train.select("text").coalesce(tasks), _trainer(bias, shared, rows), "part int, times binary, weights binary")
     # Twice, so that no task reads the weights of all training tasks.
-    some = weights.repartition(F.col("part"), F.xxhash64("weights") % 32).mapInPandas(_average, weights.schema)
-    parts = {r.part: r.weights for r in some.repartition("part").mapInPandas(_average, weights.schema).collect()}
-    if parts:
-        whole = np.concatenate([np.frombuffer(parts[i], np.float16).reshape(2, -1, SLOTS) for i in range(_WEIGHT_BLOCKS)], axis=1)
-        start = Model(start.class_bias, start.slot_bias, *whole.astype(np.float32))
+    some = weights.repartition(F.col("part"), F.xxhash64("weights") % 32).mapInArrow(_average, weights.schema)
+    blocks = tables.reshape(-1, _BLOCK_ROWS, SLOTS)
+    for r in some.repartition("part").mapInArrow(_average, weights.schema).select("part", "weights").toLocalIterator():
+        blocks[r.part] = np.frombuffer(r.weights, np.int16).reshape(_BLOCK_ROWS, SLOTS)
+    learned = spark.sparkContext.broadcast(model)
 
     scored = map_slices(
         source.withColumn("row", F.monotonically_increasing_id()).select(F.struct("id", "row").alias("id"), "held_out", "text"),
-        _scorer(start, shared, np.log10(spread)),
+        _scorer(learned, shared, np.log10(spread)),
         f"id struct<id: {source.schema['id'].dataType.simpleString()}, row: long>, held_out boolean, n_tokens long, n_head long, "
         "head_base double, head_score double, rare array<binary>, times array<long>",
     )

@@ -39,6 +39,21 @@ def test_the_last_word_counts_after_little_text(spark):
     assert got[100].score > got[101].score + 0.5
 
 
+def test_rare_words_with_the_same_ending_predict_different_words(spark):
+    """Made-up names with one ending, each followed by the same word wherever it stands; fillers are more frequent."""
+    rng = random.Random(2)
+    fillers = [f"w{i}" for i in range(1200)]
+    after = {f"name{i}xy": rng.choice(("sings", "runs", "reads", "paints")) for i in range(40)}
+    rows = [(i, " ".join(f"{rng.choice(fillers)} {n} {after[n]}" for n in rng.choices(list(after), k=20))) for i in range(200)]
+    rows += [(200 + i, " ".join(fillers)) for i in range(120)]
+    right = " ".join(f"{n} {v}" for n, v in after.items())
+    wrong = " ".join(f"{n} {v}" for n, v in zip(after, [*after.values()][1:] + [*after.values()][:1]))
+    docs = spark.createDataFrame(rows + [(1000, right), (1001, wrong)], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r for r in language_model_scores(docs, F.col("doc_id") >= 1000).collect()}
+    assert got[1000].base_score == pytest.approx(got[1001].base_score)
+    assert got[1000].score > got[1001].score + 5
+
+
 def test_empty_texts_are_the_end_alone(spark):
     rows = [(i, f"a b c{i % 7}") for i in range(70)]
     docs = spark.createDataFrame(rows + [(100, "a"), (101, None), (102, "")], "doc_id long, text string")
