@@ -173,7 +173,7 @@ def fit_field(docs: DataFrame, text_col: str = "text") -> Field:
 def all_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
     """The pattern matches, and the mentions that the field adds to them."""
     base = pattern_spans(text)
-    if not base:
+    if not _POSSIBLE.search(text):
         return base, []
     found = mentions(text, base)
     if (found.confirmed >= 0).all():
@@ -215,7 +215,7 @@ def personal_data(docs: DataFrame, field: Field, id_col: str = "doc_id", text_co
             for i, text in enumerate(texts):
                 base, added = all_spans(text or "", shared.value)
                 spans.append([{"kind": KINDS[k], "start": s, "end": e, "base": b} for s, k, e, b in sorted([(*x, True) for x in base] + [(*x, False) for x in added])])
-                if base:
+                if base or added:
                     texts[i] = masked(text, base + added)
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())]))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(spans, kind), pa.array(texts, pa.string())], ["id", "spans", "masked"])

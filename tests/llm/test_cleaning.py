@@ -30,7 +30,8 @@ def test_similar_mentions_share_the_label_of_a_confirmed_one(spark):
     field = fit_field(docs)
     got = {r.doc_id: r for r in personal_data(docs, field).collect()}
     assert [(s.kind, s.start, s.end, s.base) for s in got[92].spans] == [("card", 0, 16, True), ("card", 22, 38, False)]
-    assert got[92].masked == "[CARD] then [CARD]" and got[93].masked == f"only {wrong}"
+    assert got[92].masked == "[CARD] then [CARD]" and got[93].masked == "only [CARD]"
+    assert [(s.kind, s.start, s.end, s.base) for s in got[93].spans] == [("card", 5, 21, False)]
     assert got[90].masked is None and got[91].spans == [] and got[None].spans == []
     assert all_spans("call +1 (017) 555-7713 now", field)[0] == [(5, 3, 22)]
 
