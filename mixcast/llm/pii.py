@@ -4,7 +4,7 @@ Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. Ot
 number with a typing error, a phone number without its country code) are labelled by a conditional
 random field: the mentions of a document are its nodes, with features of their shape, and repeated or
 similar mentions are linked however far apart they stand. Messages are passed along the links until
-the labels agree; mentions that a pattern confirmed keep their label.
+they stop changing; mentions that a pattern confirmed keep their label.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from mixcast.llm.text import map_slices, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = (*KINDS, "")
-ROUNDS = 10
+# Messages that change by less have settled.
+SETTLED = 1e-4
 # Least probability of a kind for a mention to be reported.
 CERTAIN = 0.9
 SHAPES = 256
@@ -126,12 +127,15 @@ class Field:
             source, target = np.concatenate([found.links, found.links[:, ::-1]]).T
             back = np.concatenate([np.arange(len(found.links), len(source)), np.arange(len(found.links))])
             messages, lift = np.zeros((len(source), len(LABELS))), np.expm1(self.agree)
-            for _ in range(ROUNDS):
+            # A label needs at most one round for each mention to reach all others.
+            for _ in range(len(own) + 10):
                 total = own.copy()
                 np.add.at(total, target, messages)
                 belief = np.exp(_level(total[source] - messages[back]))
                 # Sum over the source's labels of belief times exp(agree, if equal).
-                messages = _level(np.log(belief.sum(axis=1, keepdims=True) + lift * belief))
+                before, messages = messages, _level(np.log(belief.sum(axis=1, keepdims=True) + lift * belief))
+                if np.abs(messages - before).max() < SETTLED:
+                    break
             np.add.at(own, target, messages)
         chance = np.exp(_level(own))
         return chance / chance.sum(axis=1, keepdims=True)

@@ -1,11 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from mixcast.llm.pii import KINDS, all_spans, fit_field, pattern_spans, personal_data
+from mixcast.llm.pii import KINDS, LABELS, SHAPES, Field, all_spans, fit_field, mentions, pattern_spans, personal_data
 from mixcast.llm.quality import fit_quality, quality_scores
 from tests.helpers import data_dir
 
@@ -36,6 +37,14 @@ def test_similar_mentions_share_the_label_of_a_confirmed_one(spark):
     assert all_spans("call +1 (017) 555-7713 now", field)[0] == [(5, 3, 22)]
 
 
+def test_a_confirmed_label_reaches_distant_repeats():
+    """The card numbers are made up; only the first one passes the checksum."""
+    text = "4111111111111111" + " then 4111111111111112" * 20
+    field = Field(np.zeros((SHAPES, len(LABELS))), 6.0)
+    chance = field.marginals(mentions(text, pattern_spans(text)))
+    assert chance[-1].argmax() == KINDS.index("card") and chance[-1].max() > 0.5
+
+
 def test_quality_of_held_out_documents(spark):
     docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
     model = fit_quality(docs, labels, F.col("doc_id") % 5 != 0)
