@@ -2,8 +2,9 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. Other mentions (a card
 number with a typing error, a phone number without its country code) are labelled by a conditional
-random field: the mentions of a document are its nodes, with features of their shape, and repeated or
-similar mentions are linked however far apart they stand. Messages are passed along the links until
+random field: the mentions of a document are its nodes, with features of their shape and of the words
+around them. Each mention is tied to the next one, and repeated or similar mentions are linked however
+far apart they stand. Messages are passed along the links until
 they stop changing; mentions that a pattern confirmed keep their label.
 """
 
@@ -13,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,10 @@ LABELS = (*KINDS, "")
 SETTLED = 1e-4
 # Least probability of a kind for a mention to be reported.
 CERTAIN = 0.9
-SHAPES = 256
+# Digits (up to 39), dots (up to 7), and whether there are hyphens, brackets and spaces; two more for addresses.
+SHAPES = 40 * 64 + 2
+# Cells of the hashed words around mentions, and how many sightings the overall shares count as.
+WORD_CELLS, PRIOR = 4096, 100
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -73,21 +78,28 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _shape(text: str) -> int:
-    """A number from 0 to 255 for the form of a mention: digits and separators, or an address."""
+    """A number for the form of a mention: its digits and separators, or an address."""
     if "@" in text:
-        return 250 + ("." in text.partition("@")[2])
+        return SHAPES - 2 + ("." in text.partition("@")[2])
     digits = sum(c.isdigit() for c in text)
-    return min(39, digits) * 6 + min(3, text.count(".")) + 2 * ("-" in text) * ("." not in text) + ("(" in text) * ("." not in text)
+    return min(39, digits) * 64 + min(7, text.count(".")) * 8 + ("-" in text) * 4 + ("(" in text) * 2 + (" " in text)
+
+
+def _around(text: str, start: int, end: int) -> tuple[int, int]:
+    """The cells of the words before and after a mention; all digits count as the same."""
+    before, after = text[max(0, start - 40) : start].split()[-1:], text[end : end + 40].split()[:1]
+    return tuple(crc32(re.sub("[0-9]", "0", "".join(w).lower()).encode("utf-8", "replace")) % WORD_CELLS for w in (before, after))
 
 
 @dataclass
 class Mentions:
-    """The mentions of a document: places, shapes, confirmed labels (-1: none) and links to similar ones."""
+    """The mentions of a document: places, shapes, confirmed labels (-1: none), links to similar ones and words around."""
 
     spans: list[tuple[int, int]]
     shapes: np.ndarray
     confirmed: np.ndarray
     links: np.ndarray
+    around: np.ndarray
 
 
 def mentions(text: str, base: list[Span]) -> Mentions:
@@ -107,33 +119,46 @@ def mentions(text: str, base: list[Span]) -> Mentions:
         for other in sorted({similar[k] for k in keys if k in similar}):
             links.append((other, n))
         similar.update(dict.fromkeys(keys, n))
-    return Mentions([(s, e) for s, e, _ in spans], np.array([_shape(text[s:e]) for s, e, _ in spans], int), np.array([k for *_, k in spans], int), np.array(links, int).reshape(-1, 2))
+    return Mentions(
+        [(s, e) for s, e, _ in spans],
+        np.array([_shape(text[s:e]) for s, e, _ in spans], int),
+        np.array([k for *_, k in spans], int),
+        np.array(links, int).reshape(-1, 2),
+        np.array([_around(text, s, e) for s, e, _ in spans], int).reshape(-1, 2),
+    )
 
 
 @dataclass
 class Field:
-    """Log weights of each label by shape, and of two linked mentions agreeing."""
+    """Log weights of each label by shape and by the words around, of two labels in a row, and of linked mentions agreeing."""
 
     shapes: np.ndarray
     agree: float
+    follow: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
 
     def marginals(self, found: Mentions) -> np.ndarray:
         """The probability of each label for every mention, by loopy message passing."""
-        own = self.shapes[found.shapes].copy()
+        own = self.shapes[found.shapes] + self.before[found.around[:, 0]] + self.after[found.around[:, 1]]
         sure = np.flatnonzero(found.confirmed >= 0)
         own[sure] = -50.0
         own[sure, found.confirmed[sure]] = 0.0
-        if len(found.links):
-            source, target = np.concatenate([found.links, found.links[:, ::-1]]).T
-            back = np.concatenate([np.arange(len(found.links), len(source)), np.arange(len(found.links))])
-            messages, lift = np.zeros((len(source), len(LABELS))), np.expm1(self.agree)
+        if len(own) > 1:
+            chain = np.stack([np.arange(len(own) - 1), np.arange(1, len(own))], axis=1)
+            edges, n = np.concatenate([chain, found.links]), len(chain)
+            source, target = np.concatenate([edges, edges[:, ::-1]]).T
+            back = np.roll(np.arange(len(source)), len(edges))
+            follow, alike = np.exp(self.follow), 1 + np.expm1(self.agree) * np.eye(len(LABELS))
+            messages = np.zeros((len(source), len(LABELS)))
             # A label needs at most one round for each mention to reach all others.
             for _ in range(len(own) + 10):
                 total = own.copy()
                 np.add.at(total, target, messages)
                 belief = np.exp(_level(total[source] - messages[back]))
-                # Sum over the source's labels of belief times exp(agree, if equal).
-                before, messages = messages, _level(np.log(belief.sum(axis=1, keepdims=True) + lift * belief))
+                there, again = belief[: len(edges)], belief[len(edges) :]
+                sums = np.concatenate([there[:n] @ follow, there[n:] @ alike, again[:n] @ follow.T, again[n:] @ alike])
+                before, messages = messages, _level(np.log(sums))
                 if np.abs(messages - before).max() < SETTLED:
                     break
             np.add.at(own, target, messages)
@@ -148,8 +173,9 @@ def _level(x: np.ndarray) -> np.ndarray:
 def fit_field(docs: DataFrame, text_col: str = "text") -> Field:
     """Weights learned from the pattern matches in all documents; tasks return counts, never texts.
 
-    The weight of a label for a shape is its smoothed log share there; the weight of a link is the log
-    odds of agreement between linked mentions. Without any mention, no label but the empty one is likely.
+    The weight of a label for a shape is its smoothed log share there. A word beside a mention, and a
+    pair of labels in a row, weigh by how much more often they occur than the labels' overall shares
+    say. The weight of a link is the log odds of agreement between linked mentions. Without any mention, no label but the empty one is likely.
     """
     possible = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
 
@@ -158,20 +184,34 @@ def fit_field(docs: DataFrame, text_col: str = "text") -> Field:
         for batch in batches:
             for t in texts_of(batch.column("text")):
                 found = mentions(t.decode(), pattern_spans(t.decode()))
-                for shape, label in zip(found.shapes.tolist(), found.confirmed.tolist()):
-                    seen[shape, label % len(LABELS)] += 1
+                labels = (found.confirmed % len(LABELS)).tolist()
+                for shape, (before, after), label in zip(found.shapes.tolist(), found.around.tolist(), labels):
+                    seen["shape", shape, label] += 1
+                    seen["before", before, label] += 1
+                    seen["after", after, label] += 1
+                for a, b in zip(labels, labels[1:]):
+                    seen["follow", a, b] += 1
                 for a, b in found.links:
-                    seen[-1, int(found.confirmed[a] == found.confirmed[b])] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in seen], pa.int64()) for i in (0, 1)] + [pa.array(seen.values(), pa.int64())], ["shape", "label", "n"])
-
-    shapes, links = np.full((SHAPES, len(LABELS)), 0.01), np.ones(2)
-    shapes[:, -1] = 1.0
-    for r in map_slices(possible, count, "shape long, label long, n long").groupBy("shape", "label").agg(F.sum("n").alias("n")).collect():
-        if r.shape < 0:
-            links[r.label] += r.n
-        else:
-            shapes[r.shape, r.label] += r.n
-    return Field(np.log(shapes / shapes.sum(axis=1, keepdims=True)), float(np.clip(np.log(links[1] / links[0]), 0.0, 6.0)))
+                    seen["link", 0, int(found.confirmed[a] == found.confirmed[b])] += 1
+        kinds = (pa.string(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in seen], t) for i, t in enumerate(kinds)] + [pa.array(seen.values(), pa.int64())], ["feature", "cell", "label", "n"])
+
+    sizes = {"shape": SHAPES, "before": WORD_CELLS, "after": WORD_CELLS, "follow": len(LABELS), "link": 1}
+    counts = {feature: np.zeros((size, len(LABELS))) for feature, size in sizes.items()}
+    for r in map_slices(possible, count, "feature string, cell long, label long, n long").groupBy("feature", "cell", "label").agg(F.sum("n").alias("n")).collect():
+        counts[r.feature][r.cell, r.label] = r.n
+    smooth = np.array([0.01] * len(KINDS) + [1.0])
+    shapes, links = counts["shape"] + smooth, counts["link"][0, :2] + 1
+    share = counts["shape"].sum(axis=0) + smooth
+    share /= share.sum()
+
+    def lift(n: np.ndarray) -> np.ndarray:
+        return np.log((n / share + PRIOR) / (n.sum(axis=1, keepdims=True) + PRIOR))
+
+    return Field(
+        np.log(shapes / shapes.sum(axis=1, keepdims=True)), float(np.clip(np.log(links[1] / links[0]), 0.0, 6.0)),
+        lift(counts["follow"]), lift(counts["before"]), lift(counts["after"]),
+    )
 
 
 def all_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:

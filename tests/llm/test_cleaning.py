@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from mixcast.llm.pii import KINDS, LABELS, SHAPES, Field, all_spans, fit_field, mentions, pattern_spans, personal_data
+from mixcast.llm.pii import KINDS, LABELS, SHAPES, WORD_CELLS, Field, all_spans, fit_field, mentions, pattern_spans, personal_data
 from mixcast.llm.quality import fit_quality, quality_scores
 from tests.helpers import data_dir
 
@@ -40,11 +40,34 @@ def test_similar_mentions_share_the_label_of_a_confirmed_one(spark):
 def test_a_confirmed_label_reaches_distant_repeats():
     """The card numbers are made up; only the first one passes the checksum."""
     text = "4111111111111111" + " then 4111111111111112" * 20
-    field = Field(np.zeros((SHAPES, len(LABELS))), 6.0)
+    none = np.zeros((WORD_CELLS, len(LABELS)))
+    field = Field(np.zeros((SHAPES, len(LABELS))), 6.0, none[: len(LABELS)], none, none)
     chance = field.marginals(mentions(text, pattern_spans(text)))
     assert chance[-1].argmax() == KINDS.index("card") and chance[-1].max() > 0.5
 
 
+def test_a_phone_number_beside_an_address_is_no_address(spark):
+    """The numbers are made up; the address has as many digits as the phone number."""
+    rows = [(i, f"host 10.20.{100 + i}.150 is up") for i in range(60)]
+    field = fit_field(spark.createDataFrame(rows, "doc_id long, text string"))
+    base, added = all_spans("call (826) 555-4081 from 10.20.130.150", field)
+    assert [KINDS[k] for _, k, _ in base] == ["ip"] and all(KINDS[k] != "ip" for _, k, _ in added)
+
+
+def test_words_and_neighbours_weigh_on_a_label():
+    """The number is made up; without its surroundings it could be anything."""
+    text = "card 4111111111111112"
+    found, none = mentions(text, []), np.zeros((WORD_CELLS, len(LABELS)))
+    before = none.copy()
+    before[found.around[0, 0], 2] = 3.0
+    shapes = np.zeros((SHAPES, len(LABELS)))
+    assert Field(shapes, 0.0, none[: len(LABELS)], before, none).marginals(found)[0].argmax() == 2
+    follow = none[: len(LABELS)].copy()
+    follow[0, 3] = 3.0
+    pair = "a@b.org 4111111111111112"
+    assert Field(shapes, 0.0, follow, none, none).marginals(mentions(pair, pattern_spans(pair)))[1].argmax() == 3
+
+
 def test_quality_of_held_out_documents(spark):
     docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
     model = fit_quality(docs, labels, F.col("doc_id") % 5 != 0)
