@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mixcast.llm import byte_bpe, decontaminate, language_model, main_text, near_dedup, nearest, pii, quality, token_counts, warc
+from mixcast.llm import (
+    byte_bpe, decontaminate, language_model, main_text, near_dedup, nearest, pii, quality, source_mix, token_counts, warc,
+)
 from mixcast.llm.text import remainder
 from mixcast.session import run_dir
 
@@ -16,6 +18,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 # Tokens that fit into one training sequence.
 SEQUENCE_TOKENS = 2048
 QUALITY_THRESHOLD = 0.3
+# Weights of the sources in a mixture, dealt out in turn to the sources in order of name.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def tokenizer_file(name: str) -> str:
@@ -104,3 +108,13 @@ def document_token_ids(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document a mixture takes that is half as large again as all documents."""
+    docs = _table(spark, tables, "documents")
+    # One row per source.
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.element_at(F.array(*[F.lit(w) for w in SOURCE_WEIGHTS]), (place % len(SOURCE_WEIGHTS) + 1).cast("int"))
+    weights = docs.select("source").distinct().select("source", weight.alias("weight"))
+    return source_mix.mixed_sources(docs, weights).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -14,6 +14,8 @@ from mixcast.session import run_dir, shared_dir
 
 # Rows of one Arrow batch that are held as Python objects at a time.
 SLICE_ROWS = 512
+# Words as Spark's regular expressions find them: anything between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def words(text: bytes) -> list[bytes]:
