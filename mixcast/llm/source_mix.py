@@ -6,7 +6,9 @@ fractions into whole copies: a document is paired with the smaller ones of its g
 at random from one side to the other until one of the two has only whole copies. Words that one side
 loses the other gains, so the group as a whole keeps its number of words, and one small document at
 most stays fractional. These leftovers are dealt into groups again, level by level, until each source
-has one group.
+has one group. Chances are such that every document keeps its average. The exception is a document too
+large for the others to make up for one of the two outcomes: it gets the other one, so that the source
+still meets its target.
 
 Groups hold a bounded number of documents, however large the source. All steps are DataFrame
 functions, and draws are hashes of the document's id, so a second run takes the same documents.
@@ -73,12 +75,16 @@ def _round_one(state: Column, doc: Column) -> Column:
         return _with(pool, lambda pool: _with(limits(pool), lambda most: _with(move(pool, most), lambda moved: after(pool, moved))))
 
     def limits(pool: Column) -> Column:
-        up = F.least(size * (1 - pool["p"]), pool["taken"])
-        down = F.least(size * pool["p"], F.greatest(pool["words"] - pool["taken"], F.lit(0.0)))
-        return F.struct(up.alias("up"), down.alias("down"))
+        up, down, room = size * (1 - pool["p"]), size * pool["p"], F.greatest(pool["words"] - pool["taken"], F.lit(0.0))
+        return F.struct(
+            F.least(up, pool["taken"]).alias("up"), F.least(down, room).alias("down"),
+            (up <= pool["taken"]).alias("can_rise"), (down <= room).alias("can_fall"),
+        )
 
     def move(pool: Column, most: Column) -> Column:
-        rises = doc["draw"] * (most["up"] + most["down"]) < most["down"]
+        rises = F.when(most["can_rise"] != most["can_fall"], most["can_rise"]).otherwise(
+            doc["draw"] * (most["up"] + most["down"]) < most["down"]
+        )
         part = F.when(rises, F.try_divide(most["up"], pool["taken"])).otherwise(F.try_divide(most["down"], pool["words"] - pool["taken"]))
         return F.struct(
             F.when(rises, most["up"]).otherwise(-most["down"]).alias("gain"),
