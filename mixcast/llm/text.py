@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ from mixcast.session import run_dir, shared_dir
 
 # Rows of one Arrow batch that are held as Python objects at a time.
 SLICE_ROWS = 512
+# Bytes of such rows; a longer text is held alone.
+SLICE_BYTES = 1 << 24
 # Words as Spark's regular expressions find them: anything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -34,14 +37,24 @@ def texts_of(column: pa.Array) -> list[bytes]:
 
 
 def map_slices(df: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` over slices of at most ``SLICE_ROWS`` rows, which bounds a task's memory."""
+    """``mapInArrow`` over slices of at most ``SLICE_ROWS`` rows and ``SLICE_BYTES`` bytes, which bounds a task's memory."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return rows(b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS))
+        return rows(s for b in batches for i in range(0, b.num_rows, SLICE_ROWS) for s in small_slices(b.slice(i, SLICE_ROWS)))
 
     return df.mapInArrow(run, schema)
 
 
+def small_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most ``SLICE_BYTES`` bytes, or of one row."""
+    if batch.num_rows < 2 or batch.nbytes <= SLICE_BYTES:
+        yield batch
+        return
+    half = batch.num_rows // 2
+    yield from small_slices(batch.slice(0, half))
+    yield from small_slices(batch.slice(half))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back: cuts the lineage."""
     path = run_dir(df.sparkSession, name)
@@ -58,3 +71,39 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def remainder(column: str, divisor: int):
     """crc32 of a column's text, modulo ``divisor``: a split that never changes. Null counts as empty."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def list_digests(lists: DataFrame, keys: list[str], numbers: str) -> DataFrame:
+    """``keys`` and ``sha256``: the lowercase digest of all numbers of a key, in decimal, joined by commas.
+
+    Each row holds some of a key's numbers in rising order, and all of them lie before or after those of
+    the key's other rows. The rows are read as a stream, so a key may have any number of them.
+    """
+    text = F.array_join(F.col(numbers).cast("array<string>"), ",").alias("_text")
+    dealt = lists.where(F.size(numbers) > 0).select(*keys, F.element_at(numbers, 1).alias("_first"), text)
+    dealt = dealt.repartition(*keys).sortWithinPartitions(*keys, "_first").drop("_first")
+    schema = dealt.select(*keys).schema.add("sha256", "string")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, digest = None, None
+        for batch in batches:
+            done = []
+            for *key, part in zip(*(column.to_pylist() for column in batch.columns)):
+                if digest is not None and key == now:
+                    digest.update(b",")
+                else:
+                    if digest is not None:
+                        done.append((*now, digest.hexdigest()))
+                    now, digest = key, hashlib.sha256()
+                digest.update(part.encode())
+            yield _table(done, batch, keys)
+        if digest is not None:
+            yield _table([(*now, digest.hexdigest())], batch, keys)
+
+    return dealt.mapInArrow(run, schema)
+
+
+def _table(rows: list[tuple], like: pa.RecordBatch, keys: list[str]) -> pa.RecordBatch:
+    kinds = [like.schema.field(k).type for k in keys] + [pa.string()]
+    columns = list(zip(*rows)) or [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*keys, "sha256"])

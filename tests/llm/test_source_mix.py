@@ -45,7 +45,7 @@ def documents(spark):
 def test_sources_meet_their_targets_in_whole_copies(spark):
     docs = documents(spark)
     weights = docs.select("source").distinct().withColumn("weight", F.when(F.col("source") == "hot", 1).otherwise(3))
-    got = mixed_sources(docs, weights, group_documents=20).collect()
+    got = mixed_sources(docs, weights, group_documents=60).collect()
     assert len(got) == docs.count()
     sources = {}
     for r in got:
@@ -55,10 +55,10 @@ def test_sources_meet_their_targets_in_whole_copies(spark):
         own[1] += r.taken
     for size, taken, target, source_size in sources.values():
         assert size == source_size
-        # One document at most is rounded without a partner, and seldom a large one.
-        assert abs(taken - target) <= max(30, 0.002 * target)
+        # One document at most is rounded without a partner, one of the smallest.
+        assert abs(taken - target) <= 30
     assert sources[None][0] == 6 and sources[None][3] == 6
-    again = mixed_sources(docs.repartition(3), weights, group_documents=20)
+    again = mixed_sources(docs.repartition(3), weights, group_documents=60)
     assert sorted(map(str, again.collect())) == sorted(map(str, got))
 
 
