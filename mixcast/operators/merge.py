@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampTyp
 from mixcast.operators.quality import PITCH_KEY
 
 
-def _newest_first(version: Column, dtype: DataType) -> Column:
+def newest_first(version: Column, dtype: DataType) -> Column:
     """A value that is smallest for the latest ``version``."""
     if isinstance(dtype, (TimestampType, TimestampNTZType)):
         return -F.unix_micros(version.cast("timestamp"))
@@ -40,7 +40,7 @@ def latest_delivery(rows: DataFrame, key: tuple[str, ...] = PITCH_KEY, version:
     others = [c for c in rows.columns if c not in key and c != version]
     pick = F.struct(
         F.col(version).isNull().alias("_no_version"),
-        _newest_first(F.col(version), types[version]).alias("_newest"),
+        newest_first(F.col(version), types[version]).alias("_newest"),
         *[F.col(c) for c in others],
         F.col(version),
     )

@@ -17,6 +17,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+class RunFolders:
+    """Folders that this run wrote for its batches, removed once later batches no longer need them."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, []
+
+    def add(self, path: str) -> None:
+        self._made.append(path)
+
+    def remove_but(self, last: int) -> None:
+        """Remove all folders added but the ``last`` ones."""
+        while len(self._made) > last:
+            hpath = self._spark._jvm.org.apache.hadoop.fs.Path(self._made.pop(0))
+            hpath.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def rebalanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     """Rows grouped by the table's partition values before a partitioned write.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mixcast.operators import features as fx
-from mixcast.operators.tables import path_exists, replace_partitions, upsert_by_key
+from mixcast.operators.tables import RunFolders, path_exists, replace_partitions, upsert_by_key
 from mixcast.sources.tables import PITCH_SCHEMA
 from mixcast.spec import PITCH_MIX, MixSpec
 
@@ -61,8 +61,13 @@ def start_feed_merge(
     """
     stream = spark.readStream.schema(PITCH_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
+    made = RunFolders(spark)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, table, f"{checkpoint.rstrip('/')}/merged/batch={batch_id}")
+        merged = f"{checkpoint.rstrip('/')}/merged/batch={batch_id}"
+        upsert_by_key(spark, batch, table, merged)
+        made.add(merged)
+        made.remove_but(last=1)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return writer.trigger(availableNow=True).start()
@@ -91,6 +96,8 @@ def start_feature_refresh(
         .parquet(source_dir)
     )
 
+    made = RunFolders(spark)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch's updated totals are staged once, so the upsert reads them
         # twice without re-running the stateful aggregate; a replay of the
@@ -99,7 +106,12 @@ def start_feature_refresh(
         batch.write.mode("overwrite").parquet(staged)
         updated = spark.read.parquet(staged)
         if not updated.isEmpty():
-            upsert_features(spark, updated, table, f"{checkpoint.rstrip('/')}/merged/batch={batch_id}", spec)
+            merged = f"{checkpoint.rstrip('/')}/merged/batch={batch_id}"
+            upsert_features(spark, updated, table, merged, spec)
+            made.add(merged)
+        made.add(staged)
+        # Those of this batch stay: it may be run again.
+        made.remove_but(last=2)
 
     writer = (
         running_totals(stream, spec)
