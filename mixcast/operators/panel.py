@@ -108,6 +108,40 @@ def composition_rmse(scored: DataFrame, by: tuple[str, ...] = ("split",), sq_err
     )
 
 
+def choice_confidence(errors: DataFrame, models: tuple[str, ...], redraws: int = 10_000, seed: int = 17, spec: MixSpec = PITCH_MIX) -> DataFrame:
+    """How sure the choice between ``models`` is, from their squared errors on the same pairs.
+
+    The pairs are drawn again ``redraws`` times, as many as there are and with replacement, the same ones
+    for all models. ``win_share`` is how often a model has the lowest error (the earlier one of equals),
+    ``rmse_low`` and ``rmse_high`` are the 5% and 95% points of its error. With 10,000 redraws a win share
+    is within 0.013 of its true value 99 times in 100. Without pairs all but ``model`` and ``pairs`` is null.
+
+    Draws are dealt to the pairs by number, so a redraw is the sum of a few joined rows and is combined
+    inside each task before the shuffle.
+    """
+    wide = errors.groupBy(*spec.keys).agg(*[F.max(F.when(F.col("model") == m, F.col("sq_error"))).alias(m) for m in models])
+    # One row per pair: the panel, not the events.
+    numbered = wide.withColumn("_number", F.row_number().over(Window.orderBy(*spec.keys)) - 1).checkpoint()
+    pairs = numbered.count()
+    draws = numbered.sparkSession.range(pairs * redraws).select(
+        F.floor(F.col("id") / max(1, pairs)).alias("_redraw"), F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(1, pairs))).alias("_number")
+    )
+    drawn = draws.join(numbered, "_number").groupBy("_redraw").agg(*[F.sqrt(F.avg(m)).alias(m) for m in models])
+    least = F.least(*models)
+    winner = F.coalesce(*[F.when(F.col(m) == least, F.lit(m)) for m in models])
+    summary = drawn.withColumn("_winner", winner).agg(*[
+        F.struct(
+            F.lit(m).alias("model"), F.percentile(m, F.lit(0.05)).alias("rmse_low"), F.percentile(m, F.lit(0.95)).alias("rmse_high"),
+            F.avg((F.col("_winner") == m).cast("double")).alias("win_share"),
+        ).alias(m)
+        for m in models
+    ])
+    observed = composition_rmse(errors, by=("model",)).select("model", F.col("rmse").alias("test_rmse"))
+    return summary.select(F.inline(F.array(*models))).join(observed, "model", "left").select(
+        "model", F.lit(pairs).cast("long").alias("pairs"), "test_rmse", "rmse_low", "rmse_high", "win_share"
+    )
+
+
 def category_error(backtest: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
     """Per split and category: RMSE, mean absolute error and bias of the share forecasts."""
     errs = [
@@ -310,3 +344,56 @@ def roster_stats(
     )
     stats = summary.filter(F.col(spec.period) == stats_period)
     return members.join(stats, spec.entity, "inner").select("team_id", *stats.columns)
+
+
+def change_by_group_overlap(
+    changes: DataFrame, rosters: DataFrame, roster_type: str = "fullRoster", spec: MixSpec = PITCH_MIX
+) -> DataFrame:
+    """Mean absolute change of the mix by whether an entity's clubs of two periods overlap.
+
+    ``club_change`` is ``stayed`` if the period and the next share a club, ``moved`` if not, and
+    ``unknown`` if either has none. A traded player has several clubs in a period: a handful at most.
+    """
+    clubs = team_roster(rosters, roster_type=roster_type).groupBy(F.col("person_id").alias(spec.entity), F.col("season").alias(spec.period)).agg(
+        F.collect_set("team_id").alias("clubs")
+    )
+    now, after = F.col("clubs"), F.col("next_clubs")
+    kind = (
+        F.when((F.coalesce(F.size(now), F.lit(0)) < 1) | (F.coalesce(F.size(after), F.lit(0)) < 1), F.lit("unknown"))
+        .when(F.arrays_overlap(now, after), F.lit("stayed"))
+        .otherwise(F.lit("moved"))
+    )
+    following = clubs.select(spec.entity, (F.col(spec.period) - 1).alias(spec.period), F.col("clubs").alias("next_clubs"))
+    joined = changes.join(clubs, list(spec.keys), "left").join(following, list(spec.keys), "left")
+    return joined.groupBy(spec.period, kind.alias("club_change"), "pitch_group").agg(
+        F.count(F.lit(1)).alias("batters"), F.avg(F.abs("change")).alias("mean_abs_change")
+    )
+
+
+def target_coverage(targets: DataFrame, features: DataFrame, pitches: DataFrame, spec: MixSpec = PITCH_MIX, latest: int = LATEST_PERIOD) -> DataFrame:
+    """For every distinct target: the period its forecast is made from, or the first reason that it has none.
+
+    A target without an id stands for the only entity that carries its name. Reasons: ``unknown_name`` (no
+    entity carries it), ``namesake`` (several do), ``no_id`` (only the period before the latest has data,
+    and it stands in only for targets given with an id) and ``no_season``.
+    """
+    carried = name_ids(pitches, spec).select(F.col(spec.name).alias("_name"), "ids", "only_id")
+    scored = scoring_set(features, targets, spec, latest).select(F.col(spec.entity).alias("resolved_id"), F.col(spec.period).alias("season"))
+    before = features.where(F.col(spec.period) == latest - 1).select(F.col(spec.entity).alias("resolved_id"), F.lit(True).alias("_before"))
+    only = F.when(F.col("ids") == 1, F.col("only_id"))
+    resolved = (
+        targets.select(spec.name, spec.entity).distinct()
+        .join(carried, strip_ws(spec.name) == F.col("_name"), "left")
+        .withColumn("resolved_id", F.coalesce(spec.entity, only))
+    )
+    by_name = F.col(spec.entity).isNull()
+    reason = (
+        F.when(F.col("season").isNotNull(), F.lit(None))
+        .when(by_name & F.col("ids").isNull(), F.lit("unknown_name"))
+        .when(by_name & (F.col("ids") > 1), F.lit("namesake"))
+        .when(F.col("_before"), F.lit("no_id"))
+        .otherwise(F.lit("no_season"))
+    )
+    return resolved.join(scored, "resolved_id", "left").join(before, "resolved_id", "left").select(
+        spec.name, spec.entity, "resolved_id", F.col("season").isNotNull().alias("has_forecast"), "season", reason.cast("string").alias("reason")
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixcast.functions.columns import display_name, format_stat, percent_label, report_title, scale_to_domain
+from mixcast.functions.columns import display_name, format_stat, percent_label, prior_period, report_title, scale_to_domain
 from mixcast.spec import PITCH_MIX, REPORT_YEARS, MixSpec
 
 # Row labels of the mix reports, per category suffix, in display order.
@@ -117,6 +117,25 @@ def stat_card_report(summary: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame
     )
 
 
-def report_lookup(report: DataFrame, entity_value, report_year, spec: MixSpec = PITCH_MIX) -> DataFrame:
-    """One batter's rows of a report table for one report year; empty when there are none."""
-    return report.filter((F.col(spec.entity) == F.lit(entity_value)) & (F.col("report_year") == F.lit(report_year)))
+def carried_names(mapped: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
+    """Every name that an entity carries in a period: the index for requests by name."""
+    return mapped.select(spec.name, *spec.keys).distinct()
+
+
+def report_lookup(requests: DataFrame, names: DataFrame, report: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
+    """The report rows that each request asks for; ``requests`` has a name and ``year_text``.
+
+    A report for a year shows the period before it. Names match exactly, in any spelling that the entity
+    carries in that period, and namesakes give several rows. A request without a match, or whose year is
+    no number, gives one row with ``has_data`` false and nulls.
+    """
+    asked = requests.select(
+        spec.name, "year_text", F.col("year_text").try_cast("int").alias("report_year"), prior_period("year_text").alias(spec.period)
+    )
+    pages = report.drop(spec.name).withColumn("has_data", F.lit(True))
+    found = names.join(pages, list(spec.keys))
+    joined = asked.join(found, [spec.name, spec.period], "left")
+    shown = [c for c in report.columns if c not in (spec.name, *spec.keys)]
+    return joined.select(
+        spec.name, "year_text", "report_year", F.coalesce("has_data", F.lit(False)).alias("has_data"), spec.entity, *shown
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mixcast.operators import features as fx
 from mixcast.operators import quality as qx
+from mixcast.operators import situations as sx
 from mixcast.operators.merge import latest_delivery
 from mixcast.operators.quality import PITCH_KEY
 from mixcast.operators.tables import overwrite_table, read_partitioned, upsert_by_key
@@ -153,6 +154,11 @@ def sampled_league_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampled_pooled_mix(_pitches(spark, tables_dir))
 
 
+def situation_adjusted_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each batter's mix beside the one expected from the ball-strike counts they were in."""
+    return sx.situation_adjusted_mix(_pitches(spark, tables_dir))
+
+
 PITCH_QUARANTINE_SQL = f"""SELECT batter_id, game_pk, at_bat_number, pitch_number, loaded_at, pitch_type, pitch_name,
   CASE WHEN pitch_type IS NULL THEN 'null_code'
        WHEN regexp_matches(pitch_type, '^\\s*$') THEN 'blank_code'
@@ -230,3 +236,23 @@ PITCH_FEED_MERGE_SQL = f"""SELECT * EXCLUDE (_rank) FROM (
 DEDUPED_SEASON_FEATURES_SQL = (
     "WITH merged AS (" + PITCH_FEED_MERGE_SQL + "), " + features_cte("merged") + "\nSELECT * FROM feat"
 )
+
+SITUATION_ADJUSTED_MIX_SQL = f"""WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_pk, at_bat_number, pitch_number
+      ORDER BY loaded_at DESC, batter_id, game_year, pitch_type NULLS LAST, type NULLS LAST) AS _rank FROM pitches)
+  WHERE _rank = 1
+), counted AS (
+  SELECT batter_id, game_year, {GROUP_CASE} AS g,
+    least(3, count(*) FILTER (WHERE type = 'B') OVER before) AS balls,
+    least(2, count(*) FILTER (WHERE type = 'S') OVER before) AS strikes
+  FROM latest WINDOW before AS (PARTITION BY game_pk, at_bat_number ORDER BY pitch_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), mapped AS (SELECT * FROM counted WHERE g IS NOT NULL
+), league AS (
+  SELECT game_year, balls, strikes, p.pitch_group, count(*) FILTER (WHERE g = p.pitch_group) / count(*) AS share
+  FROM mapped, (VALUES ('fb'), ('bb'), ('os')) p(pitch_group) GROUP BY ALL
+)
+SELECT m.batter_id, m.game_year, l.pitch_group, count(*) AS pitches,
+  count(*) FILTER (WHERE m.g = l.pitch_group) / count(*) AS observed, avg(l.share) AS expected, observed - expected AS difference
+FROM mapped m JOIN league l ON m.game_year = l.game_year AND m.balls = l.balls AND m.strikes = l.strikes
+GROUP BY m.batter_id, m.game_year, l.pitch_group"""

@@ -110,30 +110,34 @@ def boosted_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _with_error(scored: DataFrame, model: str) -> DataFrame:
     sq = sum((F.col(f"response_{g}") - F.col(f"predicted_{g}")) ** 2 for g in SPEC.suffixes)
-    return scored.select(F.lit(model).alias("model"), "split", sq.alias("sq_error"))
+    return scored.select(F.lit(model).alias("model"), *KEYS, "split", sq.alias("sq_error"))
 
 
-def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and test composition RMSE of the three forecasters; best = lowest test RMSE."""
+def model_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The squared error of each of the three forecasters on every pair."""
     totals = season_tables(spark, tables_dir)
     pairs = _pairs(totals)
     persistence = pairs.select(
-        "split", *[f"response_{g}" for g in SPEC.suffixes],
+        *KEYS, "split", *[f"response_{g}" for g in SPEC.suffixes],
         *[F.col(f"pitch_type_{g}").alias(f"predicted_{g}") for g in SPEC.suffixes],
     )
     softmax = mx.softmax_predictions(softmax_model(spark, tables_dir, totals), pairs)
     # The boosted scores are checkpointed (one row per pair): the union and pivot below then plan
     # against a small table instead of the model's tree expressions.
     boosted = mx.boosted_predictions(boosted_model(spark, tables_dir, totals), pairs).select(
-        "split", *[f"response_{g}" for g in SPEC.suffixes], *PREDICTED
+        *KEYS, "split", *[f"response_{g}" for g in SPEC.suffixes], *PREDICTED
     ).checkpoint(eager=True)
-    errors = (
+    return (
         _with_error(persistence, "persistence")
         .unionByName(_with_error(softmax, "multinomial"))
         .unionByName(_with_error(boosted, "boosted"))
     )
+
+
+def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and test composition RMSE of the three forecasters; best = lowest test RMSE."""
     board = (
-        px.composition_rmse(errors, by=("model", "split"))
+        px.composition_rmse(model_errors(spark, tables_dir), by=("model", "split"))
         .groupBy("model")
         .pivot("split", ["train", "test"])
         .agg(F.first("rmse"))
@@ -146,6 +150,11 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return board.withColumn("best", rank == 1).select("model", "train_rmse", "test_rmse", "best")
 
 
+def model_choice_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each forecaster would have the lowest error had the test batters been others like them."""
+    return px.choice_confidence(model_errors(spark, tables_dir).where(F.col("split") == "test"), MODEL_ORDER)
+
+
 def scored_history(spark: SparkSession, tables_dir: str, totals: DataFrame | None = None) -> DataFrame:
     """Every batter-season's summary with the boosted forecast for the following season."""
     totals = totals if totals is not None else season_tables(spark, tables_dir)
@@ -255,6 +264,12 @@ def mix_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_job(spark, tables_dir, run_dir(spark, "mix_forecast"))
 
 
+def forecast_target_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every forecast target, whether it gets a forecast, from which season, and if not, why."""
+    targets, pitches = (read_table(spark, tables_dir, name) for name in ("forecast_targets", "pitches"))
+    return px.target_coverage(targets, fx.features_from_totals(season_tables(spark, tables_dir)), pitches)
+
+
 def persistence_forecast_job(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """The forecast job with the baseline: each scored batter's latest shares carried forward."""
     totals = season_tables(spark, tables_dir)
@@ -289,3 +304,26 @@ PERSISTENCE_FORECAST_EXPORT_SQL = "WITH " + features_cte() + """, tgt AS (
 SELECT batter_id AS BATTER_ID, player_name AS PLAYER_NAME, 2024 AS GAME_YEAR,
        pitch_type_fb AS PITCH_TYPE_FB, pitch_type_bb AS PITCH_TYPE_BB, pitch_type_os AS PITCH_TYPE_OS
 FROM scored"""
+
+
+FORECAST_TARGET_COVERAGE_SQL = "WITH " + features_cte() + """, names AS (
+  SELECT player_name, count(DISTINCT batter_id) AS ids, min(batter_id) AS only_id FROM pitches GROUP BY player_name
+), given AS (
+  SELECT DISTINCT batter_id FROM forecast_targets WHERE batter_id IS NOT NULL
+), scored AS (
+  SELECT batter_id, game_year FROM feat WHERE game_year = 2023
+  UNION ALL
+  SELECT batter_id, game_year FROM feat WHERE game_year = 2022 AND batter_id IN (SELECT batter_id FROM given)
+    AND batter_id NOT IN (SELECT batter_id FROM feat WHERE game_year = 2023)
+), resolved AS (
+  SELECT t.player_name, t.batter_id, n.ids, coalesce(t.batter_id, CASE WHEN n.ids = 1 THEN n.only_id END) AS resolved_id
+  FROM (SELECT DISTINCT player_name, batter_id FROM forecast_targets) t
+  LEFT JOIN names n ON n.player_name = regexp_replace(t.player_name, '^\\s+|\\s+$', '', 'g')
+)
+SELECT r.player_name, r.batter_id, r.resolved_id, s.game_year IS NOT NULL AS has_forecast, s.game_year AS season,
+  CASE WHEN s.game_year IS NOT NULL THEN NULL
+       WHEN r.batter_id IS NULL AND r.ids IS NULL THEN 'unknown_name'
+       WHEN r.batter_id IS NULL AND r.ids > 1 THEN 'namesake'
+       WHEN EXISTS (SELECT 1 FROM feat f WHERE f.batter_id = r.resolved_id AND f.game_year = 2022) THEN 'no_id'
+       ELSE 'no_season' END AS reason
+FROM resolved r LEFT JOIN scored s ON s.batter_id = r.resolved_id"""

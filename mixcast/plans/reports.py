@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mixcast.operators import features as fx
 from mixcast.operators import reports as rx
 from mixcast.plans import models
 from mixcast.plans.sql_text import summary_cte
 from mixcast.sources.tables import read_table
+from mixcast.spec import PITCH_MIX, REPORT_YEARS
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,6 +33,21 @@ def projected_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rx.projected_mix_report(models.scored_history(spark, tables_dir))
 
 
+def report_page_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole report page for a batch of requests: every forecast target with every year on offer.
+
+    'next' is what the page sends before a year is chosen; it finds nothing.
+    """
+    targets = read_table(spark, tables_dir, "forecast_targets").select("player_name").distinct()
+    years = F.array(*[F.lit(str(y)) for y in REPORT_YEARS], F.lit("next"))
+    names = rx.carried_names(fx.mapped_rows(read_table(spark, tables_dir, "pitches")))
+    history = models.scored_history(spark, tables_dir).select(
+        "player_name", "batter_id", "game_year", "at_bats", "strikeouts", "home_runs", "walks", "wOBA", "BABIP", "ISO",
+        *[f"{kind}_{g}" for kind in ("pitch_type", "predicted") for g in PITCH_MIX.suffixes],
+    )
+    return rx.report_lookup(targets.select("player_name", F.explode(years).alias("year_text")), names, history)
+
+
 _DISPLAY = r"regexp_replace(player_name, '^(.*),\s*(.*)$', '\2 \1')"
 
 REPORT_CATALOG_SQL = "WITH " + summary_cte() + """, b AS (

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from mixcast.operators import reports as rx
 from mixcast.plans import models, reports
@@ -49,9 +50,12 @@ def test_stat_card_scaling_and_format(spark):
     assert [r["ordinal"] for r in sorted(rows.values(), key=lambda r: r["ordinal"])] == list(range(1, 8))
 
 
-def test_report_lookup_of_missing_batter_is_empty(spark):
-    report = reports.observed_mix_report(spark, data_dir("sf0.001"))
-    assert rx.report_lookup(report, -1, 2024).isEmpty()
+def test_report_lookup_of_missing_batter_has_no_data(spark):
+    report = reports.observed_mix_report(spark, data_dir("sf0.001")).withColumn("game_year", F.col("report_year") - 1)
+    names = report.select(F.lit("Somebody").alias("player_name"), "batter_id", "game_year").distinct()
+    asked = spark.createDataFrame([("Nobody", "2024")], "player_name string, year_text string")
+    found = rx.report_lookup(asked, names, report).collect()
+    assert [(r.has_data, r.batter_id, r.share) for r in found] == [(False, None, None)]
 
 
 # Made-up names for the test: commas, quotes, accents, a line break and NA-like text.
