@@ -23,8 +23,6 @@ from mixcast.llm.text import map_slices, texts_of, word_hashes
 
 # Share of a passage's words that may be changed, left out or added.
 EDIT_PERCENT = 20
-# Shorter passages are everyday phrases.
-LEAST_WORDS = 5
 # At the most edits allowed, these find at least 98 of 100 passages; with fewer edits, nearly all.
 WALKS, SAMPLES, PLACES = 10, 20, 3
 # Benchmark passages that are held by the tasks at a time.
@@ -85,7 +83,7 @@ class Passages:
     """A block of benchmark passages: their words, their runs and the hashes of their walks."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        self.items = [(i, w) for i, text in items if len(w := plain_words(text)) >= LEAST_WORDS]
+        self.items = [(i, w) for i, text in items if (w := plain_words(text))]
         self.edits = [len(w) * EDIT_PERCENT // 100 for _, w in self.items]
         runs: dict[int, dict[int, set[tuple[int, int]]]] = defaultdict(lambda: defaultdict(set))
         buckets: dict[int, set[int]] = defaultdict(set)
@@ -175,7 +173,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Returns one row per document and item: both ids, ``edits`` (words changed, left out or added),
     ``item_words`` and ``similarity`` (1 - edits / item_words). Case and punctuation do not count.
 
-    Null and empty texts match nothing, nor do items of fewer than five words. Repeated documents and
+    Null and empty texts match nothing. An item of fewer than five words has no fifth to spare and matches
+    only as it stands. Repeated documents and
     items are reported once for each id. The benchmark is read in blocks of a fixed number of items,
     each compared with all documents. Other columns are ignored.
     """

@@ -109,20 +109,26 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _predicted(model: Model, cells: np.ndarray, hashes: np.ndarray):
-    """Class probabilities, slot probabilities inside the true class, and the rows of the features in both tables."""
+def _class_step(model: Model, cells: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class probabilities, the true class, and the rows of the features in the class table."""
+    rows = _rows(hashes, len(model.class_rows))
+    return _summed(model.class_rows, rows, model.unit, model.class_bias), cells // SLOTS, rows
+
+
+def _slot_step(model: Model, cells: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slot probabilities inside the true class, the true slot, and the rows of the features in the slot table."""
     classes = cells // SLOTS
-    outer = _rows(hashes, len(model.class_rows))
-    inner = _rows(hashes + (classes + 1).astype(np.uint64) * _MIX[2], len(model.slot_rows))
-    first, second = np.zeros((len(cells), CLASSES), np.float32), np.zeros((len(cells), SLOTS), np.float32)
-    for i in range(len(hashes)):
-        first += model.class_rows.take(outer[i], axis=0)
-        second += model.slot_rows.take(inner[i], axis=0)
-    first *= model.unit
-    second *= model.unit
-    first += model.class_bias
-    second += model.slot_bias.take(classes, axis=0)
-    return _softmax(first), _softmax(second), outer, inner
+    rows = _rows(hashes + (classes + 1).astype(np.uint64) * _MIX[2], len(model.slot_rows))
+    return _summed(model.slot_rows, rows, model.unit, model.slot_bias.take(classes, axis=0)), cells % SLOTS, rows
+
+
+def _summed(weights: np.ndarray, rows: np.ndarray, unit: np.float32, bias: np.ndarray) -> np.ndarray:
+    logits = np.zeros((rows.shape[1], SLOTS), np.float32)
+    for own in rows:
+        logits += weights.take(own, axis=0)
+    logits *= unit
+    logits += bias
+    return _softmax(logits)
 
 
 def log_probabilities(model: Model, cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -130,9 +136,11 @@ def log_probabilities(model: Model, cells: np.ndarray, hashes: np.ndarray) -> np
     out = np.empty(len(cells))
     for i in range(0, len(cells), BATCH_TOKENS):
         c = cells[i : i + BATCH_TOKENS]
-        first, second, _, _ = _predicted(model, c, hashes[:, i : i + BATCH_TOKENS])
-        at = np.arange(len(c))
-        out[i : i + BATCH_TOKENS] = np.log10(first[at, c // SLOTS].astype(float) * second[at, c % SLOTS] + 1e-30)
+        at, chance = np.arange(len(c)), 1.0
+        for step in (_class_step, _slot_step):
+            predicted, true, _ = step(model, c, hashes[:, i : i + BATCH_TOKENS])
+            chance = chance * predicted[at, true].astype(float)
+        out[i : i + BATCH_TOKENS] = np.log10(chance + 1e-30)
     return out
 
 
@@ -142,8 +150,19 @@ def _step(weights: np.ndarray, squares: np.ndarray, met: np.ndarray, rows: np.nd
     ordered = np.sort((rows << _PLACE_BITS | np.arange(len(rows))).astype(np.uint32)).astype(np.int64)
     sorted_rows = ordered >> _PLACE_BITS
     starts = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
-    touched, change = sorted_rows[starts], np.add.reduceat(error.take(ordered & (BATCH_TOKENS - 1), axis=0), starts, axis=0)
-    met[touched] += np.diff(starts, append=len(rows))
+    times = np.diff(starts, append=len(rows))
+    met[sorted_rows[starts]] += times
+    places = ordered & (BATCH_TOKENS - 1)
+    # Most rows are met once in a batch: their error needs no sum.
+    once = starts[times == 1]
+    _move(weights, squares, sorted_rows[once], error.take(places[once], axis=0))
+    often = np.repeat(times > 1, times)
+    if often.any():
+        ends = np.cumsum(times[times > 1])
+        _move(weights, squares, sorted_rows[starts[times > 1]], np.add.reduceat(error.take(places[often], axis=0), np.insert(ends[:-1], 0, 0), axis=0))
+
+
+def _move(weights: np.ndarray, squares: np.ndarray, touched: np.ndarray, change: np.ndarray) -> None:
     squares[touched] += np.einsum("ij,ij->i", change, change) / change.shape[1]
     weights[touched] += change * (LEARNING_RATE / np.sqrt(squares[touched] + 0.1))[:, None]
 
@@ -157,31 +176,29 @@ def _numbers(texts: list[bytes], vocabulary: Vocabulary) -> tuple[list[list[byte
     return tokens, np.concatenate(numbers) if numbers else np.empty(0, np.int64), np.cumsum([0, *map(len, tokens)])
 
 
-def _trainer(start: Model, head, size: int):
+def _trainer(start: Model, head, size: int, slots: bool):
+    """Trains one of the two tables, classes or slots: neither is used in the other's steps, so no task holds both."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, cell_of, _ = head.value
-        tables = np.zeros((2, size, SLOTS), np.float32)
-        model = Model(start.class_bias, start.slot_bias, *tables)
-        squares, met = np.zeros((2, size), np.float32), np.zeros((2, size), np.float32)
+        table, none = np.zeros((size, SLOTS), np.float32), np.zeros((0, SLOTS), np.float32)
+        model = Model(start.class_bias, start.slot_bias, none if slots else table, table if slots else none)
+        squares, met = np.zeros((2, size), np.float32)
+        step = _slot_step if slots else _class_step
         for batch in batches:
             _, numbers, begins = _numbers(texts_of(batch.column("text")), vocabulary)
             every, hashes = cell_of[vocabulary.places(numbers)], _features(numbers, begins)
             for i in range(0, len(every), BATCH_TOKENS):
-                c = every[i : i + BATCH_TOKENS]
-                first, second, outer, inner = _predicted(model, c, hashes[:, i : i + BATCH_TOKENS])
-                at = np.arange(len(c))
-                np.negative(first, out=first)
-                np.negative(second, out=second)
-                first[at, c // SLOTS] += 1
-                second[at, c % SLOTS] += 1
-                for outer_rows, inner_rows in zip(outer, inner):
-                    _step(model.class_rows, squares[0], met[0], outer_rows, first)
-                    _step(model.slot_rows, squares[1], met[1], inner_rows, second)
-        flat, times = tables.reshape(-1, _BLOCK_ROWS, SLOTS), met.reshape(-1, _BLOCK_ROWS)
-        parts = np.flatnonzero(times.any(axis=1))
+                error, true, rows = step(model, every[i : i + BATCH_TOKENS], hashes[:, i : i + BATCH_TOKENS])
+                np.negative(error, out=error)
+                error[np.arange(len(true)), true] += 1
+                for own in rows:
+                    _step(table, squares, met, own, error)
+        flat, times = table.reshape(-1, _BLOCK_ROWS, SLOTS), met.reshape(-1, _BLOCK_ROWS)
+        parts, first = np.flatnonzero(times.any(axis=1)), len(flat) if slots else 0
         for i in range(0, len(parts), _SENT_BLOCKS):
             some = parts[i : i + _SENT_BLOCKS]
-            yield _blocks(some, times[some], flat[some])
+            yield _blocks(some + first, times[some], flat[some])
 
     return run
 
@@ -333,7 +350,8 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
     bias = Model(model.class_bias, model.slot_bias, tables[0, :0], tables[1, :0])
     # Every task sends its own table, so small partitions are trained on together.
     tasks = max(LEAST_TASKS, total // (TOKENS_PER_SENT_ROW * rows))
-    weights = map_slices(train.select("text").coalesce(tasks), _trainer(bias, shared, rows), "part int, times binary, weights binary")
+    texts, kind = train.select("text").coalesce(tasks), "part int, times binary, weights binary"
+    weights = map_slices(texts, _trainer(bias, shared, rows, False), kind).union(map_slices(texts, _trainer(bias, shared, rows, True), kind))
     # Twice, so that no task reads the weights of all training tasks.
     some = weights.repartition(F.col("part"), F.xxhash64("weights") % 32).mapInArrow(_average, weights.schema)
     blocks = tables.reshape(-1, _BLOCK_ROWS, SLOTS)

@@ -86,29 +86,44 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _rare_first(own: list[np.ndarray], values: int) -> list[np.ndarray]:
+    """The numbers of each document's shingles, the rarest in the block first."""
+    rank = np.empty(values, np.int64)
+    rank[np.argsort(np.bincount(np.concatenate(own), minlength=values), kind="stable")] = np.arange(values)
+    return [np.sort(rank[places]) for places in own]
+
+
 def _confirmer(percent: int):
-    """Confirms the links inside one block, or between two blocks, and returns a spanning forest of them."""
-    # Four standard deviations below the expected share of equal coordinates.
-    share = percent / 100
-    agree = COORDINATES * (share - 4 * (share * (1 - share) / COORDINATES) ** 0.5)
+    """Confirms the links inside one block, or between two blocks, and returns a spanning forest of them.
+
+    Two sets that are similar enough share one of their rarest shingles: each has too few others for the
+    overlap they need. Only documents that do are compared, on their full sets, so no link is lost and a
+    text that many documents have in common brings no comparisons.
+    """
 
     def confirm(group: pd.DataFrame) -> pd.DataFrame:
         ids, side = group["id"].to_numpy(), (group["block"] == group["low"]).to_numpy()
         within = bool((group["low"] == group["high"]).iloc[0])
         sets = [shingles(t.encode() if t else b"") for t in group["text"]]
         sizes = np.array([len(s) for s in sets])
-        marks = np.array([signature(s) for s in sets]) if len(sets) > 16 else None
         values, places = np.unique(np.concatenate(sets), return_inverse=True)
-        ends = np.cumsum(sizes)
-        own = [places[e - n : e] for e, n in zip(ends, sizes)]
+        own = _rare_first(np.split(places, np.cumsum(sizes)[:-1]), len(values))
+        rare = [o[: n - -(-percent * n // 100) + 1] for o, n in zip(own, sizes.tolist())]
+        # The documents that hold each rare shingle, in order.
+        held, holders = np.concatenate(rare), np.repeat(np.arange(len(ids)), [len(r) for r in rare])
+        order = np.argsort(held, kind="stable")
+        holders, begins = holders[order], np.searchsorted(held[order], np.arange(len(values) + 1))
         component, present, links = np.arange(len(ids)), np.zeros(len(values), np.int64), []
         for x in range(1, len(ids)):
             could = (component[:x] != component[x]) & (100 * np.minimum(sizes[:x], sizes[x]) >= percent * np.maximum(sizes[:x], sizes[x]))
             if not within:
                 could &= side[:x] != side[x]
-            near = np.flatnonzero(could)
-            if marks is not None and len(near):
-                near = near[(marks[near] == marks[x]).sum(axis=1) >= agree]
+            if not could.any():
+                continue
+            shares = np.zeros(len(ids), bool)
+            for value in rare[x].tolist():
+                shares[holders[begins[value] : begins[value + 1]]] = True
+            near = np.flatnonzero(could & shares[:x])
             if not len(near):
                 continue
             present[own[x]] = 1

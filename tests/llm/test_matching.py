@@ -44,7 +44,8 @@ def test_leaks_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, f"x y {item.upper()} z"), (1, item), (2, None), (3, ""), (None, item), (4, "one two three")], "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, item), (9, None), (10, "one two"), (11, "")], "item_id long, text string")
     got = sorted((r.doc_id or 0, r.item_id, r.edits) for r in benchmark_passages(docs, items).collect())
-    assert got == [(0, 7, 0), (0, 8, 0), (1, 7, 0), (1, 8, 0)]
+    # The item of two words matches as it stands.
+    assert got == [(0, 7, 0), (0, 8, 0), (0, 10, 0), (1, 7, 0), (1, 8, 0), (1, 10, 0), (4, 10, 0)]
     assert benchmark_passages(docs, items.limit(0)).count() == 0
 
 

@@ -77,3 +77,15 @@ def test_empty_table(spark):
 def test_long_chain_is_one_component(spark):
     links = spark.range(1, 500).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in connected_components(links).collect()} == {1}
+
+
+def test_pages_on_one_template_match_brute_force(spark):
+    """Made-up pages that share most of their text: large blocks with many pairs just above and below the threshold."""
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(120)]
+    texts = {}
+    for i in range(400):
+        own = [f"o{rng.randrange(6)}x{k}" for k in range(rng.randint(8, 26))]
+        at = rng.choice([0, 40, 120])
+        texts[i] = " ".join(template[:at] + own + template[at:])
+    check(spark, texts, 85)
