@@ -15,26 +15,34 @@ from mixcast.llm.queries import BYTE_RANKS, QUALITY_THRESHOLD, tokenizer_file
 from mixcast.llm.text import saved
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Column that numbers the rows inside a stage, and the least number of rows without an id of their own.
+ROW, OWN_ROWS = "_row", 1 << 62
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts."""
+    """The documents that the quality classifier accepts; null and empty texts are scored like any other."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scores = quality.quality_scores(docs, quality.fit_quality(docs, labels, F.lit(True)))
-    return _without(docs, scores.where(F.col("score") < QUALITY_THRESHOLD))
+    rows = _with_row(docs)
+    scores = quality.quality_scores(rows, quality.fit_quality(docs, labels, F.lit(True)), id_col=ROW)
+    return _without(rows, scores.where(F.col("score") < QUALITY_THRESHOLD))
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every near-duplicate group, the one with the smallest id. Rows that repeat an id are one document."""
-    copies = near_dedup.near_duplicates(docs).where("NOT kept")
-    # Repeated rows combine before they are dealt out, and the join comes last, where Spark can split a frequent id.
-    once = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
-    return _without(once, copies).union(docs.where("doc_id IS NULL"))
+    """One document of every near-duplicate group, the one with the smallest id; documents without words all stay.
+
+    Of rows that repeat both id and text, one stays. A row whose id is missing or repeated stays only if no
+    other of its group has an id of its own.
+    """
+    rows = _with_row(docs)
+    left = _without(rows, near_dedup.near_duplicates(rows, id_col=ROW).where("NOT kept"), keep_row=True)
+    again = F.col(ROW) >= OWN_ROWS
+    return left.where(~again).union(left.where(again).dropDuplicates([ROW])).drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without benchmark passages."""
-    return _without(docs, decontaminate.benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows = _with_row(docs)
+    return _without(rows, decontaminate.benchmark_passages(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +67,23 @@ STAGES = [
 ]
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones; a row without an id stays."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _with_row(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row: its id, or a hash of id and text where the id is missing or repeated.
+
+    So two texts of one id are judged apart. Only ids are counted, and the few that repeat are joined.
+    """
+    repeated = docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1 OR _id IS NULL").select("_id")
+    # Written, so that Spark knows its size when it chooses how to join it.
+    repeated = saved(repeated.withColumn("_again", F.lit(True)), "repeated-ids")
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + OWN_ROWS
+    joined = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    return joined.select(*docs.columns, F.when(F.col("_again"), own).otherwise(F.col("doc_id").cast("long")).alias(ROW))
+
+
+def _without(rows: DataFrame, rejected: DataFrame, keep_row: bool = False) -> DataFrame:
+    """The documents whose row number is not among the rejected ones."""
+    left = rows.join(rejected.select(ROW).distinct(), ROW, "left_anti").select(*rows.columns)
+    return left if keep_row else left.drop(ROW)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
