@@ -352,8 +352,8 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
     tasks = max(LEAST_TASKS, total // (TOKENS_PER_SENT_ROW * rows))
     texts, kind = train.select("text").coalesce(tasks), "part int, times binary, weights binary"
     weights = map_slices(texts, _trainer(bias, shared, rows, False), kind).union(map_slices(texts, _trainer(bias, shared, rows, True), kind))
-    # Twice, so that no task reads the weights of all training tasks.
-    some = weights.repartition(F.col("part"), F.xxhash64("weights") % 32).mapInArrow(_average, weights.schema)
+    # Twice, so that no task reads the weights of all training tasks, but of about sixteen.
+    some = weights.repartition(F.col("part"), F.pmod(F.xxhash64("weights"), F.lit(-(-tasks // 16)))).mapInArrow(_average, weights.schema)
     blocks = tables.reshape(-1, _BLOCK_ROWS, SLOTS)
     for r in some.repartition("part").mapInArrow(_average, weights.schema).select("part", "weights").toLocalIterator():
         blocks[r.part] = np.frombuffer(r.weights, np.int16).reshape(_BLOCK_ROWS, SLOTS)
