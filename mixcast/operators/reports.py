@@ -132,10 +132,10 @@ def report_lookup(requests: DataFrame, names: DataFrame, report: DataFrame, spec
     asked = requests.select(
         spec.name, "year_text", F.col("year_text").try_cast("int").alias("report_year"), prior_period("year_text").alias(spec.period)
     )
-    pages = report.drop(spec.name).withColumn("has_data", F.lit(True))
+    pages = report.drop(spec.name, "report_year").withColumn("has_data", F.lit(True))
     found = names.join(pages, list(spec.keys))
     joined = asked.join(found, [spec.name, spec.period], "left")
-    shown = [c for c in report.columns if c not in (spec.name, *spec.keys)]
+    shown = [c for c in report.columns if c not in (spec.name, *spec.keys, "report_year")]
     return joined.select(
         spec.name, "year_text", "report_year", F.coalesce("has_data", F.lit(False)).alias("has_data"), spec.entity, *shown
     )

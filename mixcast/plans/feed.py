@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from statistics import NormalDist
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from mixcast.operators.merge import latest_delivery
 from mixcast.operators.quality import PITCH_KEY
 from mixcast.operators.tables import overwrite_table, read_partitioned, upsert_by_key
 from mixcast.plans.sql_text import GROUP_CASE, MAPPED_CODES, features_cte
-from mixcast.session import run_dir
+from mixcast.session import run_dir, shared_dir
 from mixcast.sources.csv import csv_scan
 from mixcast.sources.tables import PITCH_SCHEMA, read_pitches, read_table, table_path
 from mixcast.spec import PITCH_MIX
@@ -150,8 +152,55 @@ def sampled_pooled_mix(
     )
 
 
+def block_sampled_mix(
+    spark: SparkSession, pitches_path: str, abs_error: float = 0.01, confidence: float = 0.99, least_files: int = 30, seed: int = 11
+) -> DataFrame:
+    """Estimate each period's pooled category shares from a random sample of the feed's files.
+
+    Files are read whole and all others not at all, so the sample costs less than the exact answer. Rows
+    of one file are alike (the same days, often the same batters), so the error is judged by how much the
+    files differ, not by the number of rows. Twice as many files are read until every share is within
+    ``abs_error`` at ``confidence``, for each period on ``least_files`` files with rows of it; a period
+    with fewer is read whole and exact.
+    """
+    spec = PITCH_MIX
+    z = NormalDist().inv_cdf(1.0 - (1.0 - confidence) / 2.0)
+    feed = read_pitches(spark, pitches_path)
+    files = sorted(feed.inputFiles())
+    random.Random(seed).shuffle(files)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return fx.mapped_rows(rows).groupBy(spec.period, F.input_file_name().alias("file")).agg(
+            F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(spec.code).isin(*c.codes)).alias(c.suffix) for c in spec.categories]
+        )
+
+    found, used = None, 0
+    if len(files) <= least_files:
+        found, used = counted(feed), len(files)
+    else:
+        shared_dir(spark)
+        # One column of all files: which periods there are to estimate.
+        periods = {r[0] for r in feed.select(spec.period).distinct().collect()}
+    while used < len(files):
+        more = files[used : max(least_files, 2 * used)]
+        counts = counted(read_pitches(spark, [unquote(f) for f in more])).checkpoint()
+        found, used = counts if found is None else found.union(counts), used + len(more)
+        total = Window.partitionBy(spec.period)
+        off = [(F.col(g) - F.col("rows") * F.sum(g).over(total) / F.sum("rows").over(total)) ** 2 for g in spec.suffixes]
+        spread = found.select(spec.period, "rows", *[o.alias(g) for o, g in zip(off, spec.suffixes)]).groupBy(spec.period).agg(
+            F.count(F.lit(1)).alias("files"), *[(F.sqrt(F.sum(g)) / F.sum("rows")).alias(g) for g in spec.suffixes]
+        )
+        left = (1 - used / len(files)) ** 0.5
+        good = {r[spec.period] for r in spread.collect() if r.files >= least_files and all(z * left * r[g] <= abs_error for g in spec.suffixes)}
+        if good >= periods:
+            break
+    per_period = found.groupBy(spec.period).agg(F.sum("rows").alias("sampled_rows"), *[F.sum(g).alias(g) for g in spec.suffixes])
+    rows = [F.struct(F.lit(g).alias("pitch_group"), (F.col(g) / F.col("sampled_rows")).alias("share")) for g in spec.suffixes]
+    return per_period.select(spec.period, "sampled_rows", F.inline(F.array(*rows))).select(spec.period, "pitch_group", "share", "sampled_rows")
+
+
 def sampled_league_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampled_pooled_mix(_pitches(spark, tables_dir))
+    return block_sampled_mix(spark, table_path(tables_dir, "pitches"))
 
 
 def situation_adjusted_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

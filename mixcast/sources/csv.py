@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +36,34 @@ def csv_scan(
     ``multi_line`` parses quoted fields that hold line breaks; it reads each
     file in one task, so leave it off for large feeds without such fields.
 
-    Columns bind by header name, not position: every column is read as text,
-    optionally renamed by ``clean_names``, then cast to the type ``schema``
+    Columns bind by header name, not position: files with the same header are
+    read together, and the results are united by name. Every column is read as
+    text, optionally renamed by ``clean_names``, then cast to the type ``schema``
     gives it, and only those columns are returned. A value that does not fit its
-    type fails the query, as does a file whose header differs from the others.
+    type fails the query, as does a file that lacks a column.
     """
+    whole = None
+    for files in _files_by_header(spark, path):
+        part = _scan_alike(spark, files, schema, clean, multi_line)
+        whole = part if whole is None else whole.unionByName(part)
+    return whole
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path``, grouped by their header row; only the first record of each is read."""
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(16) as pool:
+        for file, header in zip(files, pool.map(lambda f: tuple(spark.read.csv(f, header=True, escape='"').columns), files)):
+            # An empty file has no header and no rows.
+            if header or len(files) == 1:
+                groups[header].append(file)
+    return list(groups.values())
+
+
+def _scan_alike(spark: SparkSession, files: list[str], schema: T.StructType | None, clean: bool, multi_line: bool) -> DataFrame:
     raw = spark.read.csv(
-        path, header=True, nullValue="NA", escape='"', inferSchema=False, enforceSchema=False, multiLine=multi_line, lineSep="\n"
+        files, header=True, nullValue="NA", escape='"', inferSchema=False, enforceSchema=False, multiLine=multi_line, lineSep="\n"
     )
     if clean:
         raw = raw.toDF(*clean_names(raw.columns))

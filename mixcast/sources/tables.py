@@ -116,6 +116,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_pitches(spark: SparkSession, path: str) -> DataFrame:
+def read_pitches(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read a pitch feed (file or folder of Parquet) with the declared pitch schema."""
-    return spark.read.schema(PITCH_SCHEMA).parquet(path)
+    return spark.read.schema(PITCH_SCHEMA).parquet(*([path] if isinstance(path, str) else path))

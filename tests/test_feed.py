@@ -184,3 +184,21 @@ def test_one_read_and_no_wide_rows(spark):
     assert "des:string" not in plan_text(feed.deduped_season_features(spark, tables), "simple")
     for query in (feed.sampled_league_mix, panel.targets_missing_latest):
         assert plan_text(query(spark, tables), "simple").count("pitches.parquet") == 1
+
+
+def test_a_sample_of_files_is_enough_in_repeated_draws(spark):
+    """400 small files, each of a few days, so that rows of one file are alike."""
+    from mixcast.session import run_dir
+    from mixcast.sources.tables import read_pitches
+
+    path = run_dir(spark, "sample-test")
+    feed._pitches(spark, data_dir("sf0.1")).drop("des").withColumn("des", F.lit(None).cast("string")).repartitionByRange(400, "game_date").write.parquet(path)
+    exact = {(r.game_year, r.pitch_group): r for r in feed.block_sampled_mix(spark, path, least_files=1000).collect()}
+    assert sum(r.sampled_rows for r in exact.values()) == 3 * read_pitches(spark, path).where(F.col("pitch_type").isin(*feed.PITCH_MIX.all_codes)).count()
+    fewer = 0
+    for seed in range(4):
+        got = feed.block_sampled_mix(spark, path, abs_error=0.02, seed=seed).collect()
+        assert {(r.game_year, r.pitch_group) for r in got} == set(exact)
+        assert all(abs(r.share - exact[r.game_year, r.pitch_group].share) <= 0.02 for r in got)
+        fewer += sum(r.sampled_rows for r in got) < 0.6 * sum(r.sampled_rows for r in exact.values())
+    assert fewer == 4

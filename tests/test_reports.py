@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mixcast.operators import reports as rx
 from mixcast.plans import models, reports
@@ -127,3 +128,14 @@ def test_projected_mix_report_has_a_titled_row_per_group(spark):
     assert [(r["category"], r["label"]) for r in rows] == [("Fastballs", "50 %"), ("Breaking Balls", "30 %"), ("Off-Speed Pitches", "20 %")]
     assert {(r["report_year"], r["title"]) for r in rows} == {(2024, "Jane Doe Projected Pitch Mix in 2024")}
     assert sum(r["share"] for r in rows) == pytest.approx(1)
+
+
+def test_csv_files_may_order_their_columns_differently(spark, tmp_path):
+    (tmp_path / "one file.csv").write_text('GAME PK,Walks,Name\n1,2,"a, b"\n')
+    (tmp_path / "two.csv").write_text("Name,GAME PK,Walks\nc,3,NA\n")
+    (tmp_path / "three.csv").write_text("Walks,Name,GAME PK,More\n5,d,4,x\n")
+    schema = T.StructType([T.StructField("game_pk", T.LongType()), T.StructField("walks", T.IntegerType()), T.StructField("name", T.StringType())])
+    assert sorted(map(tuple, csv_scan(spark, str(tmp_path), schema).collect())) == [(1, 2, "a, b"), (3, None, "c"), (4, 5, "d")]
+    (tmp_path / "four.csv").write_text("Name,GAME PK\ne,9\n")
+    with pytest.raises(ValueError, match="walks"):
+        csv_scan(spark, str(tmp_path), schema)
