@@ -15,10 +15,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixcast.llm.text import saved
+from mixcast.llm.text import in_sample, saved
 
 CODES = 32
-# Vectors that the codebooks are fitted on; all vectors are indexed.
+# About how many vectors the codebooks are fitted on, picked by hash; all vectors are indexed.
 FIT_ROWS = 20_000
 # Share of the true neighbours whose cells the queries are to visit; checked on vectors of the sample.
 RECALL, CHECKED_QUERIES = 0.95, 300
@@ -111,7 +111,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
         return spark.createDataFrame([], f"query_id long, rank int, `{id_col}` long, score double")
     rows = rows.where(F.size("v") == lengths.n)
     half = (lengths.n + 1) // 2
-    sample = np.array([r.v for r in rows.orderBy(F.xxhash64("id")).select("v").limit(FIT_ROWS).collect()])
+    sample = rows.where(in_sample(FIT_ROWS / lengths["count"], "id", "v")).select("v").distinct()
+    # Sorted, so that every run fits the same codebooks.
+    sample = np.unique([r.v for r in sample.collect()], axis=0)
     fitted = codebook(sample[:, :half]), codebook(sample[:, half:])
     share, books = needed_share(sample, fitted, k), spark.sparkContext.broadcast(fitted)
 

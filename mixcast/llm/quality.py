@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixcast.llm.text import map_slices, texts_of, word_hashes, words
+from mixcast.llm.text import in_sample, map_slices, texts_of, word_hashes, words
 
 WORD_FEATURES = 1 << 14
 STEPS = 32
@@ -24,7 +24,7 @@ FACTORS = 8
 # Passes over the training rows: at most so many, and none after one whose mean loss is this low.
 EPOCHS, SETTLED_LOSS = 12, 0.002
 BATCH_ROWS = 64
-# The most labelled rows that the model is fitted on; beyond it, those with the smallest hash.
+# About how many labelled rows the model is fitted on; of more, a sample picked by hash.
 TRAINING_ROWS = 20_000
 _MARKS = np.zeros(256, np.int64)
 _MARKS[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = 1
@@ -119,12 +119,18 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
                 size_col: str = "n_chars", label_col: str = "quality", rows: int = TRAINING_ROWS) -> FactorisationMachine:
-    """Fit on the labelled documents for which ``learn`` holds, on at most ``rows`` of them."""
+    """Fit on the labelled documents for which ``learn`` holds: all of them, or about ``rows`` if there are more.
+
+    Rows that repeat id, text and label count once, so one document repeated many times takes one place.
+    """
     marked = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).distinct()
-    chosen = marked.join(docs.where(learn).select(F.col(id_col).alias("id")), "id").orderBy(F.xxhash64("id"), "label").limit(rows)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(size_col).cast("double").alias("size"))
-    sample = texts.join(F.broadcast(chosen), "id").select("label", "text", "size")
+    texts = docs.where(learn).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(size_col).cast("double").alias("size"))
+    labelled = marked.join(texts.select("id").distinct(), "id").count()
+    # Thinned out before the join, so that few texts are moved.
+    chosen = texts.where(in_sample(rows / max(1, labelled), "id"))
+    sample = chosen.join(marked, "id").dropDuplicates(["id", "label", "text"]).select("label", "text", "size")
     found = map_slices(sample, _described, "label int, at binary, values binary").collect()
+    found.sort(key=lambda r: (r["at"], r["values"], r["label"]))  # every run learns in the same order
     return fit([(np.frombuffer(r["at"], np.int32), np.frombuffer(r["values"], np.float32)) for r in found], np.array([r["label"] for r in found], float))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -55,6 +55,11 @@ def small_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield from small_slices(batch.slice(half))
 
 
+def in_sample(share: float, *keys: str) -> Column:
+    """Whether a row is in a sample of about this share, picked by a hash of its keys: no sorting, the same in every run."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) < int(min(1.0, share) * (1 << 53))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back: cuts the lineage."""
     path = run_dir(df.sparkSession, name)

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from mixcast.llm.decontaminate import Passages, benchmark_passages, edits_inside
@@ -63,3 +64,17 @@ def test_neighbours_match_brute_force(spark):
         mine = [r for r in got if r.query_id == query]
         assert [r.vec_id for r in mine] == order and [r["rank"] for r in mine] == list(range(1, 11))
     assert nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_recall_of_the_index_on_many_vectors(spark):
+    """Clustered vectors, so many that a query visits only part of the cells."""
+    rng = np.random.default_rng(5)
+    x = (rng.normal(size=(200, 16))[rng.integers(200, size=24_000)] + 0.5 * rng.normal(size=(24_000, 16))).round(4)
+    vectors = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(x)), "embedding": list(x)}))
+    got = nearest_neighbours(vectors, F.col("vec_id") % 400 == 0).toPandas().groupby("query_id").vec_id.agg(set)
+    found = 0
+    for query in range(0, len(x), 400):
+        distance = ((x - x[query]) ** 2).sum(axis=1)
+        distance[query] = np.inf
+        found += len(got[query] & set(np.argsort(distance)[:10].tolist()))
+    assert len(got) == 60 and found >= 0.9 * 600

@@ -1,4 +1,6 @@
-from mixcast.llm.main_text import extract_main_text, main_text
+import numpy as np
+
+from mixcast.llm.main_text import content_lines, extract_main_text, main_text
 from mixcast.llm.warc import parse_records, read_captures, write_archives
 
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
@@ -16,6 +18,37 @@ def test_article_text_is_whole_and_alone():
     assert main_text(PAGE % f"<div>{ARTICLE}</div>") == TEXT
 
 
+def test_article_is_found_whatever_its_elements_are_called():
+    for wrapper in ("<div class='content has-sidebar'>%s</div>", "<div class='widget'>%s</div>", "<form>%s</form>", "<nav>%s", "<div><div>%s</div></div>"):
+        assert main_text(PAGE % wrapper % f"<article>{ARTICLE}</article>") == TEXT, wrapper
+    assert main_text(PAGE % f"<div class='content has-sidebar'>{ARTICLE}</div>") == TEXT
+    # Nothing names the advert or the article here.
+    bare = "<nav><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul></nav><div>Buy now.</div><div>%s</div><footer>2024</footer>"
+    assert main_text(bare % (ARTICLE * 3)) == "\n".join([TEXT] * 3)
+
+
+def test_every_article_of_a_page_stays():
+    both = f"<article>{ARTICLE * 5}</article><div class='ad'>Buy now.</div><article><p>A shorter second article, but one with enough words to count.</p>{ARTICLE}</article>"
+    assert main_text(PAGE % both) == "\n".join([TEXT] * 5 + ["A shorter second article, but one with enough words to count.", TEXT])
+
+
+def test_lines_of_running_text_stand_out_from_links():
+    sizes, tags = np.array([4, 5, 4, 5, 200, 30, 180, 6, 4, 5, 4]), np.array([3, 3, 3, 3, 1, 1, 2, 4, 3, 3, 3])
+    content = content_lines(sizes, tags)
+    assert content[4:7].all() and not content[:2].any() and not content[-2:].any()
+
+
+def test_pages_without_an_article_are_empty():
+    for part in ("<nav>menu</nav>", "<div class='ad'>A notice of one sentence, longer than others.</div>", "<article></article>", "<script>var a = 1</script>"):
+        assert main_text(PAGE % part) == "", part
+
+
+def test_no_pages(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string, text string, n_chars int")
+    got = extract_main_text(pages)
+    assert got.columns == ["page_id", "url", "text", "n_chars"] and got.count() == 0
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "plain words"), (4, "u", "<nav>menu</nav>"), (4, "u", "<p>a<p>b"), (5, "u", "<p>" + "x " * 90_000)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 AS text")).collect()
