@@ -142,6 +142,31 @@ def choice_confidence(errors: DataFrame, models: tuple[str, ...], redraws: int =
     )
 
 
+def with_margins(forecast: DataFrame, held_out: DataFrame, share: float = 0.9, spec: MixSpec = PITCH_MIX) -> DataFrame:
+    """One row per forecast and category: the projected share and the range that it should fall in.
+
+    The margin of a category is the smallest number that at least ``share`` of the errors in ``held_out`` do
+    not exceed; without such rows, it is null. ``low`` and ``high`` stay between 0 and 1.
+    """
+    errors = {g: f"abs(response_{g} - predicted_{g})" for g in spec.suffixes}
+    found = held_out.agg(
+        F.count(F.lit(1)).alias("pairs"),
+        *[F.expr(f"percentile_disc({share}D) WITHIN GROUP (ORDER BY {e})").alias(g) for g, e in errors.items()],
+    ).first()
+    rows = [
+        F.struct(F.lit(g).alias("pitch_group"), F.col(f"predicted_{g}").alias("projected"), F.lit(found[g]).cast("double").alias("margin"))
+        for g in spec.suffixes
+    ]
+    # With a null margin, greatest and least would fall back to the bound.
+    known = F.col("margin").isNotNull()
+    return forecast.select(spec.entity, F.inline(F.array(*rows))).select(
+        "*",
+        F.when(known, F.greatest(F.col("projected") - F.col("margin"), F.lit(0.0))).alias("low"),
+        F.when(known, F.least(F.col("projected") + F.col("margin"), F.lit(1.0))).alias("high"),
+        F.lit(found.pairs).cast("long").alias("test_pairs"),
+    )
+
+
 def category_error(backtest: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
     """Per split and category: RMSE, mean absolute error and bias of the share forecasts."""
     errs = [

@@ -264,6 +264,15 @@ def mix_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_job(spark, tables_dir, run_dir(spark, "mix_forecast"))
 
 
+def forecast_with_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The boosted forecast of every scored batter, with the margin that held for 90% of the batters it was not fitted on."""
+    totals = season_tables(spark, tables_dir)
+    model = boosted_model(spark, tables_dir, totals)
+    scoring = px.scoring_set(fx.features_from_totals(totals), read_table(spark, tables_dir, "forecast_targets"))
+    held_out = mx.boosted_predictions(model, _pairs(totals).where(F.col("split") == "test"))
+    return px.with_margins(mx.boosted_predictions(model, scoring), held_out)
+
+
 def forecast_target_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every forecast target, whether it gets a forecast, from which season, and if not, why."""
     targets, pitches = (read_table(spark, tables_dir, name) for name in ("forecast_targets", "pitches"))
