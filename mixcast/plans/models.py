@@ -17,12 +17,13 @@ from pyspark.sql import types as T
 from mixcast.operators import features as fx
 from mixcast.operators import models as mx
 from mixcast.operators import panel as px
-from mixcast.operators.tables import file_state
+from mixcast.operators import rest_of_season as rs
+from mixcast.operators.tables import file_state, rebalanced
 from mixcast.plans.sql_text import features_cte, summary_cte
 from mixcast.session import run_dir, shared_dir
 from mixcast.sources.csv import read_summary_csv, write_sorted_csv, write_summary_csv
 from mixcast.sources.tables import read_table, table_path
-from mixcast.spec import FORECAST_PERIOD, PITCH_MIX, TRAIN_PERIOD, BoostParams
+from mixcast.spec import FORECAST_PERIOD, LATEST_PERIOD, PITCH_MIX, TRAIN_PERIOD, BoostParams
 
 SPEC = PITCH_MIX
 KEYS = [SPEC.entity, SPEC.period]
@@ -273,6 +274,25 @@ def forecast_with_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return px.with_margins(mx.boosted_predictions(model, scoring), held_out)
 
 
+def write_rest_of_season(spark: SparkSession, tables_dir: str, out: str, month: int | None = None) -> DataFrame:
+    """Write each batter's forecast for the rest of the latest season, one folder per month it was made after.
+
+    With ``month``, only that month's forecasts are made again, and those of all others stay. Returns all
+    forecasts at ``out``, read back.
+    """
+    shared_dir(spark)
+    counts = rs.monthly_counts(read_table(spark, tables_dir, "pitches")).checkpoint()
+    forecasts = rs.rest_of_season(counts, LATEST_PERIOD)
+    chosen = forecasts if month is None else forecasts.where(F.col("month") == month)
+    writer = rebalanced(chosen, ("month",)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("month").parquet(out)
+    return spark.read.schema(forecasts.schema).parquet(out).select(*forecasts.columns)
+
+
+def rest_of_season_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_rest_of_season(spark, tables_dir, run_dir(spark, "rest_of_season"))
+
+
 def forecast_target_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every forecast target, whether it gets a forecast, from which season, and if not, why."""
     targets, pitches = (read_table(spark, tables_dir, name) for name in ("forecast_targets", "pitches"))
