@@ -6,11 +6,10 @@ predictor is null on every training row); the fill values are frozen into a
 ``SQLTransformer`` stage so a saved model scores new rows exactly as it scored
 the training rows.
 
-* Softmax: multinomial logistic regression fitted on fractional shares. Each
-  training pair is expanded into one row per category, weighted by that
-  category's share; the weighted log-loss of the expanded rows equals the
-  cross-entropy of the shares, so MLlib's weighted fit maximises
-  sum_g share_g * log p_g without any custom optimiser.
+* Softmax: multinomial logistic regression fitted on fractional shares. Newton
+  steps maximise sum_g share_g * log p_g. Each step is one pass over the pairs,
+  which adds up first and second derivatives, and the fit ends when the
+  probabilities have settled. The result is MLlib's own model class.
 * Boosted: one squared-error boosted regressor per category, fitted
   concurrently (one Spark job stream per thread): it starts from the training
   mean and adds the learning rate times each round's MLlib regression tree,
@@ -25,14 +24,17 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import numpy as np
 
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices, Vectors
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,34 +158,71 @@ def fit_boosted(
     return PipelineModel(stages=[*prep, *sums, score, normalize_stage("raw", "predicted", spec)])
 
 
+def softmax_stage(beta: np.ndarray) -> LogisticRegressionModel:
+    """MLlib's multinomial model with given coefficients: one row per category but the first, intercept first.
+
+    MLlib's Python API can load or fit such a model but not build one from
+    coefficients, so its JVM constructor is called.
+    """
+    sc = SparkContext.getOrCreate()
+    whole = np.vstack([np.zeros(beta.shape[1]), beta])
+    k, d = whole.shape
+    built = sc._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        f"softmax_{uuid.uuid4().hex[:12]}",
+        _py2java(sc, Matrices.dense(k, d - 1, whole[:, 1:].ravel(order="F"))),
+        _py2java(sc, Vectors.dense(whole[:, 0])),
+        k,
+        True,
+    )
+    return LogisticRegressionModel(built).setFeaturesCol(FEATURES)
+
+
+def _newton_step(information: Information) -> np.ndarray:
+    """The step to the maximum of the quadratic that fits here; the shortest one where several lead there."""
+    scale = np.sqrt(np.diag(information.hessian))
+    scale[scale == 0] = 1.0
+    inverse = np.linalg.pinv(information.hessian / np.outer(scale, scale), rcond=1e-11, hermitian=True)
+    return (inverse @ (information.gradient.ravel() / scale) / scale).reshape(information.gradient.shape)
+
+
 def fit_softmax(
-    train: DataFrame, max_iter: int = 300, tol: float = 1e-10, spec: MixSpec = PITCH_MIX
+    train: DataFrame, max_steps: int = 100, tolerance: float = 1e-6, spec: MixSpec = PITCH_MIX
 ) -> PipelineModel:
     """Multinomial logistic regression of next period's shares; intercepts, no penalty.
 
+    A Newton step that lowers the likelihood is halved until it does not. The
+    fit ends when no training row's probability moves by more than
+    ``tolerance``. With fewer pairs than predictors, or shares of 0, the
+    coefficients have no unique optimum, but the probabilities settle all the
+    same. Without training pairs all categories are equally likely.
+
     Returns a PipelineModel adding ``probability``; use ``softmax_predictions``.
+    Its last stage holds the number of steps taken as ``maxIter``.
     """
+    shared_dir(train.sparkSession)
     columns = predictor_columns(spec)
-    means = training_means(train, columns)
-    prep = [imputer_stage(means), assembler_stage(columns)]
-    prepared = PipelineModel(stages=prep).transform(train)
-    classes = [
-        F.struct(F.lit(float(k)).alias("label"), F.col(f"response_{g}").alias("weight"))
-        for k, g in enumerate(spec.suffixes)
-    ]
-    expanded = prepared.select(FEATURES, F.inline(F.array(*classes))).filter(F.col("weight") > 0)
-    lr = LogisticRegression(
-        featuresCol=FEATURES,
-        labelCol="label",
-        weightCol="weight",
-        family="multinomial",
-        regParam=0.0,
-        elasticNetParam=0.0,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-    )
-    return PipelineModel(stages=prep + [lr.fit(expanded)])
+    prep = [imputer_stage(training_means(train, columns)), assembler_stage(columns)]
+    prepared = PipelineModel(stages=prep).transform(train).select(FEATURES, *[f"response_{g}" for g in spec.suffixes])
+    prepared = prepared.checkpoint(eager=True)
+
+    beta = np.zeros((len(spec.suffixes) - 1, len(columns) + 1))
+    here = information(softmax_stage(beta).transform(prepared), spec)
+    steps = 0
+    while steps < max_steps:
+        steps += 1
+        step = _newton_step(here)
+        # To first order, no probability moves by more than half the root of this product.
+        if np.sqrt(max(0.0, float((step * here.gradient).sum()))) / 2 <= tolerance:
+            beta = beta + step
+            break
+        there = information(softmax_stage(beta + step).transform(prepared), spec)
+        # Sums differ in their last digits from run to run.
+        least = here.log_likelihood - 1e-12 * abs(here.log_likelihood)
+        while not there.log_likelihood >= least:
+            step = step / 2
+            there = information(softmax_stage(beta + step).transform(prepared), spec)
+        beta, here = beta + step, there
+    return PipelineModel(stages=[*prep, softmax_stage(beta)._set(maxIter=steps)])
 
 
 def softmax_predictions(model: PipelineModel, df: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
@@ -226,14 +265,29 @@ def _aliased_terms(gram: np.ndarray, tol: float = 1e-9) -> list[bool]:
     return aliased
 
 
-def _information_parts(features_col: str, prob_col: str, weight_col: str, n_classes: int, n_features: int):
-    """mapInPandas function: per partition, the partial sums of the information matrix.
+class Information(NamedTuple):
+    """Derivatives of the log-likelihood at a softmax fit, over all rows.
+
+    ``gradient`` has one row per category but the first, intercept first;
+    ``hessian`` is the negative second derivative in the same order, and
+    ``gram`` the sum of x x' over the design rows x.
+    """
+
+    hessian: np.ndarray
+    gradient: np.ndarray
+    gram: np.ndarray
+    log_likelihood: float
+    pairs: int
+
+
+def _information_parts(n_classes: int, n_features: int):
+    """mapInPandas function: per partition, the partial sums of ``Information``.
 
     For a row with design x (intercept first), probabilities p and total
     weight w, the negative log-likelihood's Hessian in the coefficients of
     classes 1..K-1 (class 0 is the baseline class) is w * (diag(q) - q q') kron x x',
-    with q = p[1:]. Also sums the gradient w * (y - p) kron x and the Gram
-    matrix x x'. Emits one row per matrix entry: (part, index, value).
+    with q = p[1:], and the gradient is (y - w * q) kron x. Emits one row per
+    entry: (part, index, value).
     """
     d = n_features + 1
     m = (n_classes - 1) * d
@@ -241,36 +295,62 @@ def _information_parts(features_col: str, prob_col: str, weight_col: str, n_clas
     def parts(batches):
         import pandas as pd
 
-        hess = np.zeros((m, m))
-        grad = np.zeros(n_classes * d)
+        hess = np.zeros((n_classes - 1, d, n_classes - 1, d))
+        grad = np.zeros((n_classes - 1, d))
         gram = np.zeros((d, d))
+        fit = np.zeros(2)
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.column_stack([np.ones(len(pdf)), np.stack(pdf[features_col].to_numpy())])
-            p = np.stack(pdf[prob_col].to_numpy())
+            x = np.column_stack([np.ones(len(pdf)), np.stack(pdf[FEATURES].to_numpy())])
+            p = np.stack(pdf["p"].to_numpy())
             y = np.stack(pdf["labels"].to_numpy())
-            w = pdf[weight_col].to_numpy(dtype=float)
+            w = y.sum(axis=1)
             q = p[:, 1:]
             gram += (x * w[:, None]).T @ x
-            grad += np.einsum("nk,nd->kd", (y - p) * w[:, None], x).ravel()
+            grad += (y[:, 1:] - w[:, None] * q).T @ x
+            with np.errstate(divide="ignore"):
+                fit += np.log(p[y > 0]) @ y[y > 0], len(pdf)
             for a in range(n_classes - 1):
-                for b in range(a, n_classes - 1):
-                    c = (q[:, a] * ((a == b) - q[:, b])) * w
-                    block = (x * c[:, None]).T @ x
-                    hess[a * d:(a + 1) * d, b * d:(b + 1) * d] = hess[a * d:(a + 1) * d, b * d:(b + 1) * d] + block
-                    if a != b:
-                        hess[b * d:(b + 1) * d, a * d:(a + 1) * d] = hess[b * d:(b + 1) * d, a * d:(a + 1) * d] + block.T
-        frames = [
-            pd.DataFrame({"part": "hessian", "idx": np.arange(m * m), "value": hess.ravel()}),
-            pd.DataFrame({"part": "gradient", "idx": np.arange(grad.size), "value": grad}),
-            pd.DataFrame({"part": "gram", "idx": np.arange(d * d), "value": gram.ravel()}),
-        ]
-        yield pd.concat(frames, ignore_index=True)
+                for b in range(n_classes - 1):
+                    hess[a, :, b] += (x * (q[:, a] * ((a == b) - q[:, b]) * w)[:, None]).T @ x
+        sums = {"hessian": hess.reshape(m, m), "gradient": grad, "gram": gram, "fit": fit}
+        yield pd.concat([pd.DataFrame({"part": name, "idx": np.arange(v.size), "value": v.ravel()}) for name, v in sums.items()])
 
     return parts
 
 
+def information(scored: DataFrame, spec: MixSpec = PITCH_MIX) -> Information:
+    """The derivatives at a fit, from rows with features, responses and the fit's ``probability``.
+
+    The matrices are summed per partition in numpy and added up by one Spark
+    aggregate; only (K-1)^2 (P+1)^2 numbers reach the driver, whatever the
+    number of rows.
+    """
+    k, d = len(spec.suffixes), len(predictor_columns(spec)) + 1
+    m = (k - 1) * d
+    labels = F.array(*[F.coalesce(F.col(f"response_{g}").cast("double"), F.lit(0.0)) for g in spec.suffixes])
+    rows = scored.select(
+        vector_to_array(FEATURES).alias(FEATURES), vector_to_array("probability").alias("p"), labels.alias("labels")
+    )
+    sums = (
+        rows.mapInPandas(_information_parts(k, d - 1), "part string, idx long, value double")
+        .groupBy("part", "idx")
+        .agg(F.sum("value").alias("value"))
+        .toPandas()
+    )
+    parts = {"hessian": np.zeros(m * m), "gradient": np.zeros(m), "gram": np.zeros(d * d), "fit": np.zeros(2)}
+    for name, own in sums.groupby("part"):
+        parts[name][own["idx"]] = own["value"]
+    return Information(
+        parts["hessian"].reshape(m, m),
+        parts["gradient"].reshape(k - 1, d),
+        parts["gram"].reshape(d, d),
+        float(parts["fit"][0]),
+        int(parts["fit"][1]),
+    )
+
+
 def softmax_summary(model: PipelineModel, train: DataFrame, spec: MixSpec = PITCH_MIX) -> DataFrame:
     """Coefficients of the softmax fit against the first category, with standard errors.
 
@@ -279,67 +359,22 @@ def softmax_summary(model: PipelineModel, train: DataFrame, spec: MixSpec = PITC
     ``aliased`` for terms that are linear combinations of others (their
     standard error is null), the score (gradient) at the fit, and the
     log-likelihood sum_i sum_g response_g * log p_g of the training rows.
-
-    The matrices are summed per partition in numpy and added up by one Spark
-    aggregate; only (K-1)^2 (P+1)^2 numbers reach the driver, whatever the
-    number of rows.
     """
     spark = train.sparkSession
     columns = predictor_columns(spec)
     lr = model.stages[-1]
-    k = len(spec.suffixes)
-    p_dim = len(columns)
-    coef = lr.coefficientMatrix.toArray()
-    intercept = lr.interceptVector.toArray()
+    k, d = len(spec.suffixes), len(columns) + 1
+    m = (k - 1) * d
     # Differences against the first category; probabilities do not change.
-    beta = np.column_stack([intercept, coef])
+    beta = np.column_stack([lr.interceptVector.toArray(), lr.coefficientMatrix.toArray()])
     beta = beta[1:] - beta[0]
+    fit = information(model.transform(train), spec)
 
-    scored = model.transform(train)
-    labels = F.array(*[F.col(f"response_{g}").cast("double") for g in spec.suffixes])
-    rows = scored.select(
-        vector_to_array(FEATURES).alias(FEATURES),
-        vector_to_array("probability").alias("p"),
-        labels.alias("labels"),
-        F.aggregate(labels, F.lit(0.0), lambda acc, v: acc + v).alias("w"),
-    )
-    loglik = rows.select(
-        F.sum(
-            F.aggregate(
-                F.arrays_zip("labels", "p"),
-                F.lit(0.0),
-                lambda acc, e: acc + F.when(e["labels"] > 0, e["labels"] * F.log(e["p"])).otherwise(F.lit(0.0)),
-            )
-        ).alias("ll"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-
-    sums = (
-        rows.mapInPandas(
-            _information_parts(FEATURES, "p", "w", k, p_dim),
-            "part string, idx long, value double",
-        )
-        .groupBy("part", "idx")
-        .agg(F.sum("value").alias("value"))
-        .collect()
-    )
-    d = p_dim + 1
-    m = (k - 1) * d
-    hess = np.zeros(m * m)
-    grad = np.zeros(k * d)
-    gram = np.zeros(d * d)
-    for r in sums:
-        {"hessian": hess, "gradient": grad, "gram": gram}[r["part"]][r["idx"]] = r["value"]
-    hess = hess.reshape(m, m)
-    gram = gram.reshape(d, d)
-    # Gradient against the first category's parameters, to match beta.
-    grad = grad.reshape(k, d)[1:]
-
-    aliased = _aliased_terms(gram)
+    aliased = _aliased_terms(fit.gram)
     keep = [c * d + j for c in range(k - 1) for j in range(d) if not aliased[j]]
     se = np.full(m, np.nan)
     if keep:
-        cov = np.linalg.pinv(hess[np.ix_(keep, keep)])
+        cov = np.linalg.pinv(fit.hessian[np.ix_(keep, keep)])
         se[keep] = np.sqrt(np.clip(np.diag(cov), 0.0, None))
 
     terms = ["(Intercept)"] + columns
@@ -349,7 +384,7 @@ def softmax_summary(model: PipelineModel, train: DataFrame, spec: MixSpec = PITC
             s = None if aliased[j] or np.isnan(se[c * d + j]) else float(se[c * d + j])
             b = float(beta[c, j])
             out.append(
-                (g, term, j, b, s, (b / s) if s else None, bool(aliased[j]), float(grad[c, j]))
+                (g, term, j, b, s, (b / s) if s else None, bool(aliased[j]), float(fit.gradient[c, j]))
             )
     schema = (
         "category string, term string, term_index int, coefficient double, std_error double, "
@@ -357,9 +392,9 @@ def softmax_summary(model: PipelineModel, train: DataFrame, spec: MixSpec = PITC
     )
     return spark.createDataFrame(out, schema).select(
         "*",
-        F.lit(float(loglik["ll"])).alias("log_likelihood"),
-        F.lit(int(loglik["n"])).cast("long").alias("train_pairs"),
-        F.lit(int(lr.summary.totalIterations) if lr.hasSummary else None).cast("int").alias("iterations"),
+        F.lit(fit.log_likelihood).alias("log_likelihood"),
+        F.lit(fit.pairs).cast("long").alias("train_pairs"),
+        F.lit(lr.getMaxIter()).cast("int").alias("iterations"),
     )
 
 

@@ -80,7 +80,7 @@ def softmax_model(spark: SparkSession, tables_dir: str, totals: DataFrame | None
         train = px.next_period_pairs(fx.features_from_totals(t)).filter(F.col("split") == "train")
         return mx.fit_softmax(train)
 
-    return _cached_fit(spark, tables_dir, ("softmax", 300), fit)
+    return _cached_fit(spark, tables_dir, ("softmax",), fit)
 
 
 def _pairs(totals: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
@@ -37,11 +38,35 @@ def test_softmax_probabilities_score_and_aliasing(spark):
     assert len(summary) == 2 * 36
     aliased = {r["term"] for r in summary if r["aliased"]}
     assert "pitch_type_os" in aliased and all(r["std_error"] is None for r in summary if r["aliased"])
-    # The score (gradient of the log-likelihood) is about 0 at the optimum.
+    # The score (gradient of the log-likelihood) is 0 at the optimum, also with fewer pairs than predictors.
     for r in summary:
-        if r["term"] not in ("pitches", "at_bats"):
-            assert abs(r["score"]) < 1e-3, r
-    assert summary[0]["log_likelihood"] < 0
+        assert abs(r["score"]) < 1e-5, r
+    assert summary[0]["log_likelihood"] < 0 and 0 < summary[0]["iterations"] < 50
+
+
+def test_softmax_finds_the_optimum_of_an_iterative_fit(spark):
+    train = _pairs(spark, "sf0.1").filter(F.col("split") == "train")
+    model = mx.fit_softmax(train)
+    mine = {r["batter_id"]: r for r in mx.softmax_predictions(model, train).collect()}
+    shares = F.array(*[F.struct(F.lit(float(i)).alias("label"), F.col(f"response_{g}").alias("weight")) for i, g in enumerate(G)])
+    expanded = PipelineModel(stages=model.stages[:-1]).transform(train).select("features", F.inline(shares)).filter("weight > 0")
+    other = LogisticRegression(weightCol="weight", family="multinomial", maxIter=1000, tol=1e-13).fit(expanded)
+    for r in mx.softmax_predictions(PipelineModel(stages=[*model.stages[:-1], other]), train).collect():
+        for g in G:
+            assert mine[r["batter_id"]][f"predicted_{g}"] == pytest.approx(r[f"predicted_{g}"], abs=1e-4)
+    path = run_dir(spark, "softmax-test")
+    mx.save_model(model, path)
+    again = mx.load_model(path)
+    assert_same_rows(spark_rows(mx.softmax_predictions(model, train)), spark_rows(mx.softmax_predictions(again, train)), rel=0, abs_tol=0)
+    steps = mx.softmax_summary(again, train).first()["iterations"]
+    assert steps == mx.softmax_summary(model, train).first()["iterations"] < 20
+
+
+def test_softmax_without_pairs_is_uniform(spark):
+    pairs = _pairs(spark, "sf0.001")
+    model = mx.fit_softmax(pairs.limit(0))
+    for r in mx.softmax_predictions(model, pairs).collect():
+        assert [r[f"predicted_{g}"] for g in G] == pytest.approx([1 / 3] * 3)
 
 
 def test_boosted_without_rounds_is_the_training_mean(spark):
