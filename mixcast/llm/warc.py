@@ -14,14 +14,16 @@ import gzip
 import hashlib
 from base64 import b32encode
 from collections.abc import Iterator
+from io import BytesIO
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcast.llm.text import checkpointed
+from mixcast.llm.text import SLICE_BYTES, SLICE_ROWS, checkpointed
 
-# Records of one archive file, which is read by one task.
+# Records of one archive file. A task writes its own files, so none holds more than one task reads of the pages.
 RECORDS_PER_FILE = 10_000
 CRLF = "\r\n"
 _RECORD = "type string, record_id string, concurrent_to string, target_uri string, refers_to string, digest string, length long, payload binary, fields map<string,string>"
@@ -95,25 +97,27 @@ def write_archives(
     lines.write.option("compression", "gzip").option("lineSep", CRLF * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (lower-case names) and content of every record in an uncompressed archive."""
-    at = 0
-    while (begin := data.find(b"WARC/", at)) >= 0:
-        end = data.index(b"\r\n\r\n", begin)
-        lines = data[begin:end].decode().split(CRLF)[1:]
-        headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        at = end + 4 + int(headers["content-length"])
-        yield headers, data[end + 4 : at]
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers (lower-case names) and content of every record of an uncompressed archive, read one by one."""
+    while line := archive.readline():
+        if line.startswith(b"WARC/"):
+            headers = {}
+            while line := archive.readline().strip():
+                name, _, value = line.decode().partition(":")
+                headers[name.strip().lower()] = value.strip()
+            yield headers, archive.read(int(headers["content-length"]))
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of archives, in batches bounded by rows and bytes: an archive is never unpacked as a whole."""
     names = ["type", "record_id", "concurrent_to", "target_uri", "refers_to", "digest", "length", "payload", "fields"]
     kinds = [*[pa.string()] * 6, pa.int64(), pa.binary(), pa.map_(pa.string(), pa.string())]
     for batch in batches:
         for content in batch.column("content"):
             data = content.as_py()
-            rows = []
-            for h, body in parse_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
+            archive = BytesIO(data)
+            rows, held = [], 0
+            for h, body in parse_records(gzip.open(archive) if data[:2] == b"\x1f\x8b" else archive):
                 payload, fields = None, []
                 if h["warc-type"] == "response":
                     payload = body.partition(b"\r\n\r\n")[2]
@@ -121,9 +125,10 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     fields = [(k.strip(), v.strip()) for k, _, v in (x.partition(":") for x in body.decode().split(CRLF) if x)]
                 digest = h.get("warc-payload-digest", "").removeprefix("sha1:") if payload is None else b32encode(hashlib.sha1(payload).digest()).decode()
                 rows.append((h["warc-type"], h["warc-record-id"], h.get("warc-concurrent-to"), h.get("warc-target-uri"), h.get("warc-refers-to"), digest, None if payload is None else len(payload), payload, fields))
-                if len(rows) == 500:
+                held += len(body)
+                if len(rows) == SLICE_ROWS or held > SLICE_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-                    rows = []
+                    rows, held = [], 0
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 

@@ -1,7 +1,12 @@
+import gzip
+from io import BytesIO
+
 import numpy as np
+import pyarrow as pa
 
 from mixcast.llm.main_text import content_lines, extract_main_text, main_text
-from mixcast.llm.warc import parse_records, read_captures, write_archives
+from mixcast.llm.text import SLICE_BYTES
+from mixcast.llm.warc import _parsed, parse_records, read_captures, write_archives
 
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <header><h1>Site name</h1></header><nav><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul></nav>
@@ -69,6 +74,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert got[4].response.digest == got[1].response.digest and got[4].response.refers_to == got[1].response.record_id
 
 
+def test_an_archive_is_read_in_small_batches():
+    page = b"x" * (SLICE_BYTES // 3)
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <%d>\r\nContent-Length: %d\r\n\r\n\r\n\r\n%s\r\n\r\n"
+    data = gzip.compress(b"".join(record % (i, len(page) + 4, page) for i in range(10)), 1)
+    got = list(_parsed(iter([pa.RecordBatch.from_pydict({"content": [data]})])))
+    assert [b.num_rows for b in got] == [3, 3, 3, 1]
+    assert [x for b in got for x in b.column("record_id").to_pylist()] == [f"<{i}>" for i in range(10)]
+    assert all(x == page for b in got for x in b.column("payload").to_pylist())
+
+
 def test_small_payloads_are_stored_each_time(spark, tmp_path):
     docs = spark.createDataFrame([(1, "a", "x"), (2, "b", "x")], "page_id long, url string, html string")
     write_archives(docs, f"{tmp_path}/warc", least_bytes=2)
@@ -77,4 +92,4 @@ def test_small_payloads_are_stored_each_time(spark, tmp_path):
 
 def test_records_follow_their_length():
     data = b"WARC/1.1\r\nContent-Length: 4\r\nX: a:b\r\n\r\nWARC\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
-    assert list(parse_records(data)) == [({"content-length": "4", "x": "a:b"}, b"WARC"), ({"content-length": "0"}, b"")]
+    assert list(parse_records(BytesIO(data))) == [({"content-length": "4", "x": "a:b"}, b"WARC"), ({"content-length": "0"}, b"")]
