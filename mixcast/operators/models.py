@@ -218,7 +218,11 @@ def fit_softmax(
         there = information(softmax_stage(beta + step).transform(prepared), spec)
         # Sums differ in their last digits from run to run.
         least = here.log_likelihood - 1e-12 * abs(here.log_likelihood)
+        halvings = 0
         while not there.log_likelihood >= least:
+            halvings += 1
+            if halvings > 40:
+                raise ArithmeticError("no step raises the likelihood: is a predictor or response not finite?")
             step = step / 2
             there = information(softmax_stage(beta + step).transform(prepared), spec)
         beta, here = beta + step, there
