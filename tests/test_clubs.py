@@ -111,3 +111,14 @@ def test_model_queries_on_the_small_tables(spark):
     chosen = models.model_choice_confidence(spark, tables).collect()
     board = {r.model: r.test_rmse for r in models.model_leaderboard(spark, tables).collect()}
     assert {r.model: r.test_rmse for r in chosen} == board and sum(r.win_share for r in chosen) == pytest.approx(1)
+
+
+def test_redraws_are_not_shuffled_to_meet_their_pairs(spark):
+    """The join of the draws is a broadcast, whatever size Spark takes the pairs for."""
+    errors = spark.createDataFrame([("a", i, 2022, "test", 1.0) for i in range(3)], "model string, batter_id long, game_year int, split string, sq_error double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert "BroadcastHashJoin" in plan_text(px.choice_confidence(errors, ("a", "b"), redraws=10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
