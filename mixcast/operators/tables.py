@@ -9,6 +9,9 @@ from mixcast.operators.merge import latest_delivery, merge_rows
 from mixcast.operators.quality import PITCH_KEY
 from mixcast.session import run_dir
 
+# Partitions that a task writes to at once before it sorts the rest of its rows.
+OPEN_FILES = 32
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -49,12 +52,20 @@ def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     """Replace the whole table at ``path``; a rerun never leaves rows of an earlier run.
 
     The write stays map-only: meant for a few partition values (a status and a
-    season), where each scan task writes a few files of useful size.
+    season), where each scan task writes a few files of useful size. A task
+    keeps the files of up to ``OPEN_FILES`` partitions open and writes rows as
+    they come, so it need not hold and sort all its rows first.
     """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, OPEN_FILES)
+    try:
+        writer.parquet(path)
+    finally:
+        conf.set(setting, before)
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

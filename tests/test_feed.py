@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from mixcast.operators.tables import overwrite_table
 from mixcast.plans import feed
+from mixcast.session import run_dir
 from mixcast.sources.tables import table_path
 from tests.helpers import assert_same_rows, data_dir, run_sql, spark_rows
 
@@ -202,3 +204,20 @@ def test_a_sample_of_files_is_enough_in_repeated_draws(spark):
         assert all(abs(r.share - exact[r.game_year, r.pitch_group].share) <= 0.02 for r in got)
         fewer += sum(r.sampled_rows for r in got) < 0.6 * sum(r.sampled_rows for r in exact.values())
     assert fewer == 4
+
+
+def test_partitioned_write_does_not_sort_a_task_s_rows(spark, monkeypatch):
+    """Rows go to the open files of their partitions; the session's own setting is back afterwards."""
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(setting), type(spark.range(0).write).parquet
+
+    def noting(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(0).write), "parquet", noting)
+    out = run_dir(spark, "overwrite-test")
+    rows = spark.range(100).selectExpr("id", "id % 7 AS part")
+    overwrite_table(rows, out, ("part",))
+    assert seen[0] >= 7 and spark.conf.get(setting) == before
+    assert sorted(map(tuple, spark.read.parquet(out).select("id", "part").collect())) == [(i, i % 7) for i in range(100)]
