@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mixcast.operators import features as fx
 from mixcast.operators.tables import RunFolders, path_exists, replace_partitions, upsert_by_key
-from mixcast.sources.tables import PITCH_SCHEMA
+from mixcast.sources.tables import stream_pitches
 from mixcast.spec import PITCH_MIX, MixSpec
 
 
@@ -51,7 +51,7 @@ def upsert_features(spark: SparkSession, updated_totals: DataFrame, table: str,
 
 
 def start_feed_merge(
-    spark: SparkSession, source_dir: str, table: str, checkpoint: str, files_per_trigger: int = 8
+    spark: SparkSession, source_dir: str, table: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Merge the pitch files that landed in ``source_dir`` into the one-row-per-pitch table, then stop.
 
@@ -59,8 +59,7 @@ def start_feed_merge(
     batch. A batch that was cut off runs again under its number and leaves the
     same rows, so none is lost or doubled.
     """
-    stream = spark.readStream.schema(PITCH_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
-
+    stream = stream_pitches(spark, source_dir, files_per_trigger)
     made = RunFolders(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -78,24 +77,20 @@ def start_feature_refresh(
     source_dir: str,
     table: str,
     checkpoint: str,
-    files_per_trigger: int = 8,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     spec: MixSpec = PITCH_MIX,
 ) -> StreamingQuery:
     """Start the refresh stream from Parquet pitch files landing in ``source_dir``.
 
-    Files are taken oldest first, ``files_per_trigger`` per micro-batch. With
+    Files are taken oldest first: all that have landed in one micro-batch, or
+    ``files_per_trigger`` in each. With
     ``available_now`` the query processes what has landed and stops; otherwise
     it runs every ``processing_time`` until stopped. Restarting with the same
     ``checkpoint`` resumes after the last committed batch.
     """
-    stream = (
-        spark.readStream.schema(PITCH_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
-
+    stream = stream_pitches(spark, source_dir, files_per_trigger)
     made = RunFolders(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

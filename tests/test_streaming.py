@@ -42,3 +42,14 @@ def test_replaying_an_update_changes_nothing(spark):
     upsert_features(spark, totals.filter(F.col("game_year") == 2022), table, f"{table}-merged/2")
     assert_same_rows(spark_rows(read_feature_table(spark, table)), first)
     assert_same_rows(first, spark_rows(fx.season_features(raw)))
+
+
+def test_a_backlog_is_taken_in_as_one_batch(spark):
+    """The season table is rewritten once for all files that have landed."""
+    raw = read_table(spark, data_dir("sf0.001"), "pitches")
+    base = run_dir(spark, "stream-test")
+    raw.repartition(12).write.parquet(f"{base}/landing")
+    query = start_feature_refresh(spark, f"{base}/landing", f"{base}/features", f"{base}/ckpt")
+    query.awaitTermination()
+    assert {p["batchId"] for p in query.recentProgress if p["numInputRows"]} == {0}
+    assert_same_rows(spark_rows(read_feature_table(spark, f"{base}/features")), spark_rows(fx.season_features(raw)))
