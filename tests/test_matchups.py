@@ -53,3 +53,19 @@ def test_margin_covers_nine_in_ten_errors(spark, pairs):
             continue
         assert r.margin == sorted(e[i] for e in errors)[math.ceil(pairs * 9 / 10) - 1]
         assert (r.low, r.high) == (max(0.0, r.projected - r.margin), min(1.0, r.projected + r.margin))
+
+
+def test_hitters_behind_enough_clubmates_meet_no_pitcher(spark):
+    """Made-up clubs with many equal values; the lineups are those of a comparison of all hitters."""
+    rng = random.Random(5)
+    hitters = [(team, team * 1000 + i, *[rng.randrange(12) / 16 for _ in range(3)]) for team in (1, 2) for i in range(400)]
+    table = spark.createDataFrame(hitters, "team_id int, batter_id long, avg_woba_fb double, avg_woba_bb double, avg_woba_os double")
+    assert ux.contenders(table, 9).count() < 300
+    mixes = [(100 + i, *m) for i, m in enumerate([(1.0, 0.0, 0.0), (0.0, 0.0, 1.0), (0.5, 0.25, 0.25), (0.125, 0.875, 0.0)])]
+    got = ux.best_lineups(spark.createDataFrame(mixes, "pitcher_id long, share_fb double, share_bb double, share_os double"), table).collect()
+    wanted = set()
+    for pitcher, *shares in mixes:
+        for team in (1, 2):
+            order = sorted((-sum(a * b for a, b in zip(shares, w)), i) for t, i, *w in hitters if t == team)
+            wanted |= {(pitcher, team, place, i, -v) for place, (v, i) in enumerate(order[:9], 1)}
+    assert {tuple(r) for r in got} == wanted and len(got) == 72
