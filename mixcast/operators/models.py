@@ -44,6 +44,8 @@ from mixcast.session import shared_dir
 from mixcast.spec import PITCH_MIX, BoostParams, MixSpec
 
 FEATURES = "features"
+# Training rows that one task of a boosting round handles.
+ROWS_PER_TASK = 50_000
 
 
 def training_means(train: DataFrame, columns: list[str]) -> dict[str, float]:
@@ -125,6 +127,16 @@ def _boost_one(
     return base, trees
 
 
+def gathered(rows: DataFrame, per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Checkpointed ``rows`` in as few partitions as hold ``per_task`` rows each.
+
+    Boosting runs thousands of short jobs over the same rows. However many
+    partitions the joins before it left, each job starts only the tasks that
+    the number of rows calls for.
+    """
+    return rows.repartition(max(1, -(-rows.count() // per_task))).checkpoint(eager=True)
+
+
 def fit_boosted(
     train: DataFrame, params: BoostParams = BoostParams(), spec: MixSpec = PITCH_MIX
 ) -> PipelineModel:
@@ -143,7 +155,7 @@ def fit_boosted(
     prepared = PipelineModel(stages=prep).transform(train).select(
         FEATURES, *[f"response_{g}" for g in spec.suffixes]
     )
-    prepared = prepared.checkpoint(eager=True)
+    prepared = gathered(prepared.checkpoint(eager=True))
 
     def fit_one(g: str):
         return _boost_one(prepared, f"response_{g}", f"_tree_{g}_", params)

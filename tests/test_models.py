@@ -210,3 +210,17 @@ def test_only_targets_without_a_forecast_are_reported(spark):
     forecast = spark.createDataFrame([(1,), (2,), (3,), (5,)], "BATTER_ID long")
     left = models.unforecast_targets(targets, forecast, pitches).collect()
     assert sorted(r["player_name"] for r in left) == ["B, b", "D, d", "E, e"]
+
+
+def test_boosting_rounds_start_no_more_tasks_than_their_rows_need(spark, monkeypatch):
+    """Made-up training rows in six partitions: every category is boosted on a single one that holds them all."""
+    seen = []
+
+    def noting(prepared, label, prefix, params):
+        seen.append((prepared.rdd.getNumPartitions(), prepared.count()))
+        return 0.5, []
+
+    monkeypatch.setattr(mx, "_boost_one", noting)
+    columns = [F.col("id").cast("double").alias(c) for c in [*fx.predictor_columns(), *(f"response_{g}" for g in G)]]
+    mx.fit_boosted(spark.range(60).repartition(6).select(*columns))
+    assert seen == [(1, 60)] * 3
