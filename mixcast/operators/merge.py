@@ -14,6 +14,9 @@ from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampTyp
 
 from mixcast.operators.quality import PITCH_KEY
 
+# Repeated keys are marked by one of 2^28 bits, 32 MB in all, however many there are.
+MARK_BITS = 28
+
 
 def newest_first(version: Column, dtype: DataType) -> Column:
     """A value that is smallest for the latest ``version``."""
@@ -48,6 +51,29 @@ def latest_delivery(rows: DataFrame, key: tuple[str, ...] = PITCH_KEY, version:
     return latest.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in rows.columns])
 
 
+def latest_whole_rows(rows: DataFrame, key: tuple[str, ...] = PITCH_KEY, version: str = "loaded_at") -> DataFrame:
+    """``latest_delivery`` for wide rows, most of which were delivered once.
+
+    A first pass shuffles nothing but a hash of each key and marks the hashes
+    that several rows share in a bitmap of bounded size, which every task gets.
+    Rows without a mark are the only ones of their key and stay where they are;
+    only the others go through the merge. Where two keys share a bit, a row is
+    merged that need not be, which changes nothing.
+    """
+    mark = F.shiftrightunsigned(F.xxhash64(*key), 64 - MARK_BITS)
+    repeated = rows.select(F.xxhash64(*key).alias("_hash")).groupBy("_hash").count().where("count > 1")
+    slot = F.shiftrightunsigned("_hash", 64 - MARK_BITS)
+    marks = repeated.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_marks")
+    )
+    place = F.bitmap_bit_position(mark).cast("int")
+    byte = F.conv(F.hex(F.substring("_marks", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, place.bitwiseAND(7)) == 1, F.lit(False))
+    found = rows.join(F.broadcast(marks), F.bitmap_bucket_number(mark) == F.col("_bucket"), "left")
+    once, several = (found.where(which).select(*rows.columns) for which in (~marked, marked))
+    return once.union(latest_delivery(several, key, version))
+
+
 def merge_rows(target: DataFrame, batch: DataFrame, key: tuple[str, ...] = PITCH_KEY) -> DataFrame:
     """Upsert ``batch`` into ``target`` by key; the latest delivery wins on either side."""
     return latest_delivery(target.unionByName(batch), key)

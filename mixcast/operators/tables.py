@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcast.operators.merge import latest_delivery, merge_rows
+from mixcast.operators.merge import latest_whole_rows, merge_rows
 from mixcast.operators.quality import PITCH_KEY
 from mixcast.session import run_dir
 
@@ -124,7 +124,7 @@ def upsert_by_key(
     """
     if not path_exists(spark, table):
         # Nothing to lose yet: a rerun of the first batch writes the table anew.
-        overwrite = rebalanced(latest_delivery(batch, key), partition_by).write.mode("overwrite")
+        overwrite = rebalanced(latest_whole_rows(batch, key), partition_by).write.mode("overwrite")
         overwrite.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(table)
         return
     merged = merged or run_dir(spark, "merged-batch")

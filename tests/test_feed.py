@@ -221,3 +221,24 @@ def test_partitioned_write_does_not_sort_a_task_s_rows(spark, monkeypatch):
     overwrite_table(rows, out, ("part",))
     assert seen[0] >= 7 and spark.conf.get(setting) == before
     assert sorted(map(tuple, spark.read.parquet(out).select("id", "part").collect())) == [(i, i % 7) for i in range(100)]
+
+
+def test_only_pitches_delivered_again_are_merged_by_key(spark, tmp_path, monkeypatch):
+    """Made-up feed: 500 pitches that were delivered once beside those with copies and later deliveries."""
+    from mixcast.operators import merge
+    from mixcast.operators.tables import upsert_by_key
+
+    key, seen, latest = ("game_pk", "at_bat_number", "pitch_number"), [], merge.latest_delivery
+
+    def noting(rows, *args):
+        seen.append(rows.count())
+        return latest(rows, *args)
+
+    monkeypatch.setattr(merge, "latest_delivery", noting)
+    single = spark.range(500).selectExpr("id + 10 AS game_pk", "1L AS at_bat_number", "1L AS pitch_number", "timestamp'2022-06-01' AS loaded_at", "'FF' AS pitch_type", "90D AS release_speed")
+    upsert_by_key(spark, _made_up_feed(spark).union(single), str(tmp_path / "table"), key=key, partition_by=("at_bat_number",))
+    stored = spark.read.parquet(str(tmp_path / "table")).select(*_COLUMNS)
+    assert seen == [len(_ROWS)]
+    assert stored.where("game_pk >= 10").exceptAll(single).count() == 0 and stored.count() == 503
+    rows = [(*r[:3], None if r[3] is None else str(r[3]), *r[4:]) for r in stored.where("game_pk < 10").orderBy(*key).collect()]
+    assert rows == _latest_by_sorting(_ROWS)
