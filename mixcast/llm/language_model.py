@@ -17,9 +17,9 @@ and the counts of all others are joined.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixcast.llm.text import map_slices, saved, texts_of, words
+from mixcast.llm.text import ended_words, map_slices, saved
 
 CLASSES = SLOTS = 32
 CELLS = CLASSES * SLOTS
@@ -43,15 +43,15 @@ UNIT = np.float32(1 / 1024)
 # Words whose counts are broadcast to every task.
 HEAD_WORDS = 1 << 17
 SMOOTHING = 0.1
-# Words counted in a task before the counts are handed on.
-COUNTER_WORDS = 400_000
+# Bytes of words that a task counts before it hands the counts on.
+COUNTED_BYTES = 1 << 26
 _PLACE_BITS = 12
 BATCH_TOKENS = 1 << _PLACE_BITS
 LEARNING_RATE = 0.15
-# Stands for the end of a text; no word is empty.
-END = b""
 # Stands for the places before a text.
 START = -1
+# Weight rows that are changed together.
+_CACHED_ROWS = 512
 # Weight rows that are sent together.
 _BLOCK_ROWS = 512
 _SENT_BLOCKS = 64
@@ -65,8 +65,14 @@ class Vocabulary(dict):
         super().__init__((word, i) for i, word in enumerate(words))
         self.size = size
 
-    def __missing__(self, word: bytes) -> int:
-        return self.size + crc32(word) * SHARED_CELLS + crc32(word[-2:]) % SHARED_CELLS
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """The number of each word; every distinct one is looked up once."""
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.get, distinct, repeat(-1)), np.int64, len(distinct))
+        other = np.flatnonzero(numbers < 0)
+        numbers[other] = [self.size + crc32(word) * SHARED_CELLS + crc32(word[-2:]) % SHARED_CELLS for word in distinct[other]]
+        return numbers[encoded.indices.to_numpy()]
 
     def places(self, numbers: np.ndarray) -> np.ndarray:
         """Where each number stands in a table of the frequent words followed by the shared cells."""
@@ -103,32 +109,28 @@ def _rows(hashes: np.ndarray, size: int) -> np.ndarray:
     return (hashes * _MIX[0] >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    np.exp(np.minimum(logits, 60, out=logits), out=logits)
-    logits /= (logits @ np.ones(logits.shape[1], np.float32))[:, None]
-    return logits
-
-
-def _class_step(model: Model, cells: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class probabilities, the true class, and the rows of the features in the class table."""
+def _class_step(model: Model, cells: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The odds of the classes and their sums, the true class, and the rows of the features in the class table."""
     rows = _rows(hashes, len(model.class_rows))
-    return _summed(model.class_rows, rows, model.unit, model.class_bias), cells // SLOTS, rows
+    return *_odds(model.class_rows, rows, model.unit, model.class_bias), cells // SLOTS, rows
 
 
-def _slot_step(model: Model, cells: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slot probabilities inside the true class, the true slot, and the rows of the features in the slot table."""
+def _slot_step(model: Model, cells: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The odds of the slots inside the true class and their sums, the true slot, and the rows of the features in the slot table."""
     classes = cells // SLOTS
     rows = _rows(hashes + (classes + 1).astype(np.uint64) * _MIX[2], len(model.slot_rows))
-    return _summed(model.slot_rows, rows, model.unit, model.slot_bias.take(classes, axis=0)), cells % SLOTS, rows
+    return *_odds(model.slot_rows, rows, model.unit, model.slot_bias.take(classes, axis=0)), cells % SLOTS, rows
 
 
-def _summed(weights: np.ndarray, rows: np.ndarray, unit: np.float32, bias: np.ndarray) -> np.ndarray:
-    logits = np.zeros((rows.shape[1], SLOTS), np.float32)
-    for own in rows:
+def _odds(weights: np.ndarray, rows: np.ndarray, unit: np.float32, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What a softmax divides, and by what: scoring needs the quotient of the true outcome only."""
+    logits = weights.take(rows[0], axis=0).astype(np.float32, copy=False)
+    for own in rows[1:]:
         logits += weights.take(own, axis=0)
     logits *= unit
     logits += bias
-    return _softmax(logits)
+    odds = np.exp(np.minimum(logits, 60, out=logits), out=logits)
+    return odds, odds @ np.ones(SLOTS, np.float32)
 
 
 def log_probabilities(model: Model, cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -138,42 +140,47 @@ def log_probabilities(model: Model, cells: np.ndarray, hashes: np.ndarray) -> np
         c = cells[i : i + BATCH_TOKENS]
         at, chance = np.arange(len(c)), 1.0
         for step in (_class_step, _slot_step):
-            predicted, true, _ = step(model, c, hashes[:, i : i + BATCH_TOKENS])
-            chance = chance * predicted[at, true].astype(float)
+            odds, sums, true, _ = step(model, c, hashes[:, i : i + BATCH_TOKENS])
+            chance = chance * (odds[at, true] / sums).astype(float)
         out[i : i + BATCH_TOKENS] = np.log10(chance + 1e-30)
     return out
 
 
-def _step(weights: np.ndarray, squares: np.ndarray, met: np.ndarray, rows: np.ndarray, error: np.ndarray) -> None:
-    """One adaptive gradient step on the rows of one feature that a batch touched."""
+def _step(weights: np.ndarray, squares: np.ndarray, met: np.ndarray, rows: np.ndarray, error: np.ndarray, norms: np.ndarray) -> None:
+    """One adaptive gradient step on the rows of one feature that a batch touched; ``norms`` are those of the errors."""
     # Row and place in one number: sorting it is faster than sorting places by row.
-    ordered = np.sort((rows << _PLACE_BITS | np.arange(len(rows))).astype(np.uint32)).astype(np.int64)
-    sorted_rows = ordered >> _PLACE_BITS
-    starts = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
+    ordered = np.sort(rows.astype(np.uint32) << _PLACE_BITS | np.arange(len(rows), dtype=np.uint32))
+    sorted_rows, places = ordered >> _PLACE_BITS, (ordered & (BATCH_TOKENS - 1)).astype(np.int64)
+    starts = np.flatnonzero(np.concatenate([[True], sorted_rows[1:] != sorted_rows[:-1]]))
     times = np.diff(starts, append=len(rows))
-    met[sorted_rows[starts]] += times
-    places = ordered & (BATCH_TOKENS - 1)
+    touched, first = sorted_rows[starts].astype(np.int64), places[starts]
+    met[touched] += times.astype(np.float32)
     # Most rows are met once in a batch: their error needs no sum.
-    once = starts[times == 1]
-    _move(weights, squares, sorted_rows[once], error.take(places[once], axis=0))
-    often = np.repeat(times > 1, times)
-    if often.any():
-        ends = np.cumsum(times[times > 1])
-        _move(weights, squares, sorted_rows[starts[times > 1]], np.add.reduceat(error.take(places[often], axis=0), np.insert(ends[:-1], 0, 0), axis=0))
+    change, square = error.take(first, axis=0), norms.take(first)
+    often = np.flatnonzero(times > 1)
+    if len(often):
+        n = times[often]
+        sums = np.add.reduceat(error.take(places[np.repeat(times > 1, times)], axis=0), np.cumsum(n) - n, axis=0)
+        change[often], square[often] = sums, _norms(sums)
+    square += squares.take(touched)
+    squares[touched] = square
+    change *= (LEARNING_RATE / np.sqrt(square + 0.1))[:, None]
+    whole, changed = _whole_rows(weights), _whole_rows(change)
+    # Few rows at a time, so that they are still in the processor's cache when they are written.
+    for i in range(0, len(touched), _CACHED_ROWS):
+        some = touched[i : i + _CACHED_ROWS]
+        change[i : i + _CACHED_ROWS] += weights.take(some, axis=0)
+        whole[some] = changed[i : i + _CACHED_ROWS]
 
 
-def _move(weights: np.ndarray, squares: np.ndarray, touched: np.ndarray, change: np.ndarray) -> None:
-    squares[touched] += np.einsum("ij,ij->i", change, change) / change.shape[1]
-    weights[touched] += change * (LEARNING_RATE / np.sqrt(squares[touched] + 0.1))[:, None]
+def _norms(errors: np.ndarray) -> np.ndarray:
+    """The mean square of each row."""
+    return np.einsum("ij,ij->i", errors, errors) / errors.shape[1]
 
 
-def _numbers(texts: list[bytes], vocabulary: Vocabulary) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
-    """The tokens of every text, the numbers of all of them, and where each text begins among these."""
-    tokens = [words(text) for text in texts]
-    for own in tokens:
-        own.append(END)
-    numbers = [np.fromiter(map(vocabulary.__getitem__, own), np.int64, len(own)) for own in tokens]
-    return tokens, np.concatenate(numbers) if numbers else np.empty(0, np.int64), np.cumsum([0, *map(len, tokens)])
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """The rows of a table as single elements, which numpy writes faster to given places than rows of numbers."""
+    return table.view(f"V{table.strides[0]}").ravel()
 
 
 def _trainer(start: Model, head, size: int, slots: bool):
@@ -186,14 +193,16 @@ def _trainer(start: Model, head, size: int, slots: bool):
         squares, met = np.zeros((2, size), np.float32)
         step = _slot_step if slots else _class_step
         for batch in batches:
-            _, numbers, begins = _numbers(texts_of(batch.column("text")), vocabulary)
+            tokens, begins = ended_words(batch.column("text"))
+            numbers = vocabulary.numbers(tokens)
             every, hashes = cell_of[vocabulary.places(numbers)], _features(numbers, begins)
             for i in range(0, len(every), BATCH_TOKENS):
-                error, true, rows = step(model, every[i : i + BATCH_TOKENS], hashes[:, i : i + BATCH_TOKENS])
-                np.negative(error, out=error)
+                error, sums, true, rows = step(model, every[i : i + BATCH_TOKENS], hashes[:, i : i + BATCH_TOKENS])
+                error /= -sums[:, None]
                 error[np.arange(len(true)), true] += 1
+                norms = _norms(error)
                 for own in rows:
-                    _step(table, squares, met, own, error)
+                    _step(table, squares, met, own, error, norms)
         flat, times = table.reshape(-1, _BLOCK_ROWS, SLOTS), met.reshape(-1, _BLOCK_ROWS)
         parts, first = np.flatnonzero(times.any(axis=1)), len(flat) if slots else 0
         for i in range(0, len(parts), _SENT_BLOCKS):
@@ -229,19 +238,19 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
+    held: list[pa.Array] = []
+    size = 0
 
     def out() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        return pa.RecordBatch.from_arrays(pa.chunked_array(held).value_counts().flatten(), ["word", "n"])
 
     for batch in batches:
-        for text in texts_of(batch.column("text")):
-            counts.update(words(text))
-            counts[END] += 1
-            if len(counts) > COUNTER_WORDS:
-                yield out()
-                counts.clear()
-    if counts:
+        held.append(ended_words(batch.column("text"))[0])
+        size += held[-1].nbytes
+        if size > COUNTED_BYTES:
+            yield out()
+            held, size = [], 0
+    if held:
         yield out()
 
 
@@ -277,24 +286,22 @@ def _scorer(learned, head, mass: np.ndarray):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            tokens, numbers, begins = _numbers(texts_of(batch.column("text")), vocabulary)
+            tokens, begins = ended_words(batch.column("text"))
+            numbers = vocabulary.numbers(tokens)
             places, known = vocabulary.places(numbers), numbers < vocabulary.size
             cells, logs = cell_of[places], log_of[places]
             shared = cells >= CELLS - SHARED_CELLS
             chances = log_probabilities(model, cells, _features(numbers, begins))
             chances[shared] += logs[shared] - mass[cells[shared] - (CELLS - SHARED_CELLS)]
-            unlisted = np.flatnonzero(~known)
-            owners = np.searchsorted(begins, unlisted, side="right") - 1
-            rare: list[Counter] = [Counter() for _ in tokens]
-            for i, at in zip(owners.tolist(), (unlisted - begins[owners]).tolist()):
-                rare[i][tokens[i][at]] += 1
-            columns = (
-                np.diff(begins), np.add.reduceat(known.astype(np.int64), begins[:-1]), np.add.reduceat(logs, begins[:-1]), np.add.reduceat(chances, begins[:-1]),
-                [list(r) for r in rare], [list(r.values()) for r in rare],
-            )
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64()))
+            # Text and word in one number: each pair is listed once, in order of text.
+            rare, owners = tokens.filter(pa.array(~known)).dictionary_encode(), np.repeat(np.arange(batch.num_rows), np.diff(begins))[~known]
+            distinct = max(1, len(rare.dictionary))
+            pairs, times = np.unique(owners * distinct + rare.indices.to_numpy(), return_counts=True)
+            ends = pa.array(np.searchsorted(pairs, np.arange(batch.num_rows + 1) * distinct), pa.int32())
+            columns = np.diff(begins), *(np.add.reduceat(c, begins[:-1]) for c in (known.astype(np.int64), logs, chances))
+            lists = (pa.ListArray.from_arrays(ends, values) for values in (rare.dictionary.take(pa.array(pairs % distinct)), pa.array(times)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("held_out"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                [batch.column("id"), batch.column("held_out"), *map(pa.array, columns), *lists],
                 ["id", "held_out", "n_tokens", "n_head", "head_base", "head_score", "rare", "times"],
             )
 

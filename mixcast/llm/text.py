@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -26,6 +27,20 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def ended_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The ``words`` of all texts of a string column, each text followed by the empty word, and where each text begins among them.
+
+    The places end with the number of words. Null is the empty text.
+    """
+    texts = pc.ascii_lower(column.cast(pa.binary()).view(pa.string()).fill_null(""))
+    # The space added to each text leaves an empty part behind it, as other white space does before the first word.
+    parts = pc.ascii_split_whitespace(pc.binary_join_element_wise(texts, "", " "))
+    found, ends = parts.flatten().view(pa.binary()), parts.offsets.to_numpy()
+    kept = pc.binary_length(found).to_numpy() > 0
+    kept[ends[1:] - 1] = True
+    return found.filter(pa.array(kept)), np.insert(np.cumsum(kept), 0, 0)[ends]
+
+
 def word_hashes(tokens: list[bytes]) -> np.ndarray:
     """A 64-bit hash of every word, the same in every process."""
     return np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))

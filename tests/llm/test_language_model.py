@@ -3,10 +3,12 @@ import random
 from collections import Counter
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mixcast.llm.language_model import language_model_scores
+from mixcast.llm.language_model import Vocabulary, language_model_scores
+from mixcast.llm.text import ended_words, words
 from tests.helpers import data_dir
 
 
@@ -68,3 +70,26 @@ def test_no_rows_and_no_training_rows(spark):
     assert language_model_scores(docs.limit(0), F.lit(False)).count() == 0
     only = language_model_scores(docs, F.lit(True)).first()
     assert (only.n_tokens, only.n_known, only.train_tokens, only.base_score) == (3, 0, 0, 0.0)
+
+
+def test_all_texts_are_split_at_once_as_each_one_is():
+    texts = [" a  B ", "", "x", None, " \t\n", "a\x1cb\x0bc\xa0D\x00e\x85f \u00c9", "last\r\n"]
+    alone = [[*words((t or "").encode()), b""] for t in texts]
+    for column in (pa.array(texts), pa.array(["cut off", *texts])[1:]):
+        found, begins = ended_words(column)
+        assert [found[a:b].to_pylist() for a, b in zip(begins[:-1], begins[1:])] == alone
+    assert ended_words(pa.array([], pa.string()))[1].tolist() == [0]
+
+
+def test_a_repeated_word_is_looked_up_once():
+    class Watched(Vocabulary):
+        asked = 0
+
+        def get(self, *args):
+            self.asked += 1
+            return super().get(*args)
+
+    vocabulary = Watched([b"a", b"b"], 2)
+    numbers = vocabulary.numbers(pa.array([b"b", b"a", b"rare", b"b"] * 100))
+    assert numbers[:2].tolist() == [1, 0] and numbers[2] >= 2 and (numbers.reshape(-1, 4) == numbers[:4]).all()
+    assert vocabulary.asked == 3
